@@ -8,7 +8,7 @@ read as UTC instants; encoded timestamps are UTC with milliseconds and ``Z``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 # Options for reading JSON bodies: instants in any offset become UTC.
 DECODE_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE"}
@@ -30,3 +30,12 @@ def decode_json(text: Column, schema: str) -> Column:
 def encode_json(*cols: Column | str) -> Column:
     """JSON text of a struct of the given columns, in the given field order."""
     return F.to_json(F.struct(*cols), ENCODE_OPTIONS)
+
+
+def with_decoded(df: DataFrame, keep: list, text: Column, schema: str) -> DataFrame:
+    """``keep`` columns plus the fields of ``text`` parsed with ``schema``.
+
+    The parse is a one-row generator, so it runs once per record: referring to
+    the fields of a ``from_json`` column in several filters and projections would
+    otherwise let the optimizer repeat the parse in each of them."""
+    return df.select(*keep, F.inline(F.array(decode_json(text, schema))))

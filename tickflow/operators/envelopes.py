@@ -8,34 +8,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tickflow.functions import decode_json, message_text
+from tickflow.functions import message_text, with_decoded
 from tickflow.model import STATS_SCHEMA, ZSCORE_SCHEMA
 
 
 def decode_stats_messages(messages: DataFrame) -> DataFrame:
     """partition, offset, logged_at, timestamp, symbol, windows (entries in message order)."""
-    body = decode_json(message_text("value"), STATS_SCHEMA)
-    return messages.select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("logged_at"),
-        body["timestamp"].alias("timestamp"),
-        body["symbol"].alias("symbol"),
-        body["windows"].alias("windows"),
-    )
+    keep = ["partition", "offset", F.col("timestamp").alias("logged_at")]
+    return with_decoded(messages, keep, message_text("value"), STATS_SCHEMA)
 
 
 def decode_zscore_messages(messages: DataFrame) -> DataFrame:
     """partition, offset, logged_at, timestamp, symbol, zscores (entries in message order)."""
-    body = decode_json(message_text("value"), ZSCORE_SCHEMA)
-    return messages.select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("logged_at"),
-        body["timestamp"].alias("timestamp"),
-        body["symbol"].alias("symbol"),
-        body["zscores"].alias("zscores"),
-    )
+    keep = ["partition", "offset", F.col("timestamp").alias("logged_at")]
+    return with_decoded(messages, keep, message_text("value"), ZSCORE_SCHEMA)
 
 
 def flatten_entries(envelopes: DataFrame, array_col: str, fields: list[str]) -> DataFrame:

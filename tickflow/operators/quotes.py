@@ -20,7 +20,8 @@ PRICE_TYPES = r"^(STRING|DOUBLE|FLOAT|BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(.*\))
 def classify_quotes(responses: DataFrame) -> DataFrame:
     """Every response with its parsed ``symbol`` and ``price`` and a ``reason`` that is
     null for accepted responses and names the first failed check otherwise."""
-    body = F.try_parse_json("body")
+    parsed_body = responses.select("*", F.inline(F.array(F.struct(F.try_parse_json("body").alias("_v")))))
+    body = F.col("_v")
     body_type = F.schema_of_variant(body)
     sym = F.try_variant_get(body, "$.symbol", "variant")
     price = F.try_variant_get(body, "$.price", "variant")
@@ -39,8 +40,8 @@ def classify_quotes(responses: DataFrame) -> DataFrame:
         .when(~price_type.rlike(PRICE_TYPES), F.lit("price is not a string or number"))
         .when(parsed.isNull(), F.lit("price is not a finite number"))
     )
-    return responses.select(
-        "*",
+    return parsed_body.select(
+        *responses.columns,
         F.try_variant_get(body, "$.symbol", "string").alias("symbol"),
         parsed.alias("price"),
         reason.alias("reason"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tickflow.functions import decode_json, encode_json, is_finite, message_text
+from tickflow.functions import encode_json, is_finite, message_text, with_decoded
 from tickflow.model import TICK_SCHEMA
 
 
@@ -15,15 +15,8 @@ def decode_tick_messages(messages: DataFrame) -> DataFrame:
     A quoted or missing price is null, ``"NaN"`` is NaN, a bad timestamp is null
     and a value that is not a JSON object gives nulls.
     """
-    body = decode_json(message_text("value"), TICK_SCHEMA)
-    return messages.select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("logged_at"),
-        body["symbol"].alias("symbol"),
-        body["price"].alias("price"),
-        body["timestamp"].alias("timestamp"),
-    )
+    keep = ["partition", "offset", F.col("timestamp").alias("logged_at")]
+    return with_decoded(messages, keep, message_text("value"), TICK_SCHEMA)
 
 
 def is_valid_tick(symbol="symbol", price="price", timestamp="timestamp"):
@@ -58,15 +51,8 @@ def quarantine_bad_ticks(messages: DataFrame) -> DataFrame:
     Output: partition, offset, value, reason. Every record is either a valid tick
     or here, never both.
     """
-    body = decode_json(message_text("value"), TICK_SCHEMA)
-    decoded = messages.select(
-        "partition",
-        "offset",
-        message_text("value").alias("value"),
-        body["symbol"].alias("symbol"),
-        body["price"].alias("price"),
-        body["timestamp"].alias("timestamp"),
-    )
+    keep = ["partition", "offset", message_text("value").alias("value")]
+    decoded = with_decoded(messages, keep, message_text("value"), TICK_SCHEMA)
     return (
         decoded.withColumn("reason", quarantine_reason())
         .where(F.col("reason").isNotNull())
@@ -109,7 +95,4 @@ def clean_ticks(messages: DataFrame) -> DataFrame:
 
 def decode_tick_text(text_messages: DataFrame) -> DataFrame:
     """Ticks from a folder of JSON lines (column ``value``)."""
-    body = decode_json(F.col("value"), TICK_SCHEMA)
-    return text_messages.select(
-        body["symbol"].alias("symbol"), body["price"].alias("price"), body["timestamp"].alias("timestamp")
-    )
+    return with_decoded(text_messages, [], F.col("value"), TICK_SCHEMA)

@@ -16,11 +16,11 @@ from tickflow.operators.routing import unrouted
 from tickflow.operators.scoring import collapse_scores, pair_ticks_with_stats
 from tickflow.plans import jobs
 from tickflow.sources.sinks import read_window_store, write_by_window
-from tickflow.sources.tables import read_table, work_dir
+from tickflow.sources.tables import read_table, read_topic_table, work_dir
 
 
 def _ticks(spark, data_dir) -> DataFrame:
-    return ticks.decode_tick_messages(read_table(spark, data_dir, "tick_messages"))
+    return ticks.decode_tick_messages(read_topic_table(spark, data_dir, "tick_messages"))
 
 
 def _valid_ticks(spark, data_dir) -> DataFrame:
@@ -28,11 +28,11 @@ def _valid_ticks(spark, data_dir) -> DataFrame:
 
 
 def _stats_envelopes(spark, data_dir) -> DataFrame:
-    return envelopes.decode_stats_messages(read_table(spark, data_dir, "stats_messages"))
+    return envelopes.decode_stats_messages(read_topic_table(spark, data_dir, "stats_messages"))
 
 
 def _zscore_envelopes(spark, data_dir) -> DataFrame:
-    return envelopes.decode_zscore_messages(read_table(spark, data_dir, "zscore_messages"))
+    return envelopes.decode_zscore_messages(read_topic_table(spark, data_dir, "zscore_messages"))
 
 
 def _usable_entries(spark, data_dir) -> DataFrame:
@@ -49,18 +49,18 @@ def decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that do not yield a valid tick, with a reason."""
-    return ticks.quarantine_bad_ticks(read_table(spark, data_dir, "tick_messages"))
+    return ticks.quarantine_bad_ticks(read_topic_table(spark, data_dir, "tick_messages"))
 
 
 def dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One valid tick per symbol and instant, the first logged."""
-    return ticks.dedup_ticks(read_table(spark, data_dir, "tick_messages"))
+    return ticks.dedup_ticks(read_topic_table(spark, data_dir, "tick_messages"))
 
 
 def clean_tick_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned tick topic republished as canonical messages."""
     out = work_dir(spark, "clean_tick_topic")
-    return jobs.clean_tick_topic_job(read_table(spark, data_dir, "tick_messages"), out).select(
+    return jobs.clean_tick_topic_job(read_topic_table(spark, data_dir, "tick_messages"), out).select(
         "symbol", "timestamp", "price", "value"
     )
 
@@ -183,7 +183,7 @@ def stale_stats_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_provisional_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current statistics table after upserting every publication in order."""
     out = work_dir(spark, "upsert_provisional_stats")
-    return jobs.upsert_stats_job(read_table(spark, data_dir, "stats_messages"), f"{out}/current").select(
+    return jobs.upsert_stats_job(read_topic_table(spark, data_dir, "stats_messages"), f"{out}/current").select(
         "timestamp", "symbol", "window", "avg_price", "std_price"
     )
 
@@ -272,18 +272,18 @@ def upsert_zscore_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted quote responses as typed rows."""
-    return quotes.normalize_quotes(read_table(spark, data_dir, "quote_responses"))
+    return quotes.normalize_quotes(read_topic_table(spark, data_dir, "quote_responses"))
 
 
 def rejected_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected quote responses with a reason."""
-    return quotes.rejected_quotes(read_table(spark, data_dir, "quote_responses"))
+    return quotes.rejected_quotes(read_topic_table(spark, data_dir, "quote_responses"))
 
 
 def ingest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks ingested from quote responses (rejects quarantined, ticks published)."""
     out = work_dir(spark, "ingest_ticks")
-    result = jobs.ingest_job(read_table(spark, data_dir, "quote_responses"), out)
+    result = jobs.ingest_job(read_topic_table(spark, data_dir, "quote_responses"), out)
     return result.ticks.select("symbol", "timestamp", "price", "seq")
 
 
@@ -291,7 +291,7 @@ def quotes_to_stored_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole flow in batch, from quote responses to stored per-window documents."""
     out = work_dir(spark, "quotes_to_stored_zscores")
     return jobs.whole_flow_job(
-        read_table(spark, data_dir, "quote_responses"), read_table(spark, data_dir, "window_specs"), out
+        read_topic_table(spark, data_dir, "quote_responses"), read_table(spark, data_dir, "window_specs"), out
     )
 
 

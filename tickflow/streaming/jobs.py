@@ -26,7 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickflow.functions import decode_json, floor_to_grid
+from tickflow.functions import floor_to_grid, with_decoded
 from tickflow.model import DEFAULT_SPECS, MIN_STD, TICK_INTERVAL_MS, TICK_SCHEMA, WATERMARK_DELAY
 from tickflow.operators.envelopes import (
     decode_stats_messages,
@@ -139,10 +139,7 @@ def await_all(*queries: StreamingQuery) -> None:
 
 def typed_ticks(text_values: DataFrame) -> DataFrame:
     """Ticks decoded from a stream of JSON ``value`` strings (tick folders)."""
-    body = decode_json(F.col("value"), TICK_SCHEMA)
-    return text_values.select(
-        body["symbol"].alias("symbol"), body["price"].alias("price"), body["timestamp"].alias("timestamp")
-    )
+    return with_decoded(text_values, [], F.col("value"), TICK_SCHEMA)
 
 
 def decode_ticks_job(messages: DataFrame, out: str, checkpoint: str, delay: str = WATERMARK_DELAY,
