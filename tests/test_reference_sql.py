@@ -36,3 +36,10 @@ def test_query_matches_reference_sql(spark, sf_mid, name):
     assert len(expected) > 0
     actual = getattr(queries, name)(spark, sf_mid).toPandas()
     assert_same_rows(actual, expected, key=KEYS.get(name, DEFAULT_KEY))
+
+
+@pytest.mark.parametrize("name", sorted(BY_QUERY))
+def test_query_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    expected = duck(odd_dir).execute(BY_QUERY[name]).df()
+    actual = getattr(queries, name)(spark, odd_dir).toPandas()
+    assert_same_rows(actual, expected, key=KEYS.get(name, DEFAULT_KEY))
