@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, functions as F
 
 
 def routes(window_specs: DataFrame) -> DataFrame:
-    """label -> collection for routed labels (non-null collection)."""
+    """label -> collection for routed labels (non-null collection); a label listed
+    twice keeps its smallest collection name."""
     return (
         window_specs.where(F.col("collection").isNotNull())
-        .select(F.col("label").alias("window"), "collection")
-        .dropDuplicates(["window"])
+        .groupBy(F.col("label").alias("window"))
+        .agg(F.min("collection").alias("collection"))
     )
 
 
