@@ -28,7 +28,7 @@ from tickflow.operators.envelopes import (
 from tickflow.operators.quotes import classify_quotes, quotes_to_ticks
 from tickflow.operators.routing import check_routed, route
 from tickflow.operators.scoring import collapse_scores, encode_zscores, nest_zscores, pair_ticks_with_stats
-from tickflow.operators.stats import encode_stats, moving_stats, nest_stats
+from tickflow.operators.stats import encode_stats, stats_envelopes
 from tickflow.operators.ticks import clean_ticks, decode_tick_text, encode_ticks, valid_ticks
 from tickflow.sources.sinks import read_window_store, write_by_window, write_message_folder
 
@@ -80,7 +80,7 @@ def clean_tick_topic_job(messages: DataFrame, out_dir: str) -> DataFrame:
 def moving_stats_job(ticks: DataFrame, out_dir: str, specs=DEFAULT_SPECS) -> DataFrame:
     """Statistics envelopes of valid ticks, published as JSON under ``out_dir/stats``.
     Returns timestamp, symbol, windows, value."""
-    envelopes = materialize(encode_stats(nest_stats(moving_stats(ticks, specs))), f"{out_dir}/stats_table")
+    envelopes = materialize(encode_stats(stats_envelopes(ticks, specs)), f"{out_dir}/stats_table")
     write_message_folder(envelopes, f"{out_dir}/stats", mode="errorifexists")
     return envelopes
 

@@ -56,10 +56,12 @@ def _start(writer, checkpoint: str, trigger: dict | None, name: str | None = Non
 class state_partitions:
     """Context manager fixing the number of state partitions of queries started
     inside it (the shuffle partitions a stateful query is first started with are
-    kept in its checkpoint for its whole life)."""
+    kept in its checkpoint for its whole life). By default one per core of the
+    session, which grows with the cluster."""
 
-    def __init__(self, spark: SparkSession, n: int | None):
-        self.spark, self.n, self.old = spark, n, None
+    def __init__(self, spark: SparkSession, n: int | None = None):
+        self.spark, self.old = spark, None
+        self.n = n if n is not None else spark.sparkContext.defaultParallelism
 
     def __enter__(self):
         if self.n:

@@ -29,9 +29,10 @@ def _table_path(data_dir: str, name: str) -> str:
 def stream_decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tick topic decoded as a stream and written out as typed ticks."""
     out = work_dir(spark, "stream_decode_ticks")
-    q = jobs.decode_ticks_job(read_topic_stream(spark, _table_path(data_dir, "tick_messages")),
-                              f"{out}/ticks", f"{out}/checkpoint")
-    jobs.await_all(q)
+    with jobs.state_partitions(spark):
+        q = jobs.decode_ticks_job(read_topic_stream(spark, _table_path(data_dir, "tick_messages")),
+                                  f"{out}/ticks", f"{out}/checkpoint")
+        jobs.await_all(q)
     return spark.read.parquet(f"{out}/ticks").select("partition", "offset", "symbol", "price", "timestamp")
 
 
@@ -39,16 +40,18 @@ def stream_provisional_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Early window statistics upserted by key as the stream runs."""
     out = work_dir(spark, "stream_provisional_stats")
     ticks = decode_tick_messages(read_topic_stream(spark, _table_path(data_dir, "tick_messages")))
-    q = jobs.provisional_stats_job(ticks, out, f"{out}/checkpoint", DEFAULT_SPECS)
-    jobs.await_all(q)
+    with jobs.state_partitions(spark):
+        q = jobs.provisional_stats_job(ticks, out, f"{out}/checkpoint", DEFAULT_SPECS)
+        jobs.await_all(q)
     return jobs.current_provisional_stats(spark, out)
 
 
 def _load(spark, data_dir, name):
     out = work_dir(spark, name)
-    q = jobs.load_job(read_topic_stream(spark, _table_path(data_dir, "zscore_messages")),
-                      read_table(spark, data_dir, "window_specs"), out, f"{out}/checkpoint")
-    jobs.await_all(q)
+    with jobs.state_partitions(spark):
+        q = jobs.load_job(read_topic_stream(spark, _table_path(data_dir, "zscore_messages")),
+                          read_table(spark, data_dir, "window_specs"), out, f"{out}/checkpoint")
+        jobs.await_all(q)
     return out
 
 
@@ -75,8 +78,9 @@ def stream_late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     per micro-batch of an offset-ordered replay of the tick topic."""
     n = read_table(spark, data_dir, "tick_messages").count()
     out, stream = _replay(spark, data_dir, "stream_late_ticks", max(1, -(-n // LATE_REPORT_BATCHES)))
-    q = jobs.moving_stats_job(decode_tick_messages(stream), f"{out}/moving", f"{out}/checkpoint", DEFAULT_SPECS)
-    jobs.await_all(q)
+    with jobs.state_partitions(spark):
+        q = jobs.moving_stats_job(decode_tick_messages(stream), f"{out}/moving", f"{out}/checkpoint", DEFAULT_SPECS)
+        jobs.await_all(q)
     rows = jobs.batch_progress(q)
     schema = "query STRING, batch_id BIGINT, input_rows BIGINT, late_rows_dropped BIGINT"
     return spark.createDataFrame(
@@ -90,8 +94,9 @@ def rate_limited_stats_replay(spark: SparkSession, data_dir: str,
     micro-batch and compute statistics as the live job does: open windows are
     republished as they change and upserted by key."""
     out, stream = _replay(spark, data_dir, "rate_limited_stats_replay", records_per_batch)
-    q = jobs.provisional_stats_job(decode_tick_messages(stream), out, f"{out}/checkpoint", DEFAULT_SPECS)
-    jobs.await_all(q)
+    with jobs.state_partitions(spark):
+        q = jobs.provisional_stats_job(decode_tick_messages(stream), out, f"{out}/checkpoint", DEFAULT_SPECS)
+        jobs.await_all(q)
     return jobs.current_provisional_stats(spark, out)
 
 
