@@ -26,6 +26,8 @@ KEYS = {
     "stale_stats_entries": ["partition", "offset", "window"],
     "load_zscores": ["timestamp", "symbol", "window", "zscore_price", "collection"],
     "upsert_provisional_stats": ["timestamp", "symbol", "window"],
+    "quotes_to_stored_zscores": ["window", "timestamp", "symbol"],
+    "upsert_zscore_documents": ["window", "timestamp", "symbol"],
 }
 DEFAULT_KEY = ["timestamp", "symbol", "window"]
 

@@ -307,6 +307,46 @@ FROM entries WHERE "window" IS NOT NULL
 GROUP BY partition, "offset", ts, symbol, "window" HAVING count(*) > 1
 """
 
+# Whole flow: ingested ticks, windows of every routed spec, scored at window ends.
+QUOTES_TO_STORED_ZSCORES = f"""
+WITH {QUOTES_CLASSIFIED},
+floored AS (
+  SELECT symbol, make_timestamp(epoch_us(received_at) - epoch_us(received_at) % 100000) AS ts, price, seq
+  FROM accepted
+),
+valid AS (SELECT symbol, ts, arg_min(price, seq) AS price FROM floored GROUP BY 1, 2),
+{_window_stats("SELECT label, length_seconds AS len, coalesce(slide_seconds, 10) AS slide, collection "
+               "FROM window_specs WHERE collection IS NOT NULL")}
+SELECT s.label AS "window", make_timestamp(s.end_us) AS "timestamp", s.symbol,
+       CASE WHEN s.std_price > 0.0001 THEN (v.price - s.avg_price) / s.std_price ELSE 0.0 END AS zscore_price,
+       w.collection
+FROM stats s JOIN valid v ON v.symbol = s.symbol AND epoch_us(v.ts) = s.end_us
+JOIN window_specs w ON w.label = s.label
+"""
+
+# Stored documents merged with newly published entries, new over stored.
+UPSERT_ZSCORE_DOCUMENTS = f"""
+WITH {ZSCORE_ENTRIES},
+routes AS (SELECT label, min(collection) AS collection FROM window_specs
+           WHERE collection IS NOT NULL GROUP BY label),
+stored AS (
+  SELECT "window", "timestamp" AS ts, symbol, arg_max_null(zscore_price, doc_id) AS zscore_price
+  FROM zscore_documents WHERE "timestamp" IS NOT NULL AND symbol IS NOT NULL GROUP BY 1, 2, 3
+),
+fresh AS (
+  SELECT "window", ts, symbol, arg_max_null(zscore_price, (logged_at, partition, "offset", pos)) AS zscore_price
+  FROM z_entries WHERE ts IS NOT NULL AND symbol IS NOT NULL GROUP BY 1, 2, 3
+),
+merged AS (
+  SELECT coalesce(f."window", s."window") AS "window", coalesce(f.ts, s.ts) AS ts,
+         coalesce(f.symbol, s.symbol) AS symbol,
+         CASE WHEN f."window" IS NOT NULL THEN f.zscore_price ELSE s.zscore_price END AS zscore_price
+  FROM fresh f FULL OUTER JOIN stored s ON f."window" = s."window" AND f.ts = s.ts AND f.symbol = s.symbol
+)
+SELECT m."window", m.ts AS "timestamp", m.symbol, m.zscore_price, r.collection
+FROM merged m JOIN routes r ON r.label = m."window"
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "decode_ticks": DECODE_TICKS,
@@ -333,4 +373,6 @@ BY_QUERY = {
     "load_zscores": LOAD_ZSCORES,
     "unrouted_zscores": UNROUTED_ZSCORES,
     "stale_stats_entries": STALE_STATS_ENTRIES,
+    "quotes_to_stored_zscores": QUOTES_TO_STORED_ZSCORES,
+    "upsert_zscore_documents": UPSERT_ZSCORE_DOCUMENTS,
 }
