@@ -77,22 +77,32 @@ def clean_tick_topic_job(messages: DataFrame, out_dir: str) -> DataFrame:
     return cleaned
 
 
-def moving_stats_job(ticks: DataFrame, out_dir: str, specs=DEFAULT_SPECS) -> DataFrame:
+def moving_stats_job(ticks: DataFrame, out_dir: str, specs=DEFAULT_SPECS, keep_table: bool = True) -> DataFrame | None:
     """Statistics envelopes of valid ticks, published as JSON under ``out_dir/stats``.
-    Returns timestamp, symbol, windows, value."""
-    envelopes = materialize(encode_stats(stats_envelopes(ticks, specs)), f"{out_dir}/stats_table")
+
+    With ``keep_table`` the envelopes are also kept as a typed table, written once
+    and read back for both outputs; returns timestamp, symbol, windows, value."""
+    envelopes = encode_stats(stats_envelopes(ticks, specs))
+    if not keep_table:
+        write_message_folder(envelopes, f"{out_dir}/stats", mode="errorifexists")
+        return None
+    envelopes = materialize(envelopes, f"{out_dir}/stats_table")
     write_message_folder(envelopes, f"{out_dir}/stats", mode="errorifexists")
     return envelopes
 
 
 def zscore_job(ticks: DataFrame, stats_entries: DataFrame, out_dir: str, min_std: float = MIN_STD,
-               console_rows: int = 20) -> DataFrame:
+               console_rows: int = 20, keep_table: bool = True) -> DataFrame | None:
     """Score valid ticks against statistics entries, keep the largest signed score per
     (timestamp, symbol, window), nest and publish JSON envelopes under
     ``out_dir/zscores``. The same rows go to a console sink from the written table.
-    Returns timestamp, symbol, zscores, value."""
+    Returns timestamp, symbol, zscores, value (nothing when ``keep_table`` is off
+    and the messages are the only output)."""
     scored = pair_ticks_with_stats(ticks.select("symbol", "timestamp", "price"), stats_entries, min_std)
     envelopes = encode_zscores(nest_zscores(collapse_scores(scored)))
+    if not keep_table and not console_rows:
+        write_message_folder(envelopes, f"{out_dir}/zscores", mode="errorifexists")
+        return None
     written = materialize(envelopes, f"{out_dir}/zscore_table")
     write_message_folder(written, f"{out_dir}/zscores", mode="errorifexists")
     if console_rows:
@@ -144,9 +154,9 @@ def whole_flow_job(responses: DataFrame, window_specs: DataFrame, out_dir: str,
     specs = specs or specs_from_table(window_specs, routed_only=True)
     ingest = ingest_job(responses, f"{out_dir}/ingest")
     ticks = valid_ticks(decode_tick_text(_text_messages(spark, ingest.messages_path)))
-    moving_stats_job(ticks, f"{out_dir}/moving", specs)
+    moving_stats_job(ticks, f"{out_dir}/moving", specs, keep_table=False)
     entries = stats_entries_from_folder(spark, f"{out_dir}/moving/stats")
-    zscore_job(ticks, entries, f"{out_dir}/scoring", console_rows=0)
+    zscore_job(ticks, entries, f"{out_dir}/scoring", console_rows=0, keep_table=False)
     envelopes = zscore_envelopes_from_folder(spark, f"{out_dir}/scoring/zscores")
     stored = load_job(envelopes, window_specs, f"{out_dir}/store")
     return stored.select("window", "timestamp", "symbol", "zscore_price", "collection")

@@ -373,8 +373,9 @@ def load_job(zscore_records: DataFrame, window_specs: DataFrame, out_dir: str, c
              trigger: dict | None = None) -> StreamingQuery:
     """Store each micro-batch of z-score envelopes by window label.
 
-    Per batch: the batch is persisted and counted once (the count is logged and
-    kept in ``out_dir/batch_log``); an empty batch writes nothing; otherwise the
+    Per batch: the batch is persisted and counted once (the count is logged, and
+    kept in ``out_dir/batch_log`` for non-empty batches); an empty batch writes
+    nothing; otherwise the
     entries are flattened, routed to their label's collection and written into the
     ``(window, batch_id)`` partitions of ``out_dir/store``, which a replay of the
     same batch id overwrites instead of duplicating."""
@@ -387,9 +388,9 @@ def load_job(zscore_records: DataFrame, window_specs: DataFrame, out_dir: str, c
         try:
             n = batch.count()
             log.info("z-score load batch %d: %d records", batch_id, n)
-            write_batch(spark.createDataFrame([(n,)], "records BIGINT"), batch_log, batch_id)
             if n == 0:
                 return
+            write_batch(spark.createDataFrame([(n,)], "records BIGINT"), batch_log, batch_id)
             flat = flatten_zscores(batch).select("timestamp", "symbol", "window", "zscore_price")
             rows = route(flat, window_specs).withColumn("batch_id", F.lit(int(batch_id)))
             (
@@ -460,6 +461,7 @@ def whole_flow_job(responses: DataFrame, window_specs: DataFrame, specs, out_dir
     queries = ingest.queries + [stats_q, score_q, load_q]
     if not cont:
         await_all(load_q)
+        log.info("whole flow: %d contributions dropped as late", late_rows_dropped(*queries))
     stored = stored_rows(spark, f"{out_dir}/load").select(
         "window", "timestamp", "symbol", "zscore_price", "collection"
     )
