@@ -223,3 +223,18 @@ def test_stale_entries_counted_inside_each_message(spark):
     got = [(r.window, r.n_entries) for r in envelopes.stale_stats_entries(
         envelopes.decode_stats_messages(topic_df(spark, bodies))).collect()]
     assert got == [("30s", 2)]
+
+
+def test_published_statistics_audit(spark):
+    from tickflow.operators.stats import moving_stats
+    from tests.ticks_fixture import ticks_df
+
+    recomputed = moving_stats(ticks_df(spark))
+    one = recomputed.where((F.col("symbol") == "A") & (F.col("window") == "30s")).limit(3)
+    wrong = one.limit(1).withColumn("avg_price", F.col("avg_price") + 1.0).withColumn("timestamp", F.lit(at(7200)))
+    published = one.unionByName(wrong)
+    audit_rows = envelopes.stats_vs_recomputed(published, recomputed).collect()
+    assert len(audit_rows) == 4
+    assert sum(r.agrees for r in audit_rows) == 3
+    missing = [r for r in audit_rows if not r.agrees]
+    assert missing[0].recomputed_avg is None

@@ -90,3 +90,32 @@ def current_stats(flat: DataFrame) -> DataFrame:
         .agg(latest.alias("v"))
         .select("timestamp", "symbol", "window", "v.avg_price", "v.std_price")
     )
+
+
+def stats_vs_recomputed(published: DataFrame, recomputed: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Audit of a statistics topic: every published (timestamp, symbol, window), at
+    its latest version, beside the statistics recomputed from the ticks.
+
+    ``published``: timestamp, symbol, window, avg_price, std_price (one row per key,
+    as ``current_stats`` returns); ``recomputed``: flat statistics of the same
+    windows. A key with no ticks behind it has null recomputed values. ``agrees``
+    is true when both values match within ``tolerance`` relative to the price.
+    Output: timestamp, symbol, window, published_avg, published_std, recomputed_avg,
+    recomputed_std, avg_diff, std_diff, agrees."""
+    p = published.select(
+        "timestamp", "symbol", "window",
+        F.col("avg_price").alias("published_avg"), F.col("std_price").alias("published_std"),
+    )
+    r = recomputed.select(
+        "timestamp", "symbol", "window",
+        F.col("avg_price").alias("recomputed_avg"), F.col("std_price").alias("recomputed_std"),
+    )
+    j = p.join(r, ["timestamp", "symbol", "window"], "left")
+    avg_diff = F.abs(F.col("published_avg") - F.col("recomputed_avg"))
+    std_diff = F.abs(F.col("published_std") - F.col("recomputed_std"))
+    scale = F.greatest(F.lit(1.0), F.abs(F.col("recomputed_avg")))
+    agrees = F.coalesce((avg_diff <= F.lit(tolerance) * scale) & (std_diff <= F.lit(tolerance) * scale), F.lit(False))
+    return j.select(
+        "timestamp", "symbol", "window", "published_avg", "published_std", "recomputed_avg", "recomputed_std",
+        avg_diff.alias("avg_diff"), std_diff.alias("std_diff"), agrees.alias("agrees"),
+    )

@@ -103,12 +103,16 @@ def _window_rows_expr(with_scores: bool) -> str:
     return f"inline(flatten(transform(filter(specs, s -> s.width_us = width_us), s -> {per_spec})))"
 
 
-def window_moments(ticks: DataFrame, specs=DEFAULT_SPECS, with_scores: bool = False) -> DataFrame:
+def window_moments(ticks: DataFrame, specs=DEFAULT_SPECS, with_scores: bool = False,
+                   only: DataFrame | None = None) -> DataFrame:
     """Per (symbol, window label, end_us): n, avg_price, std_price and, when
     ``with_scores``, head_price, the highest price of a tick exactly at the end.
 
     ``ticks`` must hold valid ticks (symbol, price, timestamp). Rows with n = 0
-    exist only when scoring (a tick at an end whose window is empty).
+    exist only when scoring (a tick at an end whose window is empty). ``only``
+    (symbol, window, end_us) restricts the result to those windows: a semi-join
+    on (symbol, end_us), the partitioning the pane rows already have, so only the
+    key side moves.
     """
     specs = tuple(specs)
     if not specs:
@@ -120,6 +124,16 @@ def window_moments(ticks: DataFrame, specs=DEFAULT_SPECS, with_scores: bool = Fa
     # One shuffle of the pane rows; the window sums, the aggregate below and a
     # later nesting by (symbol, end) all reuse this partitioning.
     expanded = expanded.repartition("symbol", "end_us")
+    if only is not None:
+        keys = only.select(
+            F.col("symbol").alias("k_symbol"), F.col("window").alias("k_window"), F.col("end_us").alias("k_end")
+        ).distinct()
+        cond = (
+            (expanded["symbol"] == keys["k_symbol"])
+            & (expanded["end_us"] == keys["k_end"])
+            & (expanded["window"] == keys["k_window"])
+        )
+        expanded = expanded.join(keys, cond, "left_semi")
     key = ["symbol", "window", "end_us"]
     w = Window.partitionBy(*key)
     member = F.col("member")
@@ -158,9 +172,13 @@ def guarded_zscore(price: Column, avg: Column, std: Column, min_std: float = MIN
     return F.when(std > F.lit(min_std), (price - avg) / std).otherwise(F.lit(0.0))
 
 
-def moving_stats(ticks: DataFrame, specs=DEFAULT_SPECS) -> DataFrame:
-    """Flat window statistics: timestamp (window end), symbol, window, avg_price, std_price."""
-    m = window_moments(ticks, specs, with_scores=False)
+def moving_stats(ticks: DataFrame, specs=DEFAULT_SPECS, only: DataFrame | None = None) -> DataFrame:
+    """Flat window statistics: timestamp (window end), symbol, window, avg_price, std_price.
+
+    ``only`` (timestamp, symbol, window) limits the result to those windows."""
+    if only is not None:
+        only = only.select("symbol", "window", F.unix_micros("timestamp").alias("end_us"))
+    m = window_moments(ticks, specs, with_scores=False, only=only)
     return m.where(F.col("n") > 0).select(
         F.timestamp_micros("end_us").alias("timestamp"), "symbol", "window", "avg_price", "std_price"
     )

@@ -188,6 +188,15 @@ def upsert_provisional_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stats_vs_recomputed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published statistics (latest version per key) beside the statistics recomputed
+    from the tick topic over the configured windows."""
+    published = envelopes.current_stats(envelopes.flatten_stats(_stats_envelopes(spark, data_dir)))
+    specs = specs_from_table(read_table(spark, data_dir, "window_specs"))
+    recomputed = stats.moving_stats(_valid_ticks(spark, data_dir), specs, only=published)
+    return envelopes.stats_vs_recomputed(published, recomputed)
+
+
 # Z-score topic ----------------------------------------------------------
 
 
@@ -302,7 +311,7 @@ __all__ = [
     "moving_stats_15m", "moving_stats_30m", "moving_stats_1h", "moving_stats_custom",
     "publish_moving_stats", "zscores_from_ticks", "zscores_30s", "zscores_per_tick",
     "zscores_vs_given_stats", "publish_zscores", "decode_stats_envelopes", "flatten_stats",
-    "stale_stats_entries", "upsert_provisional_stats", "decode_zscore_envelopes",
+    "stale_stats_entries", "upsert_provisional_stats", "stats_vs_recomputed", "decode_zscore_envelopes",
     "flatten_zscores", "unrouted_zscores", "load_zscores", "read_window", "preview_window",
     "compact_zscore_documents", "stored_zscore_summary", "latest_zscores_per_symbol",
     "nest_zscores", "upsert_zscore_documents", "normalize_quotes", "rejected_quotes",
