@@ -27,7 +27,7 @@ signed z-score of ticks sharing an instant is the z-score of the highest price.
 
 from __future__ import annotations
 
-from math import gcd
+from math import gcd, sqrt
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -41,8 +41,25 @@ def pane_width_seconds(s: WindowSpec) -> int:
     return gcd(int(s.length_seconds), int(s.slide_seconds))
 
 
+# Specs with at least this many windows per pane are also tiled with blocks.
+BLOCK_MIN_WINDOWS_PER_PANE = 32
+
+
+def block_width_seconds(s: WindowSpec) -> int | None:
+    """Width of the blocks of ``b`` slides that tile the middle of a long window, or
+    None when the window covers few slides. A window is then made of whole blocks
+    plus panes at its two edges, about L/(S b) + 2 S b / g pieces instead of L/g;
+    ``b`` minimises that count."""
+    length, slide = int(s.length_seconds), int(s.slide_seconds)
+    if length // slide < BLOCK_MIN_WINDOWS_PER_PANE:
+        return None
+    g = pane_width_seconds(s)
+    b = max(2, round(sqrt(length * g / (2.0 * slide * slide))))
+    return slide * b
+
+
 def spec_literals(specs) -> Column:
-    """The specs as a literal ``array<struct<label, len_us, slide_us, width_us>>``."""
+    """The specs as a literal ``array<struct<label, len_us, slide_us, width_us, block_us>>``."""
     return F.array(
         *[
             F.struct(
@@ -50,6 +67,9 @@ def spec_literals(specs) -> Column:
                 F.lit(int(s.length_seconds) * MICROS).cast("bigint").alias("len_us"),
                 F.lit(int(s.slide_seconds) * MICROS).cast("bigint").alias("slide_us"),
                 F.lit(pane_width_seconds(s) * MICROS).cast("bigint").alias("width_us"),
+                F.lit(None if block_width_seconds(s) is None else block_width_seconds(s) * MICROS)
+                .cast("bigint")
+                .alias("block_us"),
             )
             for s in specs
         ]
@@ -77,30 +97,57 @@ def ticks_to_panes(ticks: DataFrame, widths_us) -> DataFrame:
     )
 
 
-def _window_rows_expr(with_scores: bool) -> str:
-    """SQL generator over the literal ``specs`` column: for the specs tiled by this
-    pane's width, the windows the pane belongs to (``member``) and, when scoring,
-    the window ending at the pane start.
+def _floor_div(x: str, d: str) -> str:
+    """floor(x / d) for integers, exact for any sign."""
+    return f"((({x}) - pmod({x}, {d})) div {d})"
 
-    Window starts ``k*S`` contain the pane ``[p, p + g)`` when ``k*S <= p`` and
-    ``k*S + L >= p + g``; both bounds are exact integer divisions.
-    """
-    k_hi = "((pane_us - pmod(pane_us, s.slide_us)) div s.slide_us)"
-    lo_edge = "(pane_us + width_us - s.len_us)"
-    k_lo = f"(({lo_edge} + pmod(-{lo_edge}, s.slide_us)) div s.slide_us)"
-    members = (
+
+def _ceil_div(x: str, d: str) -> str:
+    """ceil(x / d) for integers, exact for any sign."""
+    return f"((({x}) + pmod(-({x}), {d})) div {d})"
+
+
+def _ends(k_lo: str, k_hi: str, member: str) -> str:
+    """Window ends ``k*S + L`` for k in [k_lo, k_hi] (nothing when k_lo > k_hi)."""
+    return (
         f"if({k_lo} <= {k_hi}, transform(sequence({k_lo}, {k_hi}), k -> named_struct("
-        "'window', s.label, 'end_us', k * s.slide_us + s.len_us, 'member', true)), array())"
+        f"'window', s.label, 'end_us', k * s.slide_us + s.len_us, 'member', {member})), array())"
+    )
+
+
+def _window_rows_expr(with_scores: bool) -> str:
+    """SQL generator over the literal ``specs`` column, for one reduced row of width
+    ``width_us`` starting at ``pane_us``.
+
+    Window starts ``k*S`` contain the piece ``[p, p + w)`` when ``k*S <= p`` and
+    ``k*S + L >= p + w``. A pane of a spec emits the windows that contain it,
+    except, for blocked specs, the windows that contain its whole block (the block
+    row stands for it there). A block emits the windows that contain it whole.
+    When scoring, a pane also emits the window ending at its start.
+    """
+    S = "s.slide_us"
+    k_hi = _floor_div("pane_us", S)
+    k_lo = _ceil_div("pane_us + width_us - s.len_us", S)
+    block = "(pane_us - pmod(pane_us, s.block_us))"
+    kb_hi = _floor_div(block, S)
+    kb_lo = _ceil_div(f"{block} + s.block_us - s.len_us", S)
+    pane_rows = (
+        f"if(s.block_us IS NULL, {_ends(k_lo, k_hi, 'true')}, "
+        f"concat({_ends(k_lo, f'least({k_hi}, {kb_lo} - 1)', 'true')}, "
+        f"{_ends(f'greatest({k_lo}, {kb_hi} + 1)', k_hi, 'true')}))"
     )
     if with_scores:
         scores = (
             "if(head IS NOT NULL AND pmod(pane_us - s.len_us, s.slide_us) = 0, "
             "array(named_struct('window', s.label, 'end_us', pane_us, 'member', false)), array())"
         )
-        per_spec = f"concat({members}, {scores})"
-    else:
-        per_spec = members
-    return f"inline(flatten(transform(filter(specs, s -> s.width_us = width_us), s -> {per_spec})))"
+        pane_rows = f"concat({pane_rows}, {scores})"
+    block_rows = _ends(k_lo, k_hi, "true")
+    per_spec = (
+        f"concat(if(s.width_us = width_us, {pane_rows}, array()), "
+        f"if(s.block_us IS NOT NULL AND s.block_us = width_us, {block_rows}, array()))"
+    )
+    return f"inline(flatten(transform(specs, s -> {per_spec})))"
 
 
 def window_moments(ticks: DataFrame, specs=DEFAULT_SPECS, with_scores: bool = False,
@@ -117,7 +164,9 @@ def window_moments(ticks: DataFrame, specs=DEFAULT_SPECS, with_scores: bool = Fa
     specs = tuple(specs)
     if not specs:
         raise ValueError("at least one window spec is required")
-    panes = ticks_to_panes(ticks, [pane_width_seconds(s) * MICROS for s in specs])
+    widths = [pane_width_seconds(s) * MICROS for s in specs]
+    widths += [block_width_seconds(s) * MICROS for s in specs if block_width_seconds(s) is not None]
+    panes = ticks_to_panes(ticks, widths)
     expanded = panes.withColumn("specs", spec_literals(specs)).select(
         "symbol", "n", "mean", "var", "lo", "hi", "head", F.expr(_window_rows_expr(with_scores)),
     )
