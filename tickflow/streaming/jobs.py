@@ -7,8 +7,9 @@ returns them. Event-time state is bounded by a watermark (10 s by default):
 * statistics use Spark's sliding ``window`` per spec, so a tick's contribution to
   a window is dropped only when that window's end is not after the watermark of
   the tick's micro-batch, and a window is emitted once, when final;
-* envelopes group on ``window_time`` (the end minus 1 microsecond), which keeps
-  the event-time watermark through the chain of aggregates;
+* every window ending at one instant is finalised in the same micro-batch, so
+  envelopes are nested per batch; rows are keyed by ``window_time`` (the end minus
+  1 microsecond) and stamped with the end;
 * the z-score join is a stream-stream equi-join on symbol and exact event time,
   so join state is evicted as the slower watermark passes.
 
@@ -250,27 +251,27 @@ def moving_stats_job(ticks: DataFrame, out_dir: str, checkpoint: str, specs=DEFA
                      delay: str = WATERMARK_DELAY, trigger: dict | None = None) -> StreamingQuery:
     """Final statistics envelopes of a tick stream (symbol, price, timestamp), each
     emitted once after every window ending at it is final; published as a typed
-    table (``out_dir/stats_table``) and as JSON messages (``out_dir/stats``)."""
+    table (``out_dir/stats_table``) and as JSON messages (``out_dir/stats``).
+
+    The per-spec window aggregates share one watermark, so every window ending at
+    an instant is finalised in the same micro-batch: envelopes are nested on that
+    batch, without a further stateful operator."""
     valid = ticks.where(is_valid_tick()).withWatermark("timestamp", delay)
-    flat = _window_stats_union(valid, specs)
-    nested = (
-        flat.groupBy("wt", "symbol")
-        .agg(F.array_sort(F.collect_list(F.struct("window", "avg_price", "std_price"))).alias("windows"))
-        .select(_end_of(), "symbol", "windows")
-    )
-    envelopes = encode_stats(nested)
+    flat = _window_stats_union(valid, specs).select(_end_of(), "symbol", "window", "avg_price", "std_price")
     table, messages = f"{out_dir}/stats_table", f"{out_dir}/stats"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        entry = F.struct("window", "avg_price", "std_price")
+        envelopes = encode_stats(
+            batch.groupBy("timestamp", "symbol").agg(F.array_sort(F.collect_list(entry)).alias("windows"))
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_batch(batch, table, batch_id)
-            write_batch(batch.select("value"), messages, batch_id, fmt="text")
+            write_batch(envelopes, table, batch_id)
+            write_batch(envelopes.select("value"), messages, batch_id, fmt="text")
         finally:
-            batch.unpersist()
+            envelopes.unpersist()
 
-    return _start(envelopes.writeStream.foreachBatch(publish).outputMode("append"), checkpoint, trigger,
-                  None)
+    return _start(flat.writeStream.foreachBatch(publish).outputMode("append"), checkpoint, trigger)
 
 
 def provisional_stats_job(ticks: DataFrame, out_dir: str, checkpoint: str, specs=DEFAULT_SPECS,
