@@ -58,24 +58,6 @@ def block_width_seconds(s: WindowSpec) -> int | None:
     return slide * b
 
 
-def spec_literals(specs) -> Column:
-    """The specs as a literal ``array<struct<label, len_us, slide_us, width_us, block_us>>``."""
-    return F.array(
-        *[
-            F.struct(
-                F.lit(s.label).alias("label"),
-                F.lit(int(s.length_seconds) * MICROS).cast("bigint").alias("len_us"),
-                F.lit(int(s.slide_seconds) * MICROS).cast("bigint").alias("slide_us"),
-                F.lit(pane_width_seconds(s) * MICROS).cast("bigint").alias("width_us"),
-                F.lit(None if block_width_seconds(s) is None else block_width_seconds(s) * MICROS)
-                .cast("bigint")
-                .alias("block_us"),
-            )
-            for s in specs
-        ]
-    )
-
-
 def ticks_to_panes(ticks: DataFrame, widths_us) -> DataFrame:
     """Per (symbol, width_us, pane_us): n, mean, var (population), lo, hi and head,
     the highest price of a tick exactly at the pane start, for each pane width."""
@@ -97,57 +79,63 @@ def ticks_to_panes(ticks: DataFrame, widths_us) -> DataFrame:
     )
 
 
-def _floor_div(x: str, d: str) -> str:
+def _floor_div(x: str, d: int) -> str:
     """floor(x / d) for integers, exact for any sign."""
     return f"((({x}) - pmod({x}, {d})) div {d})"
 
 
-def _ceil_div(x: str, d: str) -> str:
+def _ceil_div(x: str, d: int) -> str:
     """ceil(x / d) for integers, exact for any sign."""
     return f"((({x}) + pmod(-({x}), {d})) div {d})"
 
 
-def _ends(k_lo: str, k_hi: str, member: str) -> str:
-    """Window ends ``k*S + L`` for k in [k_lo, k_hi] (nothing when k_lo > k_hi)."""
+def _range(label: str, slide: int, length: int, k_lo: str, k_hi: str, member: bool) -> str:
     return (
-        f"if({k_lo} <= {k_hi}, transform(sequence({k_lo}, {k_hi}), k -> named_struct("
-        f"'window', s.label, 'end_us', k * s.slide_us + s.len_us, 'member', {member})), array())"
+        f"named_struct('window', '{label}', 'slide_us', CAST({slide} AS BIGINT), 'len_us', CAST({length} AS BIGINT), "
+        f"'k_lo', CAST({k_lo} AS BIGINT), 'k_hi', CAST({k_hi} AS BIGINT), 'member', {str(member).lower()})"
     )
 
 
-def _window_rows_expr(with_scores: bool) -> str:
-    """SQL generator over the literal ``specs`` column, for one reduced row of width
-    ``width_us`` starting at ``pane_us``.
+def _window_ranges_sql(specs, with_scores: bool) -> str:
+    """SQL for the window ranges of one reduced row of width ``width_us`` starting at
+    ``pane_us``: an array of (window, slide_us, len_us, k_lo, k_hi, member) whose
+    windows end at ``k * slide_us + len_us`` for k in [k_lo, k_hi].
 
     Window starts ``k*S`` contain the piece ``[p, p + w)`` when ``k*S <= p`` and
-    ``k*S + L >= p + w``. A pane of a spec emits the windows that contain it,
+    ``k*S + L >= p + w``. A pane of a spec covers the windows that contain it,
     except, for blocked specs, the windows that contain its whole block (the block
-    row stands for it there). A block emits the windows that contain it whole.
-    When scoring, a pane also emits the window ending at its start.
+    row stands for it there). A block covers the windows that contain it whole.
+    When scoring, a pane also covers the window ending at its start. The specs are
+    known when the plan is built, so every bound is arithmetic on constants.
     """
-    S = "s.slide_us"
-    k_hi = _floor_div("pane_us", S)
-    k_lo = _ceil_div("pane_us + width_us - s.len_us", S)
-    block = "(pane_us - pmod(pane_us, s.block_us))"
-    kb_hi = _floor_div(block, S)
-    kb_lo = _ceil_div(f"{block} + s.block_us - s.len_us", S)
-    pane_rows = (
-        f"if(s.block_us IS NULL, {_ends(k_lo, k_hi, 'true')}, "
-        f"concat({_ends(k_lo, f'least({k_hi}, {kb_lo} - 1)', 'true')}, "
-        f"{_ends(f'greatest({k_lo}, {kb_hi} + 1)', k_hi, 'true')}))"
-    )
-    if with_scores:
-        scores = (
-            "if(head IS NOT NULL AND pmod(pane_us - s.len_us, s.slide_us) = 0, "
-            "array(named_struct('window', s.label, 'end_us', pane_us, 'member', false)), array())"
-        )
-        pane_rows = f"concat({pane_rows}, {scores})"
-    block_rows = _ends(k_lo, k_hi, "true")
-    per_spec = (
-        f"concat(if(s.width_us = width_us, {pane_rows}, array()), "
-        f"if(s.block_us IS NOT NULL AND s.block_us = width_us, {block_rows}, array()))"
-    )
-    return f"inline(flatten(transform(specs, s -> {per_spec})))"
+    by_width: dict[int, list[str]] = {}
+    for s in specs:
+        length, slide = int(s.length_seconds) * MICROS, int(s.slide_seconds) * MICROS
+        g = pane_width_seconds(s) * MICROS
+        b = block_width_seconds(s)
+        k_hi = _floor_div("pane_us", slide)
+        k_lo = _ceil_div(f"pane_us + {g} - {length}", slide)
+        if b is None:
+            entries = [_range(s.label, slide, length, k_lo, k_hi, True)]
+        else:
+            block = f"(pane_us - pmod(pane_us, {b * MICROS}))"
+            kb_hi = _floor_div(block, slide)
+            kb_lo = _ceil_div(f"{block} + {b * MICROS} - {length}", slide)
+            entries = [
+                _range(s.label, slide, length, k_lo, f"least({k_hi}, {kb_lo} - 1)", True),
+                _range(s.label, slide, length, f"greatest({k_lo}, {kb_hi} + 1)", k_hi, True),
+            ]
+            by_width.setdefault(b * MICROS, []).append(
+                _range(s.label, slide, length, _ceil_div(f"pane_us + {b * MICROS} - {length}", slide),
+                       _floor_div("pane_us", slide), True)
+            )
+        if with_scores:
+            k0 = f"((pane_us - {length}) div {slide})"
+            ends_here = f"head IS NOT NULL AND pmod(pane_us - {length}, {slide}) = 0"
+            entries.append(_range(s.label, slide, length, k0, f"if({ends_here}, {k0}, {k0} - 1)", False))
+        by_width.setdefault(g, []).extend(entries)
+    cases = " ".join(f"WHEN width_us = {w} THEN array({', '.join(e)})" for w, e in sorted(by_width.items()))
+    return f"CASE {cases} END"
 
 
 def window_moments(ticks: DataFrame, specs=DEFAULT_SPECS, with_scores: bool = False,
@@ -167,9 +155,15 @@ def window_moments(ticks: DataFrame, specs=DEFAULT_SPECS, with_scores: bool = Fa
     widths = [pane_width_seconds(s) * MICROS for s in specs]
     widths += [block_width_seconds(s) * MICROS for s in specs if block_width_seconds(s) is not None]
     panes = ticks_to_panes(ticks, widths)
-    expanded = panes.withColumn("specs", spec_literals(specs)).select(
-        "symbol", "n", "mean", "var", "lo", "hi", "head", F.expr(_window_rows_expr(with_scores)),
+    cols = ["symbol", "n", "mean", "var", "lo", "hi", "head"]
+    ranges = (
+        panes.select(*cols, F.explode(F.expr(_window_ranges_sql(specs, with_scores))).alias("r"))
+        .where(F.col("r.k_lo") <= F.col("r.k_hi"))
     )
+    expanded = ranges.select(
+        *cols, "r.window", "r.member", "r.slide_us", "r.len_us",
+        F.explode(F.sequence("r.k_lo", "r.k_hi")).alias("k"),
+    ).select(*cols, "window", "member", (F.col("k") * F.col("slide_us") + F.col("len_us")).alias("end_us"))
     # One shuffle of the pane rows; the window sums, the aggregate below and a
     # later nesting by (symbol, end) all reuse this partitioning.
     expanded = expanded.repartition("symbol", "end_us")
