@@ -93,6 +93,8 @@ def clean_ticks(messages: DataFrame) -> DataFrame:
     return encode_ticks(dedup_ticks(messages).select("symbol", "timestamp", "price"))
 
 
-def decode_tick_text(text_messages: DataFrame) -> DataFrame:
-    """Ticks from a folder of JSON lines (column ``value``)."""
-    return with_decoded(text_messages, [], F.col("value"), TICK_SCHEMA)
+def decode_tick_text(text_messages: DataFrame, keep_value: bool = False) -> DataFrame:
+    """Ticks from a folder of JSON lines (column ``value``): symbol, price, timestamp
+    (and the message text as ``value`` when ``keep_value``)."""
+    keep = ["value"] if keep_value else []
+    return with_decoded(text_messages, keep, F.col("value"), TICK_SCHEMA)

@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
-from tickflow.model import DEFAULT_SPECS, MIN_STD, TICK_INTERVAL_MS
+from tickflow.functions import with_decoded
+from tickflow.model import DEFAULT_SPECS, MIN_STD, STATS_SCHEMA, TICK_INTERVAL_MS
 from tickflow.operators.envelopes import (
     current_stats,
     decode_stats_messages,
@@ -71,24 +72,22 @@ def ingest_job(responses: DataFrame, out_dir: str, interval_ms: int = TICK_INTER
 
 def clean_tick_topic_job(messages: DataFrame, out_dir: str) -> DataFrame:
     """Republish a tick topic cleaned (valid, one per symbol and instant, canonical
-    JSON) under ``out_dir/ticks``; returns symbol, timestamp, price, value."""
-    cleaned = materialize(clean_ticks(messages), f"{out_dir}/clean_table")
-    write_message_folder(cleaned, f"{out_dir}/ticks", mode="errorifexists")
-    return cleaned
-
-
-def moving_stats_job(ticks: DataFrame, out_dir: str, specs=DEFAULT_SPECS, keep_table: bool = True) -> DataFrame | None:
-    """Statistics envelopes of valid ticks, published as JSON under ``out_dir/stats``.
-
-    With ``keep_table`` the envelopes are also kept as a typed table, written once
-    and read back for both outputs; returns timestamp, symbol, windows, value."""
-    envelopes = encode_stats(stats_envelopes(ticks, specs))
-    if not keep_table:
-        write_message_folder(envelopes, f"{out_dir}/stats", mode="errorifexists")
-        return None
-    envelopes = materialize(envelopes, f"{out_dir}/stats_table")
-    write_message_folder(envelopes, f"{out_dir}/stats", mode="errorifexists")
-    return envelopes
+    JSON) under ``out_dir/ticks``. Returns the published messages decoded:
+    symbol, timestamp, price, value."""
+    write_message_folder(clean_ticks(messages), f"{out_dir}/ticks", mode="errorifexists")
+    spark = messages.sparkSession
+    return decode_tick_text(_text_messages(spark, f"{out_dir}/ticks"), keep_value=True)
+
+
+def moving_stats_job(ticks: DataFrame, out_dir: str, specs=DEFAULT_SPECS) -> DataFrame:
+    """Statistics envelopes of valid ticks, published once as JSON under
+    ``out_dir/stats``. Returns the published envelopes decoded: timestamp,
+    symbol, windows, value."""
+    write_message_folder(encode_stats(stats_envelopes(ticks, specs)), f"{out_dir}/stats", mode="errorifexists")
+    msgs = _text_messages(ticks.sparkSession, f"{out_dir}/stats")
+    return with_decoded(msgs, ["value"], F.col("value"), STATS_SCHEMA).select(
+        "timestamp", "symbol", "windows", "value"
+    )
 
 
 def zscore_job(ticks: DataFrame, stats_entries: DataFrame, out_dir: str, min_std: float = MIN_STD,
@@ -154,7 +153,7 @@ def whole_flow_job(responses: DataFrame, window_specs: DataFrame, out_dir: str,
     specs = specs or specs_from_table(window_specs, routed_only=True)
     ingest = ingest_job(responses, f"{out_dir}/ingest")
     ticks = valid_ticks(decode_tick_text(_text_messages(spark, ingest.messages_path)))
-    moving_stats_job(ticks, f"{out_dir}/moving", specs, keep_table=False)
+    moving_stats_job(ticks, f"{out_dir}/moving", specs)
     entries = stats_entries_from_folder(spark, f"{out_dir}/moving/stats")
     zscore_job(ticks, entries, f"{out_dir}/scoring", console_rows=0, keep_table=False)
     envelopes = zscore_envelopes_from_folder(spark, f"{out_dir}/scoring/zscores")
