@@ -20,7 +20,9 @@ PRICE_TYPES = r"^(STRING|DOUBLE|FLOAT|BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(.*\))
 def classify_quotes(responses: DataFrame) -> DataFrame:
     """Every response with its parsed ``symbol`` and ``price`` and a ``reason`` that is
     null for accepted responses and names the first failed check otherwise."""
-    parsed_body = responses.select("*", F.inline(F.array(F.struct(F.try_parse_json("body").alias("_v")))))
+    # Only successful responses are parsed: error pages can be long and are rejected anyway.
+    variant = F.when(F.col("status") == 200, F.try_parse_json("body"))
+    parsed_body = responses.select("*", F.inline(F.array(F.struct(variant.alias("_v")))))
     body = F.col("_v")
     body_type = F.schema_of_variant(body)
     sym = F.try_variant_get(body, "$.symbol", "variant")
