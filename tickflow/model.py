@@ -7,8 +7,6 @@ that starts from a topic, a folder or a table sees the same columns.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-from math import gcd
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -85,11 +83,6 @@ def spec(label: str, specs=DEFAULT_SPECS) -> WindowSpec:
     raise KeyError(label)
 
 
-def pane_seconds(specs) -> int:
-    """Widest pane that tiles every window of every spec: the gcd of all lengths and slides."""
-    return reduce(gcd, [v for s in specs for v in (s.length_seconds, s.slide_seconds)])
-
-
 def specs_from_table(df: DataFrame, routed_only: bool = False) -> tuple[WindowSpec, ...]:
     """Read window specs from a configuration table
     ``(label, length_seconds, slide_seconds, collection)``.

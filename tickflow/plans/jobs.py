@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from tickflow.functions import with_decoded
-from tickflow.model import DEFAULT_SPECS, MIN_STD, STATS_SCHEMA, TICK_INTERVAL_MS
+from tickflow.model import DEFAULT_SPECS, MIN_STD, STATS_SCHEMA, TICK_INTERVAL_MS, specs_from_table
 from tickflow.operators.envelopes import (
     current_stats,
     decode_stats_messages,
@@ -147,8 +147,6 @@ def whole_flow_job(responses: DataFrame, window_specs: DataFrame, out_dir: str,
 
     ``specs`` default to the routed rows of ``window_specs``. Returns the stored
     rows: window, timestamp, symbol, zscore_price, collection."""
-    from tickflow.model import specs_from_table
-
     spark = responses.sparkSession
     specs = specs or specs_from_table(window_specs, routed_only=True)
     ingest = ingest_job(responses, f"{out_dir}/ingest")
