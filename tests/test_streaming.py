@@ -122,3 +122,35 @@ def test_zscore_stream_is_independent_of_batch_split(spark, scratch_dir, trigger
     j = flat.alias("a").join(expected.alias("b"), ["timestamp", "symbol", "window"])
     assert j.where(F.abs(F.col("a.zscore_price") - F.col("b.zscore_price")) > 1e-9).count() == 0
     assert j.count() == 10
+
+
+def test_dedup_stream_resumes_without_lost_or_repeated_ticks(spark, scratch_dir):
+    from tickflow.model import TOPIC_SCHEMA
+    from tickflow.operators.ticks import dedup_ticks
+
+    from tests.ticks_fixture import tick_json
+
+    # Made-up topic records: copies of a tick arrive in different micro-batches.
+    bodies = [tick_json("A", t, 10 + t) for t in range(0, 40, 2)] + [tick_json("A", 10, 99), tick_json("B", 5, 1)]
+    records = [(i, 0, at(100 + i), 0, "price-ticks", None, b.encode()) for i, b in enumerate(bodies)]
+    records.append((len(records), 0, at(100 + len(records)), 0, "price-ticks", None,
+                    tick_json("~", 7200, 1).encode()))
+    folder = f"{scratch_dir}/in"
+
+    def write(i, rows):
+        spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+    chunks = [records[0:8], records[8:16], records[16:]]
+
+    def stream():
+        return spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
+
+    write(0, chunks[0])
+    jobs.await_all(jobs.dedup_ticks_job(stream(), f"{scratch_dir}/out", f"{scratch_dir}/ck"))
+    write(1, chunks[1])
+    write(2, chunks[2])
+    jobs.await_all(jobs.dedup_ticks_job(stream(), f"{scratch_dir}/out", f"{scratch_dir}/ck"))
+    got = spark.read.parquet(f"{scratch_dir}/out").where("symbol != '~'")
+    expected = dedup_ticks(spark.createDataFrame(records, TOPIC_SCHEMA)).where("symbol != '~'")
+    assert got.count() == expected.count() == 21
+    assert got.select("symbol", "timestamp", "price").exceptAll(expected.select("symbol", "timestamp", "price")).count() == 0
