@@ -3,6 +3,7 @@
 import pytest
 
 from tickflow.plans import queries
+from tickflow.streaming import queries as streaming_queries
 from tickflow.plans.reference_sql import BY_QUERY
 
 from tests.frames import assert_same_rows, duck
@@ -28,20 +29,27 @@ KEYS = {
     "upsert_provisional_stats": ["timestamp", "symbol", "window"],
     "quotes_to_stored_zscores": ["window", "timestamp", "symbol"],
     "upsert_zscore_documents": ["window", "timestamp", "symbol"],
+    "stream_decode_ticks": ["partition", "offset"],
+    "stream_load_zscores": ["timestamp", "symbol", "window", "zscore_price", "collection"],
+    "stream_upsert_zscore_documents": ["window", "timestamp", "symbol"],
 }
 DEFAULT_KEY = ["timestamp", "symbol", "window"]
 
 
+def query(name):
+    return getattr(queries, name, None) or getattr(streaming_queries, name)
+
+
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
 def test_query_matches_reference_sql(spark, sf_mid, name):
     expected = duck(sf_mid).execute(BY_QUERY[name]).df()
     assert len(expected) > 0
-    actual = getattr(queries, name)(spark, sf_mid).toPandas()
+    actual = query(name)(spark, sf_mid).toPandas()
     assert_same_rows(actual, expected, key=KEYS.get(name, DEFAULT_KEY))
 
 
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
 def test_query_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     expected = duck(odd_dir).execute(BY_QUERY[name]).df()
-    actual = getattr(queries, name)(spark, odd_dir).toPandas()
+    actual = query(name)(spark, odd_dir).toPandas()
     assert_same_rows(actual, expected, key=KEYS.get(name, DEFAULT_KEY))

@@ -375,4 +375,9 @@ BY_QUERY = {
     "stale_stats_entries": STALE_STATS_ENTRIES,
     "quotes_to_stored_zscores": QUOTES_TO_STORED_ZSCORES,
     "upsert_zscore_documents": UPSERT_ZSCORE_DOCUMENTS,
+    # Streams replayed as one micro-batch return the rows of their batch queries.
+    "stream_decode_ticks": DECODE_TICKS,
+    "stream_provisional_stats": MOVING_STATS_ALL,
+    "stream_load_zscores": LOAD_ZSCORES,
+    "stream_upsert_zscore_documents": UPSERT_ZSCORE_DOCUMENTS,
 }

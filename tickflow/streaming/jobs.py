@@ -467,3 +467,36 @@ def whole_flow_job(responses: DataFrame, window_specs: DataFrame, specs, out_dir
         "window", "timestamp", "symbol", "zscore_price", "collection"
     )
     return FlowResult(stored, late_rows_dropped(*queries), queries)
+
+
+# Document upserts ----------------------------------------------------------
+
+
+def document_updates_job(zscore_records: DataFrame, window_specs: DataFrame, out_dir: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Stream z-score envelopes into a keyed update log for the document store.
+
+    Each micro-batch's routed entries, with their version (broker time, partition,
+    offset, array position), go to that batch's partition of ``out_dir/updates``,
+    replaced if the batch is replayed. ``current_documents`` merges the log into
+    the stored documents."""
+    flat = flatten_zscores(decode_zscore_messages(zscore_records)).where(
+        F.col("timestamp").isNotNull() & F.col("symbol").isNotNull()
+    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows = route(batch, window_specs).select(
+            "window", "timestamp", "symbol", "zscore_price", "logged_at", "partition", "offset", "pos"
+        )
+        write_batch(rows, f"{out_dir}/updates", batch_id)
+
+    return _start(flat.writeStream.foreachBatch(store).outputMode("append"), checkpoint, trigger)
+
+
+def current_documents(spark: SparkSession, documents: DataFrame, window_specs: DataFrame, out_dir: str) -> DataFrame:
+    """Stored documents with every logged update applied, one row per (window,
+    timestamp, symbol): window, timestamp, symbol, zscore_price, collection."""
+    from tickflow.operators.documents import upsert_documents
+
+    updates = spark.read.parquet(f"{out_dir}/updates").drop("batch_id")
+    return upsert_documents(documents, updates, window_specs)

@@ -67,6 +67,18 @@ def records_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.batch_log(spark, out)
 
 
+def stream_upsert_zscore_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored documents merged with the z-score topic read as a stream (one document
+    per window, instant and symbol; the latest publication wins)."""
+    out = work_dir(spark, "stream_upsert_zscore_documents")
+    window_specs = read_table(spark, data_dir, "window_specs")
+    with jobs.state_partitions(spark):
+        q = jobs.document_updates_job(read_topic_stream(spark, _table_path(data_dir, "zscore_messages")),
+                                      window_specs, out, f"{out}/checkpoint")
+        jobs.await_all(q)
+    return jobs.current_documents(spark, read_table(spark, data_dir, "zscore_documents"), window_specs, out)
+
+
 def _replay(spark, data_dir, name, records_per_file):
     out = work_dir(spark, name)
     stage_replay(read_table(spark, data_dir, "tick_messages"), f"{out}/replay", records_per_file)
@@ -102,5 +114,5 @@ def rate_limited_stats_replay(spark: SparkSession, data_dir: str,
 
 __all__ = [
     "stream_decode_ticks", "stream_provisional_stats", "stream_load_zscores", "records_per_batch",
-    "stream_late_ticks", "rate_limited_stats_replay",
+    "stream_late_ticks", "rate_limited_stats_replay", "stream_upsert_zscore_documents",
 ]
