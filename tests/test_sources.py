@@ -30,16 +30,19 @@ def test_spread_only_widens_narrow_scans(spark):
 
 
 def test_replay_files_follow_offset_order(spark, scratch_dir, sf_small):
+    import os
+
     records = spark.read.parquet(f"{sf_small}/tick_messages.parquet")
     stage_replay(records, f"{scratch_dir}/replay", 500)
     files = spark.read.parquet(f"{scratch_dir}/replay").select(
         F.input_file_name().alias("f"), "partition", "offset"
     )
     bounds = files.groupBy("f").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"),
-                                    F.count(F.lit(1)).alias("n")).orderBy("f").collect()
-    assert all(r.n <= 500 for r in bounds)
-    assert all(a.hi < b.lo for a, b in zip(bounds, bounds[1:]))
-    assert sum(r.n for r in bounds) == records.count()
+                                    F.count(F.lit(1)).alias("n")).collect()
+    by_age = sorted(bounds, key=lambda r: (os.stat(r.f.replace("file://", "")).st_mtime_ns, r.f))
+    assert all(r.n <= 500 for r in by_age)
+    assert all(a.hi < b.lo for a, b in zip(by_age, by_age[1:]))
+    assert sum(r.n for r in by_age) == records.count()
     stream = read_topic_stream(spark, f"{scratch_dir}/replay", max_files_per_trigger=1)
     assert stream.isStreaming
 

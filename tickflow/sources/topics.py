@@ -30,17 +30,41 @@ def read_topic_stream(
 
 
 def stage_replay(records: DataFrame, path: str, records_per_file: int, order_by=("partition", "offset")) -> str:
-    """Write records to ``path`` as files of at most ``records_per_file`` rows in
-    ``order_by`` order, numbered so that a file stream reads them in that order.
+    """Write records to ``path`` as files of at most ``records_per_file`` rows whose
+    modification times follow ``order_by``, so that a file stream (which takes
+    files oldest first) replays them in that order.
 
-    Replaying the folder with ``maxFilesPerTrigger=1`` gives micro-batches of a
-    bounded size, like ``maxOffsetsPerTrigger`` on a broker.
+    The records are range-partitioned and sorted in parallel into ``path``-ranges,
+    one folder per range; the ranges are then appended to ``path`` one after the
+    other, each append reading only its own range. Replaying ``path`` with
+    ``maxFilesPerTrigger=1`` gives micro-batches of a bounded size, like
+    ``maxOffsetsPerTrigger`` on a broker.
     """
     keys = [F.col(c) for c in order_by]
     n = records.count()
     files = max(1, -(-n // int(records_per_file)))
-    ranked = records.repartitionByRange(files, *keys).sortWithinPartitions(*keys)
-    ranked.write.mode("errorifexists").option("maxRecordsPerFile", int(records_per_file)).parquet(path)
+    ranges = f"{path.rstrip('/')}-ranges"
+    (
+        records.repartitionByRange(files, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("replay_range", F.spark_partition_id())
+        .write.mode("errorifexists")
+        .partitionBy("replay_range")
+        .parquet(ranges)
+    )
+    spark = records.sparkSession
+    staged = spark.read.parquet(ranges)
+    present = sorted(r[0] for r in staged.select("replay_range").distinct().collect())
+    for i in present:
+        (
+            staged.where(F.col("replay_range") == i)
+            .drop("replay_range")
+            .sortWithinPartitions(*keys)
+            .coalesce(1)
+            .write.mode("append")
+            .option("maxRecordsPerFile", int(records_per_file))
+            .parquet(path)
+        )
     return path
 
 

@@ -115,7 +115,8 @@ def late_rows_dropped(*queries: StreamingQuery) -> int:
 
 
 def batch_progress(*queries: StreamingQuery) -> list[dict]:
-    """Per micro-batch: query name, batch id, input rows and rows dropped as late."""
+    """Per micro-batch: query name, batch id, input rows, rows dropped as late and
+    the event-time watermark the batch ran with (ISO-8601 UTC text, or None)."""
     out = []
     for q in queries:
         for p in q.recentProgress:
@@ -125,6 +126,7 @@ def batch_progress(*queries: StreamingQuery) -> list[dict]:
                     "batch_id": int(p.batchId),
                     "input_rows": int(p.numInputRows),
                     "late_rows_dropped": int(sum(int(op.numRowsDroppedByWatermark or 0) for op in p.stateOperators)),
+                    "watermark": (p.eventTime or {}).get("watermark"),
                 }
             )
     return out

@@ -87,17 +87,22 @@ def _replay(spark, data_dir, name, records_per_file):
 
 def stream_late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tick contributions the streaming statistics job dropped behind its watermark,
-    per micro-batch of an offset-ordered replay of the tick topic."""
+    per micro-batch of an offset-ordered replay of the tick topic, with the
+    watermark each batch ran with. Input rows count every window aggregate's read."""
     n = read_table(spark, data_dir, "tick_messages").count()
     out, stream = _replay(spark, data_dir, "stream_late_ticks", max(1, -(-n // LATE_REPORT_BATCHES)))
     with jobs.state_partitions(spark):
         q = jobs.moving_stats_job(decode_tick_messages(stream), f"{out}/moving", f"{out}/checkpoint", DEFAULT_SPECS)
         jobs.await_all(q)
     rows = jobs.batch_progress(q)
-    schema = "query STRING, batch_id BIGINT, input_rows BIGINT, late_rows_dropped BIGINT"
-    return spark.createDataFrame(
-        [(r["query"], r["batch_id"], r["input_rows"], r["late_rows_dropped"]) for r in rows], schema
-    ).select("batch_id", "input_rows", "late_rows_dropped")
+    schema = "batch_id BIGINT, input_rows BIGINT, late_rows_dropped BIGINT, watermark STRING"
+    report = spark.createDataFrame(
+        [(r["batch_id"], r["input_rows"], r["late_rows_dropped"], r["watermark"]) for r in rows], schema
+    )
+    return report.select(
+        "batch_id", "input_rows", "late_rows_dropped",
+        F.to_timestamp("watermark", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX").alias("watermark"),
+    )
 
 
 def rate_limited_stats_replay(spark: SparkSession, data_dir: str,
