@@ -29,7 +29,8 @@ def read_topic_stream(
     return reader.parquet(path)
 
 
-def stage_replay(records: DataFrame, path: str, records_per_file: int, order_by=("partition", "offset")) -> str:
+def stage_replay(records: DataFrame, path: str, records_per_file: int, order_by=("partition", "offset"),
+                 ranges: int | None = None) -> str:
     """Write records to ``path`` as files of at most ``records_per_file`` rows whose
     modification times follow ``order_by``, so that a file stream (which takes
     files oldest first) replays them in that order.
@@ -38,11 +39,15 @@ def stage_replay(records: DataFrame, path: str, records_per_file: int, order_by=
     one folder per range; the ranges are then appended to ``path`` one after the
     other, each append reading only its own range. Replaying ``path`` with
     ``maxFilesPerTrigger=1`` gives micro-batches of a bounded size, like
-    ``maxOffsetsPerTrigger`` on a broker.
+    ``maxOffsetsPerTrigger`` on a broker. ``ranges`` fixes the number of ranges
+    (by default just enough for ``records_per_file`` rows each).
     """
     keys = [F.col(c) for c in order_by]
-    n = records.count()
-    files = max(1, -(-n // int(records_per_file)))
+    if ranges:
+        files = int(ranges)
+    else:
+        n = records.count()
+        files = max(1, -(-n // int(records_per_file)))
     ranges = f"{path.rstrip('/')}-ranges"
     (
         records.repartitionByRange(files, *keys)

@@ -79,9 +79,9 @@ def stream_upsert_zscore_documents(spark: SparkSession, data_dir: str) -> DataFr
     return jobs.current_documents(spark, read_table(spark, data_dir, "zscore_documents"), window_specs, out)
 
 
-def _replay(spark, data_dir, name, records_per_file):
+def _replay(spark, data_dir, name, records_per_file, ranges=None):
     out = work_dir(spark, name)
-    stage_replay(read_table(spark, data_dir, "tick_messages"), f"{out}/replay", records_per_file)
+    stage_replay(read_table(spark, data_dir, "tick_messages"), f"{out}/replay", records_per_file, ranges=ranges)
     return out, read_topic_stream(spark, f"{out}/replay", max_files_per_trigger=1)
 
 
@@ -90,7 +90,9 @@ def stream_late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     per micro-batch of an offset-ordered replay of the tick topic, with the
     watermark each batch ran with. Input rows count every window aggregate's read."""
     n = read_table(spark, data_dir, "tick_messages").count()
-    out, stream = _replay(spark, data_dir, "stream_late_ticks", max(1, -(-n // LATE_REPORT_BATCHES)))
+    # Range sizes vary around the even share; the cap leaves room so each range stays one file.
+    cap = max(1, -(-3 * n // (2 * LATE_REPORT_BATCHES)))
+    out, stream = _replay(spark, data_dir, "stream_late_ticks", cap, ranges=LATE_REPORT_BATCHES)
     with jobs.state_partitions(spark):
         q = jobs.moving_stats_job(decode_tick_messages(stream), f"{out}/moving", f"{out}/checkpoint", DEFAULT_SPECS)
         jobs.await_all(q)
