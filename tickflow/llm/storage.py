@@ -3,22 +3,36 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def cut(df: DataFrame) -> DataFrame:
-    """Store `df` in the shared checkpoint folder and return it read from there.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, named by `spark.checkpoint.dir`.
 
-    The folder is the session's `spark.checkpoint.dir`. Only a session with a
-    local master, whose executors share the driver's disk, may leave it unset.
+    Only a session with a local master, whose executors share the driver's disk, may
+    leave it unset.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None:
-            if not context.master.startswith("local[") and context.master != "local":
+            if context.master != "local" and not context.master.startswith("local["):
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="corpus-")
         context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """`df`, computed once and read from a checkpoint from then on."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Like `cut`, but as Parquet, which takes less room for large results; the files stay for the folder's owner to clear."""
+    path = f"{shared_folder(df.sparkSession)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
