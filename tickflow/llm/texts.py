@@ -103,6 +103,8 @@ class Memo(dict):
         """The result for each of the distinct `words`."""
         if len(self) > self.limit:
             self.clear()
-        new = [word for word in words if word not in self]
-        self.update(zip(new, self.make(new)))
-        return list(map(self.__getitem__, words))
+        found = list(map(self.get, words))
+        new = [at for at, result in enumerate(found) if result is None]
+        for at, result in zip(new, self.make([words[at] for at in new])):
+            found[at] = self[words[at]] = result
+        return found
