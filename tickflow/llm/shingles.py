@@ -55,10 +55,12 @@ class Partition:
     """Cuts the order of all shingles into so many fragments that similar sets agree in a whole one.
 
     Sets of one size level, or of neighbouring ones, that reach the similarity of
-    `percent` differ in at most `differing(level)` shingles. With more fragments than
-    that, the shingles of at least one are the same in both. The order is that of the
-    hashes; that all such fragments are empty in both sets has odds like those of two
-    equal hashes.
+    `percent` differ in at most `differing(level)` shingles, so with more fragments
+    than that at least one holds the same shingles in both. Fragments with few
+    shingles would also join documents that only share a passage, and are passed
+    over; small sets, which have few fragments, are cut in several orders instead.
+    Orders follow hashes. The odds that similar sets agree in passed-over fragments
+    alone are about one in a million at worst, for sets of some ten shingles.
     """
 
     def __init__(self, percent: int):
@@ -76,17 +78,29 @@ class Partition:
         union = 2 * (self.borders[level] - 1) * 100 // (100 + self.percent)
         return union * (100 - self.percent) // 100
 
+    @staticmethod
+    def orders(differing: int) -> tuple[int, int, int]:
+        """(orders, fragments in each, least shingles of a fragment that counts)."""
+        for most, orders, least in ((1, 8, 2), (3, 8, 3), (12, 4, 4), (24, 2, 4)):
+            if differing <= most:
+                return orders, differing + 1, least
+        return 1, differing + 6, 4 if differing < 60 else 6
+
     def keys(self, shingles: np.ndarray) -> np.ndarray:
-        """A key for each fragment that holds some of `shingles`, for this level and the next."""
+        """A key for each fragment of `shingles` that counts, for this level and the next."""
         level, found = self.level(len(shingles)), [shingles[:0]]
         for at in (level, level + 1):
-            number = self.differing(at) + 6
-            if number == 6:  # only equal sets reach the similarity
+            differing = self.differing(at)
+            if not differing:  # only equal sets reach the similarity
                 continue
-            fragment = (shingles >> np.uint64(32)) * np.uint64(number) >> np.uint64(32)
-            starts = np.flatnonzero(np.r_[True, fragment[1:] != fragment[:-1]])
-            sums = np.add.reduceat(mix(shingles + np.uint64(at)), starts)
-            found.append(mix(sums + fragment[starts] * np.uint64(0x9E3779B97F4A7C15)))
+            orders, number, least = self.orders(differing)
+            for order in range(orders):
+                placed = shingles if not order else np.sort(mix(shingles + np.uint64(order)))
+                fragment = (placed >> np.uint64(32)) * np.uint64(number) >> np.uint64(32)
+                starts = np.searchsorted(fragment, np.arange(number + 1, dtype=np.uint64))
+                sums = np.concatenate([placed[:1] * np.uint64(0), np.cumsum(mix(placed + np.uint64(at)))])
+                counts = np.flatnonzero(np.diff(starts) >= least)
+                found.append(mix(sums[starts[counts + 1]] - sums[starts[counts]] + np.uint64(order)))
         return np.concatenate(found)
 
 
