@@ -1,9 +1,8 @@
-"""Sources and sinks: connector options, scan spreading, replay staging, message folders."""
+"""Sources and sinks: connector options, replay staging, message folders."""
 
 from pyspark.sql import functions as F
 
 from tickflow.sources.sinks import kafka_writer_options, mongodb_writer_options, write_message_folder
-from tickflow.sources.tables import spread
 from tickflow.sources.topics import kafka_stream_reader, read_message_folder, read_topic_stream, stage_replay
 
 
@@ -22,13 +21,6 @@ def test_sink_options(scratch_dir):
     assert m["idFieldList"] == "window,timestamp,symbol"
 
 
-def test_spread_only_widens_narrow_scans(spark):
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow, 4).rdd.getNumPartitions() == 4
-    wide = spark.range(100).repartition(6)
-    assert spread(wide, 4) is wide
-
-
 def test_replay_files_follow_offset_order(spark, scratch_dir, sf_small):
     import os
 

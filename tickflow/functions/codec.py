@@ -1,14 +1,19 @@
 """JSON message codecs.
 
 Messages are UTF-8 JSON. Decoding is permissive and schema-driven: a value that
-is not a JSON object gives a struct of nulls, a field of the wrong type gives a
-null field, and unknown keys are ignored. Timestamps in any ISO-8601 offset are
-read as UTC instants; encoded timestamps are UTC with milliseconds and ``Z``.
+is not one JSON object and nothing else gives nulls, a field of the wrong type
+gives a null field, and unknown keys are ignored. A timestamp is an ISO-8601 date
+and time, in any offset, read as a UTC instant; anything else is null, and so is an
+infinite number. Encoded timestamps are UTC with milliseconds and ``Z``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructType, TimestampType
+
+# A date and a time of day with an optional offset.
+ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 
 # Options for reading JSON bodies: instants in any offset become UTC.
 DECODE_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE"}
@@ -22,9 +27,32 @@ def message_text(value: Column | str = "value") -> Column:
     return c.cast("string")
 
 
-def decode_json(text: Column, schema: str) -> Column:
-    """Struct column parsed from JSON text with a declared schema."""
-    return F.from_json(text, schema, DECODE_OPTIONS)
+def decode_json(text: Column, schema: StructType) -> Column:
+    """Struct column parsed from JSON text with a declared schema.
+
+    The text is parsed as a field's value, so that text after the object is an error."""
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    return F.from_json(wrapped, StructType().add("value", schema), DECODE_OPTIONS)["value"]
+
+
+def _instant(text: Column) -> Column:
+    """The instant that ISO-8601 text names, in UTC where it has no offset."""
+    whole = F.when(text.rlike(r"(Z|[+-]\d{2}(:?\d{2})?)$") & text.contains(":"), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(ISO_DATE_TIME), whole.try_cast("timestamp"))
+
+
+def _checked(value: Column, kind: DataType) -> Column:
+    """A decoded value with its text turned into an instant and infinite numbers into null."""
+    if isinstance(kind, TimestampType):
+        return _instant(value)
+    if isinstance(kind, DoubleType):
+        return F.when(F.abs(value) != F.lit(float("inf")), value)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
+        fields = kind.elementType.fields
+        return F.transform(
+            value, lambda e: F.when(e.isNotNull(), F.struct(*[_checked(e[f.name], f.dataType).alias(f.name) for f in fields]))
+        )
+    return value
 
 
 def encode_json(*cols: Column | str) -> Column:
@@ -38,4 +66,11 @@ def with_decoded(df: DataFrame, keep: list, text: Column, schema: str) -> DataFr
     The parse is a one-row generator, so it runs once per record: referring to
     the fields of a ``from_json`` column in several filters and projections would
     otherwise let the optimizer repeat the parse in each of them."""
-    return df.select(*keep, F.inline(F.array(decode_json(text, schema))))
+    fields = StructType.fromDDL(schema).fields
+    raw = StructType()
+    for f in fields:
+        raw.add(f"_{f.name}", StringType() if isinstance(f.dataType, TimestampType) else f.dataType)
+    source = StructType([type(f)(r.name[1:], r.dataType) for f, r in zip(fields, raw.fields)])
+    parsed = F.inline(F.array(decode_json(text, source).cast(raw)))
+    kept = df.select(*keep).columns
+    return df.select(*keep, parsed).select(*kept, *[_checked(F.col(f"_{f.name}"), f.dataType).alias(f.name) for f in fields])

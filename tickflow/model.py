@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 # Schema of a tick message body (symbol, price, event time).
 TICK_SCHEMA = "symbol STRING, price DOUBLE, timestamp TIMESTAMP"
@@ -45,8 +45,6 @@ WATERMARK_DELAY_SECONDS = 10
 TICK_INTERVAL_MS = 100
 # Slide used for a window whose slide is not configured.
 DEFAULT_SLIDE_SECONDS = 10
-# Upper bound on rows accepted from a window configuration table.
-MAX_SPECS = 1000
 
 
 @dataclass(frozen=True)
@@ -76,28 +74,16 @@ DEFAULT_SPECS: tuple[WindowSpec, ...] = (
 )
 
 
-def spec(label: str, specs=DEFAULT_SPECS) -> WindowSpec:
-    for s in specs:
-        if s.label == label:
-            return s
-    raise KeyError(label)
-
-
 def specs_from_table(df: DataFrame, routed_only: bool = False) -> tuple[WindowSpec, ...]:
     """Read window specs from a configuration table
     ``(label, length_seconds, slide_seconds, collection)``.
 
-    The table is configuration, not data: it is read on the driver with a hard
-    row bound, and a null slide means the default slide.
+    The table is configuration, not data, so it is read on the driver. A null slide
+    means the default slide; a row without a label or length is an error.
     """
-    rows = (
-        df.select("label", "length_seconds", "slide_seconds", "collection")
-        .where(F.col("label").isNotNull() & F.col("length_seconds").isNotNull())
-        .limit(MAX_SPECS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_SPECS:
-        raise ValueError(f"window configuration has more than {MAX_SPECS} rows")
+    rows = df.select("label", "length_seconds", "slide_seconds", "collection").collect()
+    if any(r["label"] is None or r["length_seconds"] is None for r in rows):
+        raise ValueError("a window specification has no label or no length")
     out = []
     for r in sorted(rows, key=lambda r: r["label"]):
         if routed_only and r["collection"] is None:

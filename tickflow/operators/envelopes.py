@@ -75,21 +75,21 @@ def stale_stats_entries(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def latest_stats(flat: DataFrame) -> DataFrame:
+    """Per (timestamp, symbol, window) the entry of the latest message by (broker time,
+    partition, offset) and, inside it, the last one, with these four columns.
+
+    ``max`` merges map-side, so repeated publications of a key collapse before the
+    shuffle."""
+    version = F.struct("logged_at", "partition", "offset", "pos", "avg_price", "std_price")
+    latest = usable_stats_entries(flat).groupBy("timestamp", "symbol", "window").agg(F.max(version).alias("v"))
+    return latest.select("timestamp", "symbol", "window", "v.*")
+
+
 def current_stats(flat: DataFrame) -> DataFrame:
-    """Consumer-side upsert of repeatedly published statistics: per (timestamp,
-    symbol, window), the values of the latest message by (broker time, partition,
-    offset) and, inside it, of the last entry.
-
-    ``max_by`` merges map-side, so repeated publications of a key collapse before
-    the shuffle. Output: timestamp, symbol, window, avg_price, std_price."""
-    version = F.struct("logged_at", "partition", "offset", "pos")
-    latest = F.max_by(F.struct("avg_price", "std_price"), version)
-    return (
-        usable_stats_entries(flat)
-        .groupBy("timestamp", "symbol", "window")
-        .agg(latest.alias("v"))
-        .select("timestamp", "symbol", "window", "v.avg_price", "v.std_price")
-    )
+    """Consumer-side upsert of repeatedly published statistics: the values of
+    ``latest_stats``. Output: timestamp, symbol, window, avg_price, std_price."""
+    return latest_stats(flat).select("timestamp", "symbol", "window", "avg_price", "std_price")
 
 
 def stats_vs_recomputed(published: DataFrame, recomputed: DataFrame, tolerance: float = 1e-9) -> DataFrame:

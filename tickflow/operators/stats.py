@@ -89,9 +89,14 @@ def _ceil_div(x: str, d: int) -> str:
     return f"((({x}) + pmod(-({x}), {d})) div {d})"
 
 
+def _quoted(text: str) -> str:
+    """A SQL string literal that stands for `text`."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _range(label: str, slide: int, length: int, k_lo: str, k_hi: str, member: bool) -> str:
     return (
-        f"named_struct('window', '{label}', 'slide_us', CAST({slide} AS BIGINT), 'len_us', CAST({length} AS BIGINT), "
+        f"named_struct('window', {_quoted(label)}, 'slide_us', CAST({slide} AS BIGINT), 'len_us', CAST({length} AS BIGINT), "
         f"'k_lo', CAST({k_lo} AS BIGINT), 'k_hi', CAST({k_hi} AS BIGINT), 'member', {str(member).lower()})"
     )
 

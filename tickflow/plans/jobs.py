@@ -11,6 +11,7 @@ it and a lost executor only repeats the stage that was running.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -20,6 +21,7 @@ from tickflow.functions import with_decoded
 from tickflow.model import DEFAULT_SPECS, MIN_STD, STATS_SCHEMA, TICK_INTERVAL_MS, specs_from_table
 from tickflow.operators.envelopes import (
     current_stats,
+    latest_stats,
     decode_stats_messages,
     decode_zscore_messages,
     flatten_stats,
@@ -111,14 +113,17 @@ def zscore_job(ticks: DataFrame, stats_entries: DataFrame, out_dir: str, min_std
     return written
 
 
-def load_job(envelopes: DataFrame, window_specs: DataFrame, store: str, fail_on_unrouted: bool = False) -> DataFrame:
-    """Flatten z-score envelopes and store each routed label's rows in its own
+def load_job(envelopes: DataFrame, window_specs: DataFrame, store: str, fail_on_unrouted: bool = False,
+             run_id: int | None = None) -> DataFrame:
+    """Flatten z-score envelopes and add each routed label's rows to its own
     partition of ``store``; unrouted labels are dropped (or raise on request).
+    A load keeps what others stored. Repeating it with its ``run_id`` changes
+    nothing; without one, every call is a load of its own.
     Returns the stored rows read back: timestamp, symbol, window, zscore_price, collection."""
     flat = flatten_zscores(envelopes).select("timestamp", "symbol", "window", "zscore_price")
     if fail_on_unrouted:
         check_routed(flat, window_specs)
-    write_by_window(route(flat, window_specs), store)
+    write_by_window(route(flat, window_specs), store, time.time_ns() if run_id is None else run_id)
     return read_window_store(envelopes.sparkSession, store)
 
 
@@ -160,9 +165,11 @@ def whole_flow_job(responses: DataFrame, window_specs: DataFrame, out_dir: str,
 
 
 def upsert_stats_job(stats_messages: DataFrame, table: str) -> DataFrame:
-    """Merge repeatedly published statistics into the keyed current table at
-    ``table`` (overwritten as a whole; re-running with the same input gives the
-    same table)."""
-    current = current_stats(flatten_stats(decode_stats_messages(stats_messages)))
-    current.write.mode("overwrite").parquet(table)
-    return stats_messages.sparkSession.read.parquet(table)
+    """Merge repeatedly published statistics into the keyed table at ``table``.
+
+    Each call adds the latest version of every key that it saw, and the current
+    table is the latest version over all calls, so earlier keys stay and repeating a
+    call changes nothing. Returns the current table."""
+    flat = flatten_stats(decode_stats_messages(stats_messages))
+    latest_stats(flat).write.mode("append").parquet(table)
+    return current_stats(stats_messages.sparkSession.read.parquet(table))

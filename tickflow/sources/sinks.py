@@ -17,8 +17,8 @@ def write_message_folder(messages: DataFrame, path: str, mode: str = "append") -
 
 
 def write_by_window(rows: DataFrame, path: str, batch_id: int | None = None) -> None:
-    """Store rows under one partition per window label (and per micro-batch id when
-    given). Partitions are overwritten dynamically, so writing the same batch twice
+    """Store rows under one partition per window label (and per id of the micro-batch or
+    load when given). Partitions are overwritten dynamically, so writing the same batch twice
     leaves one copy."""
     parts = ["window"]
     if batch_id is not None:

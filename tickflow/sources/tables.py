@@ -12,23 +12,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``parallelism`` tasks (the session's default).
-
-    A table stored as a few large row groups scans in a few tasks, and the per-row
-    decoding that follows would run on that many cores. A scan that already has
-    enough splits, as any large table does, is returned unchanged: no shuffle."""
-    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def read_topic_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A topic dump or raw feed table, spread over the session's cores."""
-    return spread(read_table(spark, data_dir, name))
-
-
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's intermediate outputs and stream checkpoints.
 

@@ -14,18 +14,21 @@ returns them. Event-time state is bounded by a watermark (10 s by default):
   so join state is evicted as the slower watermark passes.
 
 Micro-batch outputs are written through ``foreachBatch`` once per batch from a
-persisted batch, into ``batch_id`` partitions overwritten dynamically: a batch
-replayed after a failure replaces its own output instead of adding to it.
+persisted batch, into ``batch_id`` partitions that appear in one step: a batch
+replayed after a failure leaves complete output alone.
 """
 
 from __future__ import annotations
 
 import logging
+import threading
+import uuid
+from collections import defaultdict
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from tickflow.functions import floor_to_grid, with_decoded
 from tickflow.model import DEFAULT_SPECS, MIN_STD, TICK_INTERVAL_MS, TICK_SCHEMA, WATERMARK_DELAY
@@ -47,7 +50,54 @@ log = logging.getLogger(__name__)
 AVAILABLE_NOW = {"availableNow": True}
 
 
+class ProgressLog(StreamingQueryListener):
+    """Every micro-batch of the session's queries; a query itself remembers the last hundred only."""
+
+    _by_session: dict[int, "ProgressLog"] = {}
+
+    def __init__(self):
+        self.batches: dict[str, list[dict]] = defaultdict(list)
+        self.ended: dict[str, threading.Event] = defaultdict(threading.Event)
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> "ProgressLog":
+        """The session's log, which listens from the first call on."""
+        key = id(spark.sparkContext)
+        if key not in cls._by_session:
+            cls._by_session[key] = cls()
+            spark.streams.addListener(cls._by_session[key])
+        return cls._by_session[key]
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        self.batches[str(p.runId)].append(
+            {
+                "query": p.name or str(p.id),
+                "batch_id": int(p.batchId),
+                "input_rows": int(p.numInputRows),
+                "late_rows_dropped": sum(int(op.numRowsDroppedByWatermark or 0) for op in p.stateOperators),
+                "watermark": (p.eventTime or {}).get("watermark"),
+            }
+        )
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.runId)].set()
+
+    def of_query(self, query: StreamingQuery) -> list[dict]:
+        """Batches of one query so far; those of an ended query are complete."""
+        if not query.isActive and not self.ended[str(query.runId)].wait(60):
+            raise TimeoutError("the progress of an ended query has not arrived")
+        return list(self.batches[str(query.runId)])
+
+
 def _start(writer, checkpoint: str, trigger: dict | None, name: str | None = None) -> StreamingQuery:
+    ProgressLog.of(SparkSession.getActiveSession())
     writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW))
     if name:
         writer = writer.queryName(name)
@@ -57,12 +107,12 @@ def _start(writer, checkpoint: str, trigger: dict | None, name: str | None = Non
 class state_partitions:
     """Context manager fixing the number of state partitions of queries started
     inside it (the shuffle partitions a stateful query is first started with are
-    kept in its checkpoint for its whole life). By default one per core of the
-    session, which grows with the cluster."""
+    kept in its checkpoint for its whole life). Without a number the session's
+    ``spark.sql.shuffle.partitions`` holds."""
 
     def __init__(self, spark: SparkSession, n: int | None = None):
         self.spark, self.old = spark, None
-        self.n = n if n is not None else spark.sparkContext.defaultParallelism
+        self.n = n
 
     def __enter__(self):
         if self.n:
@@ -85,15 +135,19 @@ def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: i
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch into its own ``batch_id`` partition (replaced on replay)."""
-    (
-        df.withColumn("batch_id", F.lit(int(batch_id)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .format(fmt)
-        .save(path)
-    )
+    """Write one micro-batch into its own ``batch_id`` partition, once.
+
+    The files appear in one step, by renaming their folder, and a replayed batch that
+    is already there is left alone: a stream that reads ``path`` sees each row once."""
+    jvm = df.sparkSession._jvm
+    target = jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id={int(batch_id)}")
+    files = target.getFileSystem(df.sparkSession._jsc.hadoopConfiguration())
+    if files.exists(target):
+        return
+    staged = f"{path}/_staged/{uuid.uuid4().hex}"
+    df.write.format(fmt).save(staged)
+    if not files.rename(jvm.org.apache.hadoop.fs.Path(staged), target):
+        raise OSError(f"cannot publish micro-batch {batch_id} under {path}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -104,32 +158,16 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     return reader.parquet(path).drop("batch_id")
 
 
-def late_rows_dropped(*queries: StreamingQuery) -> int:
-    """Rows the queries' stateful operators dropped behind the watermark."""
-    total = 0
-    for q in queries:
-        for p in q.recentProgress:
-            for op in p.stateOperators:
-                total += int(op.numRowsDroppedByWatermark or 0)
-    return total
-
-
 def batch_progress(*queries: StreamingQuery) -> list[dict]:
     """Per micro-batch: query name, batch id, input rows, rows dropped as late and
     the event-time watermark the batch ran with (ISO-8601 UTC text, or None)."""
-    out = []
-    for q in queries:
-        for p in q.recentProgress:
-            out.append(
-                {
-                    "query": q.name or str(q.id),
-                    "batch_id": int(p.batchId),
-                    "input_rows": int(p.numInputRows),
-                    "late_rows_dropped": int(sum(int(op.numRowsDroppedByWatermark or 0) for op in p.stateOperators)),
-                    "watermark": (p.eventTime or {}).get("watermark"),
-                }
-            )
-    return out
+    log_of = ProgressLog.of(SparkSession.getActiveSession())
+    return [batch for q in queries for batch in log_of.of_query(q)]
+
+
+def late_rows_dropped(*queries: StreamingQuery) -> int:
+    """Rows the queries' stateful operators dropped behind the watermark."""
+    return sum(batch["late_rows_dropped"] for batch in batch_progress(*queries))
 
 
 def await_all(*queries: StreamingQuery) -> None:
