@@ -1,14 +1,16 @@
 """Streaming jobs: late data, early results, restarts and replayed batches."""
 
 import os
+import time
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tickflow.model import WindowSpec
+from tickflow.model import DEFAULT_SPECS, WindowSpec
 from tickflow.operators.stats import moving_stats
 from tickflow.streaming import jobs
+from tickflow.streaming.queries import stream_late_ticks
 
 from tests.ticks_fixture import SERIES, at, ticks_df
 
@@ -154,3 +156,38 @@ def test_dedup_stream_resumes_without_lost_or_repeated_ticks(spark, scratch_dir)
     expected = dedup_ticks(spark.createDataFrame(records, TOPIC_SCHEMA)).where("symbol != '~'")
     assert got.count() == expected.count() == 21
     assert got.select("symbol", "timestamp", "price").exceptAll(expected.select("symbol", "timestamp", "price")).count() == 0
+
+
+def test_late_ticks_are_reported_across_topic_partitions(spark, scratch_dir):
+    # A made-up topic: the third hour brings one tick of the first hour, on another topic partition.
+    rows = [(1, 0, 10, 10), (2, 0, 3000, 3000), (1, 1, 3700, 3700), (2, 1, 7210, 20), (3, 0, 7300, 7300)]
+    body = '{{"symbol":"S","price":1.0,"timestamp":"{}"}}'
+    records = [(o, p, at(logged), 0, "ticks", None, body.format(at(t).strftime("%Y-%m-%dT%H:%M:%S.000Z")).encode()) for o, p, logged, t in rows]
+    ddl = "offset BIGINT, partition INT, timestamp TIMESTAMP, timestampType INT, topic STRING, key BINARY, value BINARY"
+    spark.createDataFrame(records, ddl).write.parquet(f"{scratch_dir}/tick_messages.parquet")
+    report = stream_late_ticks(spark, scratch_dir, batch_seconds=3600).orderBy("batch_id").collect()
+    by_batch = [r.late_rows_dropped for r in report if r.input_rows]
+    # The late tick misses its windows of all six specs that ended by the watermark that the first hour set, 10 s behind 3,000 s.
+    expected = sum(end <= 2990 for s in DEFAULT_SPECS for end in range(-7200, 7200)
+                   if (end - s.length_seconds) % s.slide_seconds == 0 and end - s.length_seconds <= 20 < end)
+    assert by_batch == [0, 0, expected] and expected > 0
+
+
+def test_live_flow_stores_scores_until_it_is_stopped(spark, scratch_dir):
+    # Made-up quotes, one a second, then two far later ones that close all windows.
+    seconds = [*range(41), 7200, 14400]
+    rows = [(n, at(s), 200, f'{{"symbol":"S","price":"{100 + s % 7}"}}') for n, s in enumerate(seconds)]
+    ddl = "seq BIGINT, received_at TIMESTAMP, status INT, body STRING"
+    spark.createDataFrame(rows, ddl).write.parquet(f"{scratch_dir}/quotes")
+    specs = spark.createDataFrame([("30s", 30, 5, "short")], "label STRING, length_seconds INT, slide_seconds INT, collection STRING")
+    quotes = spark.readStream.schema(ddl).parquet(f"{scratch_dir}/quotes")
+    flow = jobs.whole_flow_job(quotes, specs, SPEC_30S, f"{scratch_dir}/flow", f"{scratch_dir}/ck", trigger={"processingTime": "1 second"})
+    try:
+        assert len(flow.queries) == 5 and all(q.isActive for q in flow.queries)
+        until = time.monotonic() + 120
+        while flow.stored.count() < 8 and time.monotonic() < until:
+            time.sleep(1)
+        assert sorted((r.timestamp - at(0)).total_seconds() for r in flow.stored.collect()) == [5, 10, 15, 20, 25, 30, 35, 40]
+    finally:
+        flow.stop()
+    assert not any(q.isActive for q in flow.queries)

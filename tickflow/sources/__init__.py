@@ -4,12 +4,12 @@ from tickflow.sources.tables import read_table, work_dir
 from tickflow.sources.topics import (
     kafka_stream_reader,
     read_message_folder,
-    read_topic,
     read_topic_stream,
     stage_replay,
 )
 from tickflow.sources.sinks import (
-    kafka_writer_options,
+    kafka_topic,
+    mongodb_collections,
     mongodb_writer_options,
     read_window_store,
     write_message_folder,
@@ -21,10 +21,10 @@ __all__ = [
     "work_dir",
     "kafka_stream_reader",
     "read_message_folder",
-    "read_topic",
     "read_topic_stream",
     "stage_replay",
-    "kafka_writer_options",
+    "kafka_topic",
+    "mongodb_collections",
     "mongodb_writer_options",
     "read_window_store",
     "write_message_folder",

@@ -1,4 +1,4 @@
-"""Sinks: JSON message folders, per-window result stores and broker/database options.
+"""Sinks: JSON message folders, per-window result stores, Kafka topics and MongoDB collections.
 
 Result stores are Parquet folders partitioned by window label, so reading one
 label prunes every other partition at the scan.
@@ -6,6 +6,8 @@ label prunes every other partition at the scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 STORE_SCHEMA = "timestamp TIMESTAMP, symbol STRING, zscore_price DOUBLE, collection STRING, window STRING"
@@ -46,13 +48,29 @@ def read_window_store(spark: SparkSession, path: str, label: str | None = None)
     return df.select("timestamp", "symbol", "window", "zscore_price", "collection")
 
 
-def kafka_writer_options(bootstrap_servers: str, topic: str, checkpoint: str) -> dict:
-    """Options of a Kafka sink for a ``value`` column (messages are unkeyed)."""
-    return {
-        "kafka.bootstrap.servers": bootstrap_servers,
-        "topic": topic,
-        "checkpointLocation": checkpoint,
-    }
+def kafka_topic(bootstrap_servers: str, topic: str) -> Callable[[DataFrame], None]:
+    """An output for jobs that publish messages: sends their ``value`` column, unkeyed.
+
+    A micro-batch replayed after a failure is sent again."""
+
+    def send(messages: DataFrame) -> None:
+        options = {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic}
+        messages.select("value").write.format("kafka").options(**options).save()
+
+    return send
+
+
+def mongodb_collections(connection_uri: str, database: str, collections: list[str]) -> Callable[[DataFrame], None]:
+    """An output for load jobs: upserts each row into the one of ``collections`` that its
+    ``collection`` column names."""
+
+    def send(rows: DataFrame) -> None:
+        for name in collections:
+            chosen = rows.where(F.col("collection") == name).drop("collection", "batch_id")
+            options = mongodb_writer_options(connection_uri, database, name)
+            chosen.write.format("mongodb").options(**options).mode("append").save()
+
+    return send
 
 
 def mongodb_writer_options(connection_uri: str, database: str, collection: str) -> dict:

@@ -2,74 +2,49 @@
 
 A topic is read either from a Kafka broker or from a dump of its records with the
 Kafka source schema (``offset, partition, timestamp, ..., value``). Dumps are read
-as batch tables or replayed as streams; replay files are cut by offset so a
-stream sees records in partition order, at a bounded number per micro-batch.
+as batch tables or replayed as streams, in micro-batches cut by offset or by time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tickflow.model import TOPIC_SCHEMA
 
 
-def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of a topic dump."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(path)
-
-
 def read_topic_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Streaming read of topic-dump files, oldest file first."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA).option("latestFirst", "false")
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option("latestFirst", "false").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(path)
 
 
-def stage_replay(records: DataFrame, path: str, records_per_file: int, order_by=("partition", "offset"),
-                 ranges: int | None = None) -> str:
-    """Write records to ``path`` as files of at most ``records_per_file`` rows whose
-    modification times follow ``order_by``, so that a file stream (which takes
-    files oldest first) replays them in that order.
+def stage_replay(records: DataFrame, path: str, batch: Column) -> str:
+    """Write records to ``path``, one file per value of the whole number ``batch``, so
+    that a file stream with ``maxFilesPerTrigger=1`` replays them in that order.
 
-    The records are range-partitioned and sorted in parallel into ``path``-ranges,
-    one folder per range; the ranges are then appended to ``path`` one after the
-    other, each append reading only its own range. Replaying ``path`` with
-    ``maxFilesPerTrigger=1`` gives micro-batches of a bounded size, like
-    ``maxOffsetsPerTrigger`` on a broker. ``ranges`` fixes the number of ranges
-    (by default just enough for ``records_per_file`` rows each).
-    """
-    keys = [F.col(c) for c in order_by]
-    if ranges:
-        files = int(ranges)
-    else:
-        n = records.count()
-        files = max(1, -(-n // int(records_per_file)))
-    ranges = f"{path.rstrip('/')}-ranges"
+    All files are written in one job, each by one task: choose ``batch`` so that a
+    micro-batch fits a task. A file stream takes files by modification time, which
+    is set afterwards; the file system must allow that, as HDFS and local disks do.
+    Records whose ``batch`` is null come first."""
     (
-        records.repartitionByRange(files, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("replay_range", F.spark_partition_id())
-        .write.mode("errorifexists")
-        .partitionBy("replay_range")
-        .parquet(ranges)
+        records.withColumn("replay_batch", F.coalesce(batch.cast("bigint"), F.lit(-1)))
+        .repartition("replay_batch")
+        .sortWithinPartitions("replay_batch", "partition", "offset")
+        .write.partitionBy("replay_batch")
+        .parquet(path)
     )
     spark = records.sparkSession
-    staged = spark.read.parquet(ranges)
-    present = sorted(r[0] for r in staged.select("replay_range").distinct().collect())
-    for i in present:
-        (
-            staged.where(F.col("replay_range") == i)
-            .drop("replay_range")
-            .sortWithinPartitions(*keys)
-            .coalesce(1)
-            .write.mode("append")
-            .option("maxRecordsPerFile", int(records_per_file))
-            .parquet(path)
-        )
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/replay_batch=*/*.parquet")
+    system = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    files = [status.getPath() for status in system.globStatus(pattern)]
+    files.sort(key=lambda file: int(file.getParent().getName().partition("=")[2]))
+    for at, file in enumerate(files):
+        system.setTimes(file, 1_000_000_000_000 + at, -1)
     return path
 
 

@@ -24,6 +24,7 @@ import logging
 import threading
 import uuid
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -288,10 +289,12 @@ def _end_of(wt: str = "wt"):
 
 
 def moving_stats_job(ticks: DataFrame, out_dir: str, checkpoint: str, specs=DEFAULT_SPECS,
-                     delay: str = WATERMARK_DELAY, trigger: dict | None = None) -> StreamingQuery:
+                     delay: str = WATERMARK_DELAY, trigger: dict | None = None,
+                     send: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
     """Final statistics envelopes of a tick stream (symbol, price, timestamp), each
     emitted once after every window ending at it is final; published as a typed
-    table (``out_dir/stats_table``) and as JSON messages (``out_dir/stats``).
+    table (``out_dir/stats_table``) and as JSON messages (``out_dir/stats``), and
+    handed to ``send``, such as ``sinks.kafka_topic``, when given.
 
     The per-spec window aggregates share one watermark, so every window ending at
     an instant is finalised in the same micro-batch: envelopes are nested on that
@@ -308,6 +311,8 @@ def moving_stats_job(ticks: DataFrame, out_dir: str, checkpoint: str, specs=DEFA
         try:
             write_batch(envelopes, table, batch_id)
             write_batch(envelopes.select("value"), messages, batch_id, fmt="text")
+            if send:
+                send(envelopes)
         finally:
             envelopes.unpersist()
 
@@ -345,14 +350,15 @@ def current_provisional_stats(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def zscore_job(ticks: DataFrame, stats_entries: DataFrame, out_dir: str, checkpoint: str,
                delay: str = WATERMARK_DELAY, min_std: float = MIN_STD, console_rows: int = 20,
-               trigger: dict | None = None) -> StreamingQuery:
+               trigger: dict | None = None, send: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
     """Stream-stream join of valid ticks (symbol, price, timestamp) with statistics
     entries (timestamp, symbol, window, avg_price, std_price), both watermarked.
 
     Scores collapse to the largest signed value per label and nest into one
     envelope per (timestamp, symbol), emitted once when the join watermark passes.
     Each micro-batch is computed once and written to a typed table, to JSON
-    messages (``out_dir/zscores``) and to the console."""
+    messages (``out_dir/zscores``) and to the console, and handed to ``send``, such as
+    ``sinks.kafka_topic``, when given."""
     t = ticks.where(is_valid_tick()).select("symbol", "timestamp", "price").withWatermark("timestamp", delay)
     s = stats_entries.select(
         F.col("symbol").alias("s_symbol"), F.col("timestamp").alias("s_timestamp"),
@@ -381,6 +387,8 @@ def zscore_job(ticks: DataFrame, stats_entries: DataFrame, out_dir: str, checkpo
         try:
             write_batch(batch, table, batch_id)
             write_batch(batch.select("value"), messages, batch_id, fmt="text")
+            if send:
+                send(batch)
             if console_rows:
                 batch.show(int(console_rows), truncate=False)
         finally:
@@ -411,7 +419,7 @@ def stats_entries_from_records(stats_records: DataFrame) -> DataFrame:
 
 
 def load_job(zscore_records: DataFrame, window_specs: DataFrame, out_dir: str, checkpoint: str,
-             trigger: dict | None = None) -> StreamingQuery:
+             trigger: dict | None = None, send: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
     """Store each micro-batch of z-score envelopes by window label.
 
     Per batch: the batch is persisted and counted once (the count is logged, and
@@ -419,7 +427,8 @@ def load_job(zscore_records: DataFrame, window_specs: DataFrame, out_dir: str, c
     nothing; otherwise the
     entries are flattened, routed to their label's collection and written into the
     ``(window, batch_id)`` partitions of ``out_dir/store``, which a replay of the
-    same batch id overwrites instead of duplicating."""
+    same batch id overwrites instead of duplicating. The rows also go to ``send``, such
+    as ``sinks.mongodb_collections``, when given."""
     envelopes = decode_zscore_messages(zscore_records).select("timestamp", "symbol", "zscores")
     store, batch_log = f"{out_dir}/store", f"{out_dir}/batch_log"
 
@@ -440,6 +449,8 @@ def load_job(zscore_records: DataFrame, window_specs: DataFrame, out_dir: str, c
                 .partitionBy("window", "batch_id")
                 .parquet(store)
             )
+            if send:
+                send(rows)
         finally:
             batch.unpersist()
 
@@ -466,47 +477,69 @@ def batch_log(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 @dataclass
-class FlowResult:
-    stored: DataFrame
-    late_rows_dropped: int
-    queries: list
+class Flow:
+    """The queries of a whole flow and what they have stored so far."""
+
+    spark: SparkSession
+    load_dir: str
+    queries: list[StreamingQuery] = field(default_factory=list)
+
+    @property
+    def stored(self) -> DataFrame:
+        return stored_rows(self.spark, self.load_dir).select(
+            "window", "timestamp", "symbol", "zscore_price", "collection"
+        )
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
+def _make_folder(spark: SparkSession, path: str) -> str:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+    return path
 
 
 def whole_flow_job(responses: DataFrame, window_specs: DataFrame, specs, out_dir: str, checkpoint_dir: str,
-                   delay: str = WATERMARK_DELAY, trigger: dict | None = None) -> FlowResult:
+                   delay: str = WATERMARK_DELAY, trigger: dict | None = None) -> Flow:
     """Quote responses to stored per-window z-scores as four staged queries (ingest,
     statistics, scoring, load), linked through JSON message folders, each with its
     own checkpoint. With the default replay trigger each stage runs to the end of
     its available input before the next starts; with a processing-time trigger the
-    stages run side by side."""
+    stages run side by side until the returned flow is stopped. If a stage fails to
+    start, those before it are stopped."""
     spark = responses.sparkSession
-    cont = trigger is not None and "availableNow" not in trigger
-    ingest = ingest_job(responses, f"{out_dir}/ingest", f"{checkpoint_dir}/ingest", delay, trigger=trigger)
-    if not cont:
-        await_all(*ingest.queries)
-    ticks = typed_ticks(read_message_stream(spark, ingest.tick_messages))
-    stats_q = moving_stats_job(ticks, f"{out_dir}/moving", f"{checkpoint_dir}/moving", specs, delay, trigger)
-    if not cont:
-        await_all(stats_q)
-    entries = stats_entries_stream(read_message_stream(spark, f"{out_dir}/moving/stats"))
-    ticks2 = typed_ticks(read_message_stream(spark, ingest.tick_messages))
-    score_q = zscore_job(ticks2, entries, f"{out_dir}/scoring", f"{checkpoint_dir}/scoring", delay,
-                         console_rows=0, trigger=trigger)
-    if not cont:
-        await_all(score_q)
-    zs = read_message_stream(spark, f"{out_dir}/scoring/zscores").select(
-        F.lit(0).alias("partition"), F.lit(0).cast("bigint").alias("offset"),
-        F.lit(None).cast("timestamp").alias("timestamp"), F.col("value"),
-    )
-    load_q = load_job(zs, window_specs, f"{out_dir}/load", f"{checkpoint_dir}/load", trigger)
-    queries = ingest.queries + [stats_q, score_q, load_q]
-    if not cont:
-        await_all(load_q)
-        log.info("whole flow: %d contributions dropped as late", late_rows_dropped(*queries))
-    stored = stored_rows(spark, f"{out_dir}/load").select(
-        "window", "timestamp", "symbol", "zscore_price", "collection"
+    live = trigger is not None and "availableNow" not in trigger
+    flow = Flow(spark, f"{out_dir}/load")
+    # A stage may start before the one that it reads from has written anything.
+    tick_folder, stats_folder, score_folder, _ = (
+        _make_folder(spark, f"{out_dir}/{name}") for name in ("ingest/ticks", "moving/stats", "scoring/zscores", "load/store")
     )
-    return FlowResult(stored, late_rows_dropped(*queries), queries)
+
+    def run(*started: StreamingQuery) -> None:
+        flow.queries.extend(started)
+        if not live:
+            await_all(*started)
+
+    try:
+        run(*ingest_job(responses, f"{out_dir}/ingest", f"{checkpoint_dir}/ingest", delay, trigger=trigger).queries)
+        ticks = typed_ticks(read_message_stream(spark, tick_folder))
+        run(moving_stats_job(ticks, f"{out_dir}/moving", f"{checkpoint_dir}/moving", specs, delay, trigger))
+        entries = stats_entries_stream(read_message_stream(spark, stats_folder))
+        ticks = typed_ticks(read_message_stream(spark, tick_folder))
+        run(zscore_job(ticks, entries, f"{out_dir}/scoring", f"{checkpoint_dir}/scoring", delay, console_rows=0, trigger=trigger))
+        scores = read_message_stream(spark, score_folder).select(
+            F.lit(0).alias("partition"), F.lit(0).cast("bigint").alias("offset"),
+            F.lit(None).cast("timestamp").alias("timestamp"), F.col("value"),
+        )
+        run(load_job(scores, window_specs, f"{out_dir}/load", f"{checkpoint_dir}/load", trigger))
+    except Exception:
+        flow.stop()
+        raise
+    if not live:
+        log.info("whole flow: %d contributions dropped as late", late_rows_dropped(*flow.queries))
+    return flow
 
 
 # Document upserts ----------------------------------------------------------

@@ -17,8 +17,8 @@ from tickflow.streaming import jobs
 
 # Records per micro-batch when replaying the tick topic like the live job.
 LIVE_RECORDS_PER_BATCH = 100
-# Micro-batches of the replay used to measure late drops.
-LATE_REPORT_BATCHES = 8
+# Broker time that each micro-batch covers in the replay used to measure late drops.
+LATE_REPORT_SECONDS = 3600
 
 
 def _table_path(data_dir: str, name: str) -> str:
@@ -79,20 +79,21 @@ def stream_upsert_zscore_documents(spark: SparkSession, data_dir: str) -> DataFr
     return jobs.current_documents(spark, read_table(spark, data_dir, "zscore_documents"), window_specs, out)
 
 
-def _replay(spark, data_dir, name, records_per_file, ranges=None):
+def _replay(spark, data_dir, name, batch):
     out = work_dir(spark, name)
-    stage_replay(read_table(spark, data_dir, "tick_messages"), f"{out}/replay", records_per_file, ranges=ranges)
+    stage_replay(read_table(spark, data_dir, "tick_messages"), f"{out}/replay", batch)
     return out, read_topic_stream(spark, f"{out}/replay", max_files_per_trigger=1)
 
 
-def stream_late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_ticks(spark: SparkSession, data_dir: str, batch_seconds: int = LATE_REPORT_SECONDS) -> DataFrame:
     """Tick contributions the streaming statistics job dropped behind its watermark,
-    per micro-batch of an offset-ordered replay of the tick topic, with the
-    watermark each batch ran with. Input rows count every window aggregate's read."""
-    n = read_table(spark, data_dir, "tick_messages").count()
-    # Range sizes vary around the even share; the cap leaves room so each range stays one file.
-    cap = max(1, -(-3 * n // (2 * LATE_REPORT_BATCHES)))
-    out, stream = _replay(spark, data_dir, "stream_late_ticks", cap, ranges=LATE_REPORT_BATCHES)
+    with the watermark each micro-batch ran with. The tick topic is replayed by broker
+    time over all its partitions, ``batch_seconds`` per micro-batch. Ticks are dropped
+    behind the watermark of the micro-batches before the last, so the shorter they are,
+    the closer the report comes to a live job's. Input rows count every window
+    aggregate's read."""
+    batch = F.floor(F.unix_micros("timestamp") / (batch_seconds * 1_000_000))
+    out, stream = _replay(spark, data_dir, "stream_late_ticks", batch)
     with jobs.state_partitions(spark):
         q = jobs.moving_stats_job(decode_tick_messages(stream), f"{out}/moving", f"{out}/checkpoint", DEFAULT_SPECS)
         jobs.await_all(q)
@@ -109,10 +110,11 @@ def stream_late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_limited_stats_replay(spark: SparkSession, data_dir: str,
                               records_per_batch: int = LIVE_RECORDS_PER_BATCH) -> DataFrame:
-    """Replay the tick topic in offset order at a fixed number of records per
-    micro-batch and compute statistics as the live job does: open windows are
-    republished as they change and upserted by key."""
-    out, stream = _replay(spark, data_dir, "rate_limited_stats_replay", records_per_batch)
+    """Replay the tick topic in offset order, at most so many records of each topic
+    partition per micro-batch, and compute statistics as the live job does: open
+    windows are republished as they change and upserted by key."""
+    batch = F.floor(F.col("offset") / records_per_batch)
+    out, stream = _replay(spark, data_dir, "rate_limited_stats_replay", batch)
     with jobs.state_partitions(spark):
         q = jobs.provisional_stats_job(decode_tick_messages(stream), out, f"{out}/checkpoint", DEFAULT_SPECS)
         jobs.await_all(q)
