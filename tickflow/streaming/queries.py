@@ -18,7 +18,7 @@ from tickflow.streaming import jobs
 # Records per micro-batch when replaying the tick topic like the live job.
 LIVE_RECORDS_PER_BATCH = 100
 # Broker time that each micro-batch covers in the replay used to measure late drops.
-LATE_REPORT_SECONDS = 3600
+LATE_REPORT_SECONDS = 7200
 
 
 def _table_path(data_dir: str, name: str) -> str:
