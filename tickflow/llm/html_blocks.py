@@ -18,7 +18,6 @@ INLINE = frozenset(
     "small span strike strong sub sup time tt u var wbr".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SPACES = re.compile(r"\s+")
 
 
 @dataclass
@@ -32,6 +31,11 @@ class Block:
     linked: int
 
 
+def _spaced(parts: list[str]) -> str:
+    """The text that `parts` of a page spell, with single spaces."""
+    return " ".join(unescape("".join(parts)).split())
+
+
 def text_blocks(html: str) -> list[Block]:
     """Non-empty text blocks of a page in order; references are decoded and white space is made single.
 
@@ -46,9 +50,9 @@ def text_blocks(html: str) -> list[Block]:
 
     def finish() -> None:
         if texts:
-            text = SPACES.sub(" ", unescape("".join(texts))).strip()
+            text = _spaced(texts)
             if text:
-                blocks.append(Block(text, tuple(path), len(SPACES.sub(" ", unescape("".join(links))).strip())))
+                blocks.append(Block(text, tuple(path), len(_spaced(links)) if links else 0))
             texts.clear()
             links.clear()
 
