@@ -68,6 +68,21 @@ def test_early_results_republish_open_windows(spark, scratch_dir):
     assert [r.avg_price for r in current.collect()] == [15.0]
 
 
+def test_state_lies_in_rocksdb_unless_the_session_names_a_store(spark, scratch_dir):
+    write_batches(f"{scratch_dir}/in", [[("S", 0, 10)]])
+    for name, chosen in (("default", None), ("named", jobs.ROCKS_DB.replace("RocksDB", "HDFSBacked"))):
+        if chosen:
+            spark.conf.set(jobs.STATE_STORE, chosen)
+        try:
+            ticks = tick_stream(spark, f"{scratch_dir}/in")
+            jobs.await_all(jobs.provisional_stats_job(ticks, f"{scratch_dir}/{name}", f"{scratch_dir}/ck/{name}", SPEC_30S))
+        finally:
+            spark.conf.unset(jobs.STATE_STORE)
+        started = spark.read.text(f"{scratch_dir}/ck/{name}/offsets/0").where(F.col("value").contains(chosen or jobs.ROCKS_DB))
+        assert started.count() == 1
+    assert jobs.STATE_STORE not in spark.conf.getAll
+
+
 def test_stream_resumes_from_its_checkpoint_and_equals_batch(spark, scratch_dir):
     ordered = sorted(SERIES, key=lambda r: r[1])
     first = [[r] for r in ordered[:5]]

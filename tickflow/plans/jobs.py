@@ -14,7 +14,6 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from tickflow.functions import with_decoded
@@ -57,17 +56,17 @@ def ingest_job(responses: DataFrame, out_dir: str, interval_ms: int = TICK_INTER
     """Validate raw quote responses, quarantine rejects with a reason, floor receipt
     time to the tick grid, keep one tick per symbol and instant (smallest seq) and
     publish ticks as JSON messages under ``out_dir/ticks``."""
-    spark = responses.sparkSession
-    classified = classify_quotes(responses).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rejects = materialize(
-            classified.where(F.col("reason").isNotNull()).select("seq", "status", "body", "reason"),
-            f"{out_dir}/rejected",
-        )
-        accepted = classified.where(F.col("reason").isNull()).select("seq", "received_at", "symbol", "price")
-        ticks = materialize(quotes_to_ticks(accepted, interval_ms), f"{out_dir}/tick_table")
-    finally:
-        classified.unpersist()
+    accepted = F.col("reason").isNull()
+    classified = classify_quotes(responses).select(
+        "seq", "received_at", "status", F.when(~accepted, F.col("body")).alias("body"), "symbol", "price", "reason",
+        accepted.alias("accepted"),
+    )
+    # Written once, so that neither output parses the bodies again; each reads its own partition.
+    classified.write.partitionBy("accepted").parquet(f"{out_dir}/classified")
+    written = responses.sparkSession.read.schema(classified.schema).parquet(f"{out_dir}/classified")
+    rejects = written.where("not accepted").select("seq", "status", "body", "reason")
+    quotes = written.where("accepted").select("seq", "received_at", "symbol", "price")
+    ticks = materialize(quotes_to_ticks(quotes, interval_ms), f"{out_dir}/tick_table")
     write_message_folder(encode_ticks(ticks), f"{out_dir}/ticks", mode="errorifexists")
     return IngestResult(ticks=ticks, rejects=rejects, messages_path=f"{out_dir}/ticks")
 

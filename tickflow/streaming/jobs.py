@@ -49,6 +49,8 @@ from tickflow.operators.ticks import decode_tick_messages, encode_ticks, is_vali
 log = logging.getLogger(__name__)
 
 AVAILABLE_NOW = {"availableNow": True}
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class ProgressLog(StreamingQueryListener):
@@ -98,11 +100,20 @@ class ProgressLog(StreamingQueryListener):
 
 
 def _start(writer, checkpoint: str, trigger: dict | None, name: str | None = None) -> StreamingQuery:
-    ProgressLog.of(SparkSession.getActiveSession())
+    """Start a query whose state lies in RocksDB, on the executors' disks rather than in
+    their heaps, unless the session names another state store."""
+    spark = SparkSession.getActiveSession()
+    ProgressLog.of(spark)
     writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW))
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    if STATE_STORE in spark.conf.getAll:
+        return writer.start()
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(STATE_STORE)
 
 
 class state_partitions:
