@@ -6,7 +6,7 @@ import re
 import numpy as np
 
 from tickflow.llm.exact_dedup import drop_exact_copies, exact_groups
-from tickflow.llm.shingles import Partition, drop_near_copies, similar_documents
+from tickflow.llm.shingles import Partition, drop_near_copies, miss_odds, similar_documents
 from tickflow.llm.vectors import similar_vectors
 
 
@@ -75,6 +75,27 @@ def test_similar_sets_share_a_fragment():
                 assert len(np.intersect1d(partition.keys(whole), partition.keys(part)))
 
 
+def test_shortened_copies_share_a_fragment_at_every_size():
+    rng = np.random.default_rng(2)
+    partition = Partition(80)
+    for size in (10, 20, 25, 260, 290, 300, 330):
+        for _ in range(400):
+            whole = np.sort(rng.integers(0, 2**64, size, np.uint64))
+            part = np.sort(rng.permutation(whole)[size // 5 :])
+            assert len(np.intersect1d(partition.keys(whole), partition.keys(part))), size
+
+
+def test_miss_odds_equal_trials():
+    rng = np.random.default_rng(5)
+    for common, differing, number, least in ((40, 10, 11, 4), (5, 2, 3, 2), (232, 58, 86, 6)):
+        missed = 0
+        for _ in range(4000):
+            held = np.bincount(rng.integers(0, number, common), minlength=number)
+            held[rng.integers(0, number, differing)] = 0
+            missed += held.max() < least
+        assert abs(missed / 4000 - miss_odds(common, differing, number, least)) < 0.03
+
+
 def test_similar_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(40, 16))

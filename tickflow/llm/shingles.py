@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,10 @@ from tickflow.llm.texts import Words, map_texts, slices
 
 #: Shingles whose overlaps are counted at once.
 FRAGMENT = 4096
+#: Odds at which a similar pair may agree in no fragment that counts.
+MISSED = 1e-6
+#: Most orders for one size; where more were needed, thinner fragments count too.
+ORDERS = 16
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -51,6 +56,27 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+def miss_odds(common: int, differing: int, number: int, least: int) -> float:
+    """Odds that none of `number` fragments holds `least` or more of the `common` shingles and no differing one."""
+    free = np.zeros(number + 1)  # by how many fragments hold no differing shingle
+    free[number] = 1
+    for _ in range(differing):
+        taken = free * np.arange(number + 1) / number
+        free -= taken
+        free[:-1] += taken[1:]
+    left = np.zeros(common + 1)  # by how many common shingles are left when all free fragments so far got too few
+    left[common], have, missed = 1, np.arange(common + 1), free[0]
+    for count in range(1, number):
+        share = 1 / (number - count + 1)
+        got = left * (1 - share) ** have
+        left = got.copy()
+        for k in range(1, min(least, common + 1)):
+            got = got * (have - k + 1) / k * (share / (1 - share))
+            left[:-k] += got[k:]
+        missed += free[count] * left.sum()
+    return float(missed)
+
+
 class Partition:
     """Cuts the order of all shingles into so many fragments that similar sets agree in a whole one.
 
@@ -58,9 +84,9 @@ class Partition:
     `percent` differ in at most `differing(level)` shingles, so with more fragments
     than that at least one holds the same shingles in both. Fragments with few
     shingles would also join documents that only share a passage, and are passed
-    over; small sets, which have few fragments, are cut in several orders instead.
-    Orders follow hashes. The odds that similar sets agree in passed-over fragments
-    alone are about one in a million at worst, for sets of some ten shingles.
+    over. Similar sets may agree in such fragments alone, so the shingles are cut in
+    several orders, which follow hashes: as many as it takes to bring the odds that
+    a similar pair agrees in none down to `MISSED`, for the worst pair of each level.
     """
 
     def __init__(self, percent: int):
@@ -68,6 +94,11 @@ class Partition:
         self.borders = [1]
         while self.borders[-1] < 1 << 40:
             self.borders.append(self.borders[-1] * 100 // percent + 1)
+        self.cuts: list[tuple[int, int]] = [(0, 0)]
+        for level in range(1, len(self.borders)):
+            self.cuts.append(self._cut(level))
+            if self.differing(level) >= (60 if self.cuts[-1][0] == 1 else 400):  # larger sets have better odds
+                break
 
     def level(self, size: int) -> int:
         """Sets that reach the similarity are at most one level apart."""
@@ -79,12 +110,23 @@ class Partition:
         return union * (100 - self.percent) // 100
 
     @staticmethod
-    def orders(differing: int) -> tuple[int, int, int]:
-        """(orders, fragments in each, least shingles of a fragment that counts)."""
-        for most, orders, least in ((1, 8, 2), (3, 8, 3), (12, 4, 4), (24, 2, 4)):
-            if differing <= most:
-                return orders, differing + 1, least
-        return 1, differing + 6, 4 if differing < 60 else 6
+    def fragments(differing: int) -> int:
+        return differing + (1 if differing <= 24 else 6)
+
+    def _cut(self, level: int) -> tuple[int, int]:
+        """(orders, least shingles of a fragment that counts) for pairs whose larger set is of `level`."""
+        most, smallest = self.differing(level), self.borders[level - 1]
+        if not most:
+            return 0, 0
+        apart = 100 - self.percent
+        few = smallest * apart // 100
+        unions = [smallest] * (few > 0) + [-(-100 * k // apart) for k in range(few + 1, most + 1, 1 + (most - few) // 8)]
+        for least in range(2 if most <= 1 else 3 if most <= 3 else 4 if most < 60 else 6, 0, -1):
+            odds = max(miss_odds(union - union * apart // 100, union * apart // 100, self.fragments(most), least) for union in unions)
+            orders = math.ceil(math.log(MISSED) / math.log(odds)) if 0 < odds < 1 else 1 if odds <= 0 else ORDERS + 1
+            if orders <= ORDERS:
+                break
+        return orders, least
 
     def keys(self, shingles: np.ndarray) -> np.ndarray:
         """A key for each fragment of `shingles` that counts, for this level and the next."""
@@ -93,7 +135,7 @@ class Partition:
             differing = self.differing(at)
             if not differing:  # only equal sets reach the similarity
                 continue
-            orders, number, least = self.orders(differing)
+            (orders, least), number = self.cuts[min(at, len(self.cuts) - 1)], self.fragments(differing)
             for order in range(orders):
                 placed = shingles if not order else np.sort(mix(shingles + np.uint64(order)))
                 fragment = (placed >> np.uint64(32)) * np.uint64(number) >> np.uint64(32)
@@ -190,7 +232,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, key: s
 
     The order of all shingles is cut into fragments. Documents that agree in a whole
     fragment are compared: their overlaps are counted fragment by fragment and summed
-    for each pair. Of equal sets only one takes part, and no similar pair is left out.
+    for each pair. Of equal sets only one takes part. The odds that a similar pair is left
+    out are one in a million at most.
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id reachable by
     links, itself included. A null or empty text, or one of white space, has no
