@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tickflow.model import DEFAULT_SPECS, WindowSpec
+from tickflow.model import DEFAULT_SPECS, TOPIC_SCHEMA, WindowSpec
 from tickflow.operators.stats import moving_stats
 from tickflow.streaming import jobs
 from tickflow.streaming.queries import stream_late_ticks
@@ -142,7 +142,6 @@ def test_zscore_stream_is_independent_of_batch_split(spark, scratch_dir, trigger
 
 
 def test_dedup_stream_resumes_without_lost_or_repeated_ticks(spark, scratch_dir):
-    from tickflow.model import TOPIC_SCHEMA
     from tickflow.operators.ticks import dedup_ticks
 
     from tests.ticks_fixture import tick_json
@@ -188,6 +187,19 @@ def test_late_ticks_are_reported_across_topic_partitions(spark, scratch_dir):
     assert by_batch == [0, 0, expected] and expected > 0
 
 
+def test_ticks_that_are_minutes_late_are_reported(spark, scratch_dir):
+    # A made-up topic: after two ticks in time come three that are one, two and three minutes late.
+    rows = [(1, 660, 660), (2, 670, 670), (3, 681, 621), (4, 682, 562), (5, 683, 503)]
+    body = '{{"symbol":"S{}","price":1.0,"timestamp":"{}"}}'
+    records = [(o, 0, at(logged), 0, "ticks", None, body.format(o, at(t).strftime("%Y-%m-%dT%H:%M:%S.000Z")).encode()) for o, logged, t in rows]
+    spark.createDataFrame(records, TOPIC_SCHEMA).write.parquet(f"{scratch_dir}/tick_messages.parquet")
+    report = stream_late_ticks(spark, scratch_dir).orderBy("batch_id").collect()
+    # They miss their windows that ended by 650 s, 10 s behind the newest tick of the micro-batches before the last.
+    expected = sum(end <= 650 for s in DEFAULT_SPECS for t in (621, 562, 503) for end in range(t + 1, t + s.length_seconds + 1)
+                   if (end - s.length_seconds) % s.slide_seconds == 0)
+    assert [r.late_rows_dropped for r in report if r.input_rows] == [0, 0, expected] and expected > 0
+
+
 def test_live_flow_stores_scores_until_it_is_stopped(spark, scratch_dir):
     # Made-up quotes, one a second, then two far later ones that close all windows.
     seconds = [*range(41), 7200, 14400]

@@ -17,8 +17,9 @@ from tickflow.streaming import jobs
 
 # Records per micro-batch when replaying the tick topic like the live job.
 LIVE_RECORDS_PER_BATCH = 100
-# Broker time that each micro-batch covers in the replay used to measure late drops.
-LATE_REPORT_SECONDS = 7200
+# Broker time that each micro-batch covers in the replay used to measure late drops:
+# no more than the watermark delay, as ticks come some ten seconds to a few minutes late.
+LATE_REPORT_SECONDS = 10
 
 
 def _table_path(data_dir: str, name: str) -> str:
@@ -89,9 +90,10 @@ def stream_late_ticks(spark: SparkSession, data_dir: str, batch_seconds: int = L
     """Tick contributions the streaming statistics job dropped behind its watermark,
     with the watermark each micro-batch ran with. The tick topic is replayed by broker
     time over all its partitions, ``batch_seconds`` per micro-batch. Ticks are dropped
-    behind the watermark of the micro-batches before the last, so the shorter they are,
-    the closer the report comes to a live job's. Input rows count every window
-    aggregate's read."""
+    behind the watermark of the micro-batches before the last, so those that are late by
+    less than two micro-batches may still count: keep them well below the lateness to be
+    reported. The run time grows with the number of micro-batches. Input rows count every
+    window aggregate's read."""
     batch = F.floor(F.unix_micros("timestamp") / (batch_seconds * 1_000_000))
     out, stream = _replay(spark, data_dir, "stream_late_ticks", batch)
     with jobs.state_partitions(spark):
