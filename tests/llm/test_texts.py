@@ -1,6 +1,7 @@
 """Tokenisers against their libraries, packing, languages, scores, pages and WARC records, on made-up texts."""
 
 import array
+import gzip
 import json
 import math
 import os
@@ -18,7 +19,7 @@ from tickflow.llm.language_id import identify_languages, learn_languages
 from tickflow.llm.main_text import main_text
 from tickflow.llm.packing import pack, pack_histogram
 from tickflow.llm.token_counts import count_tokens
-from tickflow.llm.warc import build_derivatives, digest, read_headers, write_record
+from tickflow.llm.warc import build_derivatives, derive, digest, read_headers, write_record
 
 ODD = [None, "", " ", "a  b   c \n\n d \n \n", "It's we'll 12½ ²", "日本語 のテスト 😀", "a\0 \0b", "\x1c a\x1fb", "é" * 2000, "ΑΣ İx don't''s", "<|endoftext|> x", "the same words " * 3000]
 
@@ -131,3 +132,21 @@ def test_warc_derivatives_refer_to_their_source(spark):
         assert headers["warc-refers-to"] == "<urn:uuid:1>" and headers["warc-concurrent-to"] == made[other].record_id
         assert headers["warc-block-digest"] == digest(content) and headers["warc-source-payload-digest"] == digest(body)
         assert content == b"T\nOne two" or json.loads(content)["links"] == [{"element": "a", "url": "http://a.example/x"}]
+
+
+def test_warc_derivatives_keep_all_headers_and_decode_bodies():
+    page = b"<p>Plain words</p>"
+    packed = gzip.compress(page)
+    chunked = b"".join(b"%x\r\n%s\r\n" % (len(part), part) for part in (packed[:9], packed[9:])) + b"0\r\n\r\n"
+    kept = {"WARC-Type": "response", "WARC-Record-ID": "<urn:uuid:1>", "WARC-IP-Address": "192.0.2.1", "WARC-Truncated": "length", "WARC-Block-Digest": "sha1:A"}
+    for coding, body, payload, text, problem in (
+        ("gzip\r\nTransfer-Encoding: chunked", chunked, packed, b"Plain words", None), ("gzip", page, page, b"Plain words", None),
+        ("deflate", zlib.compress(page), zlib.compress(page), b"Plain words", None), ("odd", b"?", b"?", b"", "content coding odd is unknown"),
+    ):
+        http = f"HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\nContent-Encoding: {coding}\r\n\r\n".encode() + body
+        metadata, conversion = derive(write_record(kept, http))
+        facts, plain = (read_headers(one["record"])[2][:-4] for one in (metadata, conversion))
+        facts = json.loads(facts)
+        assert plain == text and conversion["problem"] == problem and metadata["payload_digest"] == digest(payload)
+        assert kept.items() <= dict(facts["warc_headers"]).items()
+        assert [value for name, value in facts["http_headers"] if name == "Set-Cookie"] == ["a=1", "b=2"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+import zlib
 from base64 import b32encode
 from hashlib import sha1
 from html import unescape
@@ -24,14 +25,73 @@ KEPT = ("WARC-Target-URI", "WARC-Date", "WARC-Warcinfo-ID")
 COLUMNS = "record_id string, warc_type string, refers_to string, target_uri string, payload_digest string, block_digest string, record binary, problem string"
 
 
-def read_headers(block: bytes) -> tuple[str, dict[str, str], bytes]:
-    """First line, headers and the rest of a record or an HTTP message; header names are in lower case."""
+def header_list(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
+    """First line, all headers in their order and the rest of a record or an HTTP message."""
     head, found, rest = block.partition(b"\r\n\r\n")
     if not found:
         raise ValueError("headers do not end")
     first, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode("utf-8", "replace")).split("\r\n")
     pairs = (line.partition(":") for line in lines)
-    return first, {name.strip().lower(): value.strip() for name, _, value in pairs}, rest
+    return first, [(name.strip(), value.strip()) for name, _, value in pairs], rest
+
+
+def read_headers(block: bytes) -> tuple[str, dict[str, str], bytes]:
+    """Like `header_list`, with the last header of each name; names are in lower case."""
+    first, headers, rest = header_list(block)
+    return first, {name.lower(): value for name, value in headers}, rest
+
+
+def codings(headers: list[tuple[str, str]], name: str) -> list[str]:
+    """Codings that all headers called `name` list, in the order in which they were applied."""
+    return [one.strip().lower() for key, value in headers if key.lower() == name for one in value.split(",") if one.strip()]
+
+
+def join_chunks(body: bytes) -> bytes:
+    """A chunked body in one piece; one without chunks stays, as archives may store it joined."""
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0:
+        size = body[at:end].partition(b";")[0].strip()
+        if not re.fullmatch(rb"[0-9a-fA-F]{1,16}", size):
+            return body
+        if not int(size, 16):
+            return b"".join(parts)
+        parts.append(body[end + 2 : end + 2 + int(size, 16)])
+        at = end + 4 + int(size, 16)
+    return b"".join(parts) if parts else body
+
+
+def inflate(body: bytes, window: int) -> bytes:
+    """All members of compressed content, as far as they go."""
+    parts = []
+    while body:
+        member = zlib.decompressobj(window)
+        try:
+            parts.append(member.decompress(body))
+        except zlib.error:
+            if not parts:
+                raise
+            break  # padding after the last member
+        body = member.unused_data
+    return b"".join(parts)
+
+
+def decompress(body: bytes, coding: str) -> bytes:
+    """`body` without one content coding; a body that is not in gzip stays, as archives may store it decoded."""
+    try:
+        if coding in ("gzip", "x-gzip"):
+            return inflate(body, 31) if body[:2] == b"\x1f\x8b" else body
+        if coding == "deflate":
+            try:
+                return inflate(body, 15)
+            except zlib.error:
+                return inflate(body, -15)
+        if coding in ("br", "zstd"):
+            return pa.CompressedInputStream(pa.BufferReader(body), {"br": "brotli"}.get(coding, coding)).read()
+    except (zlib.error, OSError) as problem:
+        raise ValueError(f"content coding {coding} is broken") from problem
+    if coding == "identity":
+        return body
+    raise ValueError(f"content coding {coding} is unknown")
 
 
 def digest(content: bytes) -> str:
@@ -55,12 +115,22 @@ def derive(record: bytes) -> list[dict]:
     length = int(source["content-length"])
     if len(rest) < length:
         raise ValueError("content is shorter than its length")
-    status, http, body = read_headers(rest[:length])
+    status, http_list, body = header_list(rest[:length])
+    http = {name.lower(): value for name, value in http_list}
+    transfer = codings(http_list, "transfer-encoding")
+    if "chunked" in transfer:
+        body = join_chunks(body)
+    content, undecoded = body, None
+    try:
+        for coding in reversed(codings(http_list, "content-encoding") + [one for one in transfer if one != "chunked"]):
+            content = decompress(content, coding)
+    except ValueError as problem:
+        content, undecoded = b"", str(problem)
     charset = CHARSET.search(http.get("content-type", ""))
     try:
-        page = body.decode(charset[1] if charset else "utf-8", "replace")
+        page = content.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
-        page = body.decode("utf-8", "replace")
+        page = content.decode("utf-8", "replace")
     uri, payload = source.get("warc-target-uri", ""), source.get("warc-payload-digest") or digest(body)
     links = []
     for tag, _, value in LINK.findall(page):
@@ -72,7 +142,7 @@ def derive(record: bytes) -> list[dict]:
         links.append({"element": tag.lower(), "url": address})
     title = TITLE.search(page)
     facts = {
-        "status": status, "headers": http, "payload_digest": payload, "payload_length": len(body),
+        "status": status, "headers": http, "http_headers": http_list, "warc_headers": header_list(record)[1], "payload_digest": payload, "payload_length": len(body),
         "title": " ".join(unescape(title[1]).split()) if title else None, "links": links,
     }
     text = "\n".join(block.text for block in text_blocks(page))
@@ -86,7 +156,7 @@ def derive(record: bytes) -> list[dict]:
         headers |= {name: source[name.lower()] for name in KEPT if name.lower() in source}
         headers |= {"WARC-Source-Payload-Digest": payload, "WARC-Block-Digest": digest(content), "Content-Type": media}
         made.append({"record_id": ids[kind], "warc_type": kind, "refers_to": source["warc-record-id"], "target_uri": uri, "payload_digest": payload,
-                     "block_digest": headers["WARC-Block-Digest"], "record": write_record(headers, content), "problem": None})
+                     "block_digest": headers["WARC-Block-Digest"], "record": write_record(headers, content), "problem": undecoded if kind == "conversion" else None})
     return made
 
 
@@ -95,7 +165,8 @@ def build_derivatives(responses: DataFrame, keep: list[str], record: str = "reco
 
     Record ids follow from the source's, so a repeated run writes the same records.
     A row that holds no complete response record, or null, gives one row that names
-    the `problem`. `keep` are columns carried along; others are dropped.
+    the `problem`. Where a body can't be decoded, the plain text is empty and its row
+    names the problem. The metadata hold all headers of the source. `keep` are columns carried along; others are dropped.
     """
     picked = responses.select(*keep, F.col(record).alias("_record"))
     made = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in picked.schema.fields[:-1])
