@@ -11,6 +11,7 @@ from tickflow.llm import byte_bpe, token_counts
 from tickflow.llm.class_model import score_documents
 from tickflow.llm.exact_dedup import exact_groups
 from tickflow.llm.language_id import identify_languages, learn_languages
+from tickflow.llm.lexical_search import search
 from tickflow.llm.main_text import extract_main_text
 from tickflow.llm.packing import pack
 from tickflow.llm.shingles import similar_documents
@@ -81,3 +82,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents")
     samples = learn_languages(docs.where(~_held_out(4)))
     return identify_languages(docs.withColumn("held_out", _held_out(4)), samples, ["doc_id", "held_out"])
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
