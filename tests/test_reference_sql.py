@@ -32,6 +32,8 @@ KEYS = {
     "stream_decode_ticks": ["partition", "offset"],
     "stream_load_zscores": ["timestamp", "symbol", "window", "zscore_price", "collection"],
     "stream_upsert_zscore_documents": ["window", "timestamp", "symbol"],
+    "zscore_signal_backtest": ["window"],
+    "stream_zscore_alerts": ["symbol", "window", "started_at"],
 }
 DEFAULT_KEY = ["timestamp", "symbol", "window"]
 

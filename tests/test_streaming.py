@@ -58,14 +58,38 @@ def test_late_contributions_are_dropped_per_window(spark, scratch_dir):
     assert jobs.late_rows_dropped(q) == 8
 
 
-def test_early_results_republish_open_windows(spark, scratch_dir):
-    write_batches(f"{scratch_dir}/in", [[("S", 0, 10)], [("S", 1, 20)]])
-    q = jobs.provisional_stats_job(tick_stream(spark, f"{scratch_dir}/in"), scratch_dir, f"{scratch_dir}/ck", SPEC_30S)
-    jobs.await_all(q)
-    updates = spark.read.parquet(f"{scratch_dir}/updates").where(F.col("timestamp") == F.lit(at(5)))
-    assert sorted((r.batch_id, r.avg_price) for r in updates.collect()) == [(0, 10.0), (1, 15.0)]
-    current = jobs.current_provisional_stats(spark, scratch_dir).where(F.col("timestamp") == F.lit(at(5)))
-    assert [r.avg_price for r in current.collect()] == [15.0]
+def test_early_results_replace_those_of_open_windows(spark, scratch_dir):
+    for number, row in enumerate([("S", 0, 10), ("S", 1, 20)]):
+        write_batches(f"{scratch_dir}/in/{number}", [[row]])
+        stream = spark.readStream.schema(TICK_DDL).option("recursiveFileLookup", "true").parquet(f"{scratch_dir}/in")
+        jobs.await_all(jobs.provisional_stats_job(stream, scratch_dir, f"{scratch_dir}/ck", SPEC_30S))
+        current = jobs.current_provisional_stats(spark, scratch_dir).where(F.col("timestamp") == F.lit(at(5)))
+        assert [r.avg_price for r in current.collect()] == [[10.0], [15.0]][number]
+
+
+def test_progress_is_reported_in_a_second_session(spark, scratch_dir):
+    write_batches(f"{scratch_dir}/in", [[("S", 0, 10)]])
+    other = spark.newSession()
+    try:
+        q = jobs.provisional_stats_job(tick_stream(other, f"{scratch_dir}/in"), scratch_dir, f"{scratch_dir}/ck", SPEC_30S)
+        jobs.await_all(q)
+        assert [batch["input_rows"] for batch in jobs.batch_progress(q)][:1] == [1] and jobs.late_rows_dropped(q) == 0
+    finally:
+        spark._jvm.org.apache.spark.sql.classic.SparkSession.setActiveSession(spark._jsparkSession)
+
+
+def test_a_new_checkpoint_adds_to_an_old_output_folder(spark, scratch_dir):
+    from tests.ticks_fixture import topic_df
+
+    specs = spark.createDataFrame([("30s", 30, 5, "c")], "label STRING, length_seconds BIGINT, slide_seconds BIGINT, collection STRING")
+    body = '{{"timestamp":"2025-03-03T01:00:00.000Z","symbol":"{}","zscores":[{{"window":"30s","zscore_price":1.0}}]}}'
+    for symbol in "AB":
+        topic_df(spark, [body.format(symbol)]).write.parquet(f"{scratch_dir}/{symbol}")
+        stream = spark.readStream.schema(TOPIC_SCHEMA).parquet(f"{scratch_dir}/{symbol}")
+        jobs.await_all(jobs.load_job(stream, specs, f"{scratch_dir}/out", f"{scratch_dir}/ck-{symbol}"))
+        jobs.await_all(jobs.document_updates_job(stream, specs, f"{scratch_dir}/out", f"{scratch_dir}/ck2-{symbol}"))
+    assert sorted(r.symbol for r in jobs.stored_rows(spark, f"{scratch_dir}/out").collect()) == ["A", "B"]
+    assert sorted(r.symbol for r in jobs.read_batches(spark, f"{scratch_dir}/out/updates").collect()) == ["A", "B"]
 
 
 def test_state_lies_in_rocksdb_unless_the_session_names_a_store(spark, scratch_dir):

@@ -46,6 +46,19 @@ def test_quote_with_text_after_the_object_is_rejected(spark):
     assert [r.reason for r in classify_quotes(rows).orderBy("seq").collect()] == [None, "body is not JSON"]
 
 
+@pytest.mark.parametrize("junk", ["}", '},"x":1', ',"x":1', ",{}", "]", "],[{}", ',{"_checksum":1}]', " x", "\n{}"])
+def test_a_message_is_one_object_and_nothing_else(spark, junk):
+    tick = '{"symbol":"S","price":1.5,"timestamp":"%s"}' % GOOD
+    stats = '{"timestamp":"%s","symbol":"S","windows":[{"window":"1m","avg_price":1.0,"std_price":1.0}]}' % GOOD
+    scores = '{"timestamp":"%s","symbol":"S","zscores":[{"window":"1m","zscore_price":1.0}]}' % GOOD
+    for decode, body in ((decode_tick_messages, tick), (decode_stats_messages, stats), (decode_zscore_messages, scores)):
+        rows = decode(topic(spark, body, f" {body}\n", body + junk)).orderBy("offset").collect()
+        assert [(r.symbol, r.timestamp is not None) for r in rows] == [("S", True), ("S", True), (None, False)]
+    quotes = [(n, datetime(2025, 3, 3), 200, '{"symbol":"S","price":"1.5"}' + end) for n, end in enumerate(("", " ", junk))]
+    rows = classify_quotes(spark.createDataFrame(quotes, "seq BIGINT, received_at TIMESTAMP, status INT, body STRING")).orderBy("seq")
+    assert [r.reason is None for r in rows.collect()] == [True, True, False]
+
+
 def test_window_label_may_hold_quotes(spark):
     ticks = spark.createDataFrame([("S", 1.0, datetime(2025, 3, 3, 1))], "symbol STRING, price DOUBLE, timestamp TIMESTAMP")
     label = "it's \\ odd"

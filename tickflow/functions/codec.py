@@ -10,7 +10,7 @@ infinite number. Encoded timestamps are UTC with milliseconds and ``Z``.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 # A date and a time of day with an optional offset.
 ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
@@ -27,17 +27,33 @@ def message_text(value: Column | str = "value") -> Column:
     return c.cast("string")
 
 
-def decode_json(text: Column, schema: StructType) -> Column:
-    """Struct column parsed from JSON text with a declared schema.
+def _closed(text: Column, before: str = "", after: str = "") -> Column:
+    """JSON of an array that holds the value of `text` and then, between `before` and `after`, a checksum of it.
 
-    The text is parsed as a field's value, so that text after the object is an error."""
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
-    return F.from_json(wrapped, StructType().add("value", schema), DECODE_OPTIONS)["value"]
+    A parser stops at the end of the first value. Only if `text` is one whole value does the
+    array end where it should, with the checksum second."""
+    return F.concat(F.lit("["), text, F.lit(f",{before}"), F.xxhash64(text).cast("string"), F.lit(f"{after}]"))
+
+
+def parse_value(text: Column) -> Column:
+    """The variant of JSON text that is one value and nothing else, or null."""
+    whole = lambda v: F.try_variant_get(v, "$[1]", "bigint") == F.xxhash64(text)
+    parsed = F.array(F.try_parse_json(_closed(text)))
+    return F.transform(parsed, lambda v: F.when(whole(v), F.try_variant_get(v, "$[0]", "variant")))[0]
+
+
+def decode_objects(text: Column, schema: StructType) -> Column:
+    """An array of one struct, parsed from JSON text with a declared schema; the struct is null unless the text is
+    one object. It has one more field, ``_checksum``, which is null."""
+    both = ArrayType(StructType([*schema.fields, StructField("_checksum", LongType())]))
+    parsed = F.array(F.from_json(_closed(text, '{"_checksum":', "}"), both, DECODE_OPTIONS))
+    return F.transform(parsed, lambda a: F.when((F.size(a) == 2) & (F.get(a, F.lit(1))["_checksum"] == F.xxhash64(text)), a[0]))
 
 
 def _instant(text: Column) -> Column:
     """The instant that ISO-8601 text names, in UTC where it has no offset."""
-    whole = F.when(text.rlike(r"(Z|[+-]\d{2}(:?\d{2})?)$") & text.contains(":"), text).otherwise(F.concat(text, F.lit("Z")))
+    offset = text.rlike(r"[+-]\d{2}(:?\d{2})?$") & text.contains(":")
+    whole = F.when(text.endswith("Z") | offset, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(ISO_DATE_TIME), whole.try_cast("timestamp"))
 
 
@@ -71,6 +87,7 @@ def with_decoded(df: DataFrame, keep: list, text: Column, schema: str) -> DataFr
     for f in fields:
         raw.add(f"_{f.name}", StringType() if isinstance(f.dataType, TimestampType) else f.dataType)
     source = StructType([type(f)(r.name[1:], r.dataType) for f, r in zip(fields, raw.fields)])
-    parsed = F.inline(F.array(decode_json(text, source).cast(raw)))
+    parsed = F.inline(decode_objects(text, source).cast(ArrayType(raw.add("_checksum", LongType()))))
     kept = df.select(*keep).columns
-    return df.select(*keep, parsed).select(*kept, *[_checked(F.col(f"_{f.name}"), f.dataType).alias(f.name) for f in fields])
+    # The parse comes first, so that it sees the columns of `df` and no alias in `keep`.
+    return df.select(parsed, *keep).select(*kept, *[_checked(F.col(f"_{f.name}"), f.dataType).alias(f.name) for f in fields])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tickflow.functions import finite_decimal, floor_to_grid
+from tickflow.functions import finite_decimal, floor_to_grid, parse_value
 from tickflow.model import TICK_INTERVAL_MS
 
 # JSON types (as ``schema_of_variant`` names them) a price may have.
@@ -21,9 +21,7 @@ def classify_quotes(responses: DataFrame) -> DataFrame:
     """Every response with its parsed ``symbol`` and ``price`` and a ``reason`` that is
     null for accepted responses and names the first failed check otherwise."""
     # Only successful responses are parsed: error pages can be long and are rejected anyway.
-    # A body is parsed as a field's value, so that text after the object is an error.
-    wrapped = F.try_parse_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit("}")))
-    variant = F.when(F.col("status") == 200, F.try_variant_get(wrapped, "$.body", "variant"))
+    variant = F.when(F.col("status") == 200, parse_value(F.col("body")))
     parsed_body = responses.select("*", F.inline(F.array(F.struct(variant.alias("_v")))))
     body = F.col("_v")
     body_type = F.schema_of_variant(body)

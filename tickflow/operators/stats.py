@@ -143,17 +143,10 @@ def _window_ranges_sql(specs, with_scores: bool) -> str:
     return f"CASE {cases} END"
 
 
-def window_moments(ticks: DataFrame, specs=DEFAULT_SPECS, with_scores: bool = False,
-                   only: DataFrame | None = None) -> DataFrame:
-    """Per (symbol, window label, end_us): n, avg_price, std_price and, when
-    ``with_scores``, head_price, the highest price of a tick exactly at the end.
+def window_pieces(ticks: DataFrame, specs=DEFAULT_SPECS, with_scores: bool = False) -> DataFrame:
+    """The reduced rows that make up each window: symbol, window, end_us, member, n, mean, var, lo, hi, head.
 
-    ``ticks`` must hold valid ticks (symbol, price, timestamp). Rows with n = 0
-    exist only when scoring (a tick at an end whose window is empty). ``only``
-    (symbol, window, end_us) restricts the result to those windows: a semi-join
-    on (symbol, end_us), the partitioning the pane rows already have, so only the
-    key side moves.
-    """
+    A row with ``member`` false holds, when ``with_scores``, the ticks exactly at the window's end."""
     specs = tuple(specs)
     if not specs:
         raise ValueError("at least one window spec is required")
@@ -165,30 +158,33 @@ def window_moments(ticks: DataFrame, specs=DEFAULT_SPECS, with_scores: bool = Fa
         panes.select(*cols, F.explode(F.expr(_window_ranges_sql(specs, with_scores))).alias("r"))
         .where(F.col("r.k_lo") <= F.col("r.k_hi"))
     )
-    expanded = ranges.select(
+    return ranges.select(
         *cols, "r.window", "r.member", "r.slide_us", "r.len_us",
         F.explode(F.sequence("r.k_lo", "r.k_hi")).alias("k"),
     ).select(*cols, "window", "member", (F.col("k") * F.col("slide_us") + F.col("len_us")).alias("end_us"))
-    # One shuffle of the pane rows; the window sums, the aggregate below and a
-    # later nesting by (symbol, end) all reuse this partitioning.
-    expanded = expanded.repartition("symbol", "end_us")
-    if only is not None:
-        keys = only.select(
-            F.col("symbol").alias("k_symbol"), F.col("window").alias("k_window"), F.col("end_us").alias("k_end")
-        ).distinct()
-        cond = (
-            (expanded["symbol"] == keys["k_symbol"])
-            & (expanded["end_us"] == keys["k_end"])
-            & (expanded["window"] == keys["k_window"])
-        )
-        expanded = expanded.join(keys, cond, "left_semi")
-    key = ["symbol", "window", "end_us"]
+
+
+def of_windows(pieces: DataFrame, only: DataFrame) -> DataFrame:
+    """The pieces of the windows in ``only`` (symbol, window, end_us)."""
+    keys = only.select(
+        F.col("symbol").alias("k_symbol"), F.col("window").alias("k_window"), F.col("end_us").alias("k_end")
+    ).distinct()
+    cond = (
+        (pieces["symbol"] == keys["k_symbol"])
+        & (pieces["end_us"] == keys["k_end"])
+        & (pieces["window"] == keys["k_window"])
+    )
+    return pieces.join(keys, cond, "left_semi")
+
+
+def combine_pieces(pieces: DataFrame, key: list[str]) -> DataFrame:
+    """``key`` with n, avg_price, std_price and head_price of the ticks behind its pieces."""
     w = Window.partitionBy(*key)
     member = F.col("member")
     n = F.when(member, F.col("n"))
     total = F.sum(n).over(w)
     mu = F.try_divide(F.sum(F.when(member, F.col("n") * F.col("mean"))).over(w), total)
-    with_mu = expanded.withColumn("mu", mu)
+    with_mu = pieces.withColumn("mu", mu)
     spread = F.when(
         member, F.col("n") * F.col("var") + F.col("n") * F.pow(F.col("mean") - F.col("mu"), 2)
     )
@@ -215,6 +211,25 @@ def window_moments(ticks: DataFrame, specs=DEFAULT_SPECS, with_scores: bool = Fa
     )
 
 
+def window_moments(ticks: DataFrame, specs=DEFAULT_SPECS, with_scores: bool = False,
+                   only: DataFrame | None = None) -> DataFrame:
+    """Per (symbol, window label, end_us): n, avg_price, std_price and, when
+    ``with_scores``, head_price, the highest price of a tick exactly at the end.
+
+    ``ticks`` must hold valid ticks (symbol, price, timestamp). Rows with n = 0
+    exist only when scoring (a tick at an end whose window is empty). ``only``
+    (symbol, window, end_us) restricts the result to those windows: a semi-join
+    on (symbol, end_us), the partitioning the pane rows already have, so only the
+    key side moves.
+    """
+    # One shuffle of the pane rows; the window sums, the aggregate and a
+    # later nesting by (symbol, end) all reuse this partitioning.
+    pieces = window_pieces(ticks, specs, with_scores).repartition("symbol", "end_us")
+    if only is not None:
+        pieces = of_windows(pieces, only)
+    return combine_pieces(pieces, ["symbol", "window", "end_us"])
+
+
 def guarded_zscore(price: Column, avg: Column, std: Column, min_std: float = MIN_STD) -> Column:
     """``(price - avg) / std`` when ``std > min_std`` (strictly), else 0.0."""
     return F.when(std > F.lit(min_std), (price - avg) / std).otherwise(F.lit(0.0))

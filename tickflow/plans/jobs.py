@@ -12,14 +12,15 @@ it and a lost executor only repeats the stage that was running.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F
 
 from tickflow.functions import with_decoded
 from tickflow.model import DEFAULT_SPECS, MIN_STD, STATS_SCHEMA, TICK_INTERVAL_MS, specs_from_table
+from tickflow.operators.candles import price_candles
 from tickflow.operators.envelopes import (
-    current_stats,
     latest_stats,
     decode_stats_messages,
     decode_zscore_messages,
@@ -27,11 +28,14 @@ from tickflow.operators.envelopes import (
     flatten_zscores,
     usable_stats_entries,
 )
+from tickflow.operators.follow_up import signal_backtest
 from tickflow.operators.quotes import classify_quotes, quotes_to_ticks
+from tickflow.operators.restate import late_windows, with_log_maximum
 from tickflow.operators.routing import check_routed, route
 from tickflow.operators.scoring import collapse_scores, encode_zscores, nest_zscores, pair_ticks_with_stats
 from tickflow.operators.stats import encode_stats, stats_envelopes
-from tickflow.operators.ticks import clean_ticks, decode_tick_text, encode_ticks, valid_ticks
+from tickflow.operators.ticks import clean_ticks, decode_tick_messages, decode_tick_text, dedup_ticks, encode_ticks, valid_ticks
+from tickflow.sources.keyed_tables import KeyedTable, stats_table
 from tickflow.sources.sinks import read_window_store, write_by_window, write_message_folder
 
 
@@ -164,11 +168,41 @@ def whole_flow_job(responses: DataFrame, window_specs: DataFrame, out_dir: str,
 
 
 def upsert_stats_job(stats_messages: DataFrame, table: str) -> DataFrame:
-    """Merge repeatedly published statistics into the keyed table at ``table``.
-
-    Each call adds the latest version of every key that it saw, and the current
-    table is the latest version over all calls, so earlier keys stay and repeating a
-    call changes nothing. Returns the current table."""
-    flat = flatten_stats(decode_stats_messages(stats_messages))
-    latest_stats(flat).write.mode("append").parquet(table)
-    return current_stats(stats_messages.sparkSession.read.parquet(table))
+    """Merge repeatedly published statistics into the keyed table at ``table``, which keeps the latest
+    version of each key over all calls. Repeating a call changes nothing. Returns the current table."""
+    stored = stats_table(stats_messages.sparkSession, table)
+    latest = latest_stats(flatten_stats(decode_stats_messages(stats_messages)))
+    return stored.merge(latest, order=["logged_at", "partition", "offset", "pos"])
+
+
+def restate_late_windows_job(tick_messages: DataFrame, table: str, work: str, specs=DEFAULT_SPECS) -> DataFrame:
+    """Find every window whose live statistics missed late ticks, and put its full statistics in place of
+    those in the keyed table at ``table``, whose other windows stay as they are. ``work`` is a new folder for what
+    the job stores on its way. Returns the restated windows, as ``late_windows`` gives them."""
+    spark = tick_messages.sparkSession
+    ticks = with_log_maximum(decode_tick_messages(tick_messages), lambda df: materialize(df, f"{work}/ticks"))
+    restated = materialize(late_windows(ticks, specs), f"{work}/restated")
+    stats_table(spark, table).merge(restated.select("timestamp", "symbol", "window", "avg_price", "std_price"))
+    return restated
+
+
+def candles_job(tick_messages: DataFrame, store: str, work: str, lengths: dict[str, int] | None = None,
+                send: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Price candles of a tick topic, each label's in a destination of its own: the keyed table ``store/<label>`` or,
+    with ``send``, such as ``sinks.mongodb_collections``, the collection ``price-candle-<label>``.
+    A repeated run leaves one document per candle. Returns the candles of this run."""
+    spark = tick_messages.sparkSession
+    candles = materialize(price_candles(dedup_ticks(tick_messages), lengths), f"{work}/candles")
+    if send:
+        send(candles.withColumn("collection", F.concat(F.lit("price-candle-"), "window")))
+        return candles
+    for label in lengths or [spec.label for spec in DEFAULT_SPECS]:
+        day = "unix_micros(timestamp) div 86400000000"
+        KeyedTable(spark, f"{store}/{label}", ["timestamp", "symbol", "window"], day).merge(candles.where(F.col("window") == label))
+    return candles
+
+
+def backtest_job(documents: DataFrame, tick_messages: DataFrame, window_specs: DataFrame, work: str) -> DataFrame:
+    """``signal_backtest`` over the topic's first logged prices above 0, which are stored once under ``work``."""
+    prices = dedup_ticks(tick_messages).where("price > 0").select("symbol", "timestamp", "price")
+    return signal_backtest(documents, materialize(prices, f"{work}/prices"), window_specs)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickflow.model import DEFAULT_SPECS, specs_from_table
-from tickflow.operators import audit, documents, envelopes, quotes, stats, ticks
+from tickflow.operators import audit, documents, envelopes, follow_up, quotes, stats, ticks
 from tickflow.operators.routing import unrouted
 from tickflow.operators.scoring import collapse_scores, pair_ticks_with_stats
 from tickflow.plans import jobs
@@ -276,6 +276,33 @@ def upsert_zscore_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Follow-up --------------------------------------------------------------
+
+
+def restate_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows whose live statistics missed late ticks, with and without them."""
+    out = work_dir(spark, "restate_late_windows")
+    return jobs.restate_late_windows_job(read_table(spark, data_dir, "tick_messages"), f"{out}/stats", f"{out}/work")
+
+
+def store_price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open, high, low and close prices per symbol for the six window lengths."""
+    out = work_dir(spark, "store_price_candles")
+    return jobs.candles_job(read_table(spark, data_dir, "tick_messages"), f"{out}/store", f"{out}/work")
+
+
+def trace_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each score passed each stage of the flow, from tick to stored document."""
+    return follow_up.trace_scores(_ticks(spark, data_dir), envelopes.flatten_stats(_stats_envelopes(spark, data_dir)),
+                                  envelopes.flatten_zscores(_zscore_envelopes(spark, data_dir)), _docs(spark, data_dir))
+
+
+def zscore_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How prices moved over the next window length after high and after low scores."""
+    return jobs.backtest_job(_docs(spark, data_dir), read_table(spark, data_dir, "tick_messages"),
+                             read_table(spark, data_dir, "window_specs"), work_dir(spark, "zscore_signal_backtest"))
+
+
 # Quotes ---------------------------------------------------------------
 
 
@@ -315,5 +342,6 @@ __all__ = [
     "flatten_zscores", "unrouted_zscores", "load_zscores", "read_window", "preview_window",
     "compact_zscore_documents", "stored_zscore_summary", "latest_zscores_per_symbol",
     "nest_zscores", "upsert_zscore_documents", "normalize_quotes", "rejected_quotes",
-    "ingest_ticks", "quotes_to_stored_zscores",
+    "ingest_ticks", "quotes_to_stored_zscores", "restate_late_windows", "store_price_candles", "trace_scores",
+    "zscore_signal_backtest",
 ]

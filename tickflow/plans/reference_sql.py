@@ -347,6 +347,92 @@ SELECT m."window", m.ts AS "timestamp", m.symbol, m.zscore_price, r.collection
 FROM merged m JOIN routes r ON r.label = m."window"
 """
 
+# The watermark of a message: the greatest event time logged before it, less ten seconds.
+RESTATE_LATE_WINDOWS = f"""
+WITH {DECODED_TICKS},
+logged AS (
+  SELECT *, max(epoch_us(ts)) OVER (ORDER BY logged_at, partition, "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000000 AS watermark
+  FROM decoded
+),
+specs AS (SELECT * FROM (VALUES {_specs_values(DEFAULT_SPECS)}) AS t(label, len, slide)),
+member AS (
+  SELECT v.symbol, v.price, v.watermark, s.label,
+         ((epoch_us(v.ts) // (s.slide * 1000000)) - i) * s.slide * 1000000 + s.len * 1000000 AS end_us
+  FROM logged v CROSS JOIN specs s, range(0, CAST(ceil(s.len / s.slide) AS BIGINT) + 1) AS r(i)
+  WHERE v.symbol IS NOT NULL AND v.ts IS NOT NULL AND v.price IS NOT NULL AND isfinite(v.price)
+    AND ((epoch_us(v.ts) // (s.slide * 1000000)) - i) * s.slide * 1000000 + s.len * 1000000 > epoch_us(v.ts)
+),
+marked AS (SELECT *, coalesce(end_us <= watermark, false) AS late FROM member)
+SELECT make_timestamp(end_us) AS "timestamp", symbol, label AS "window", count(*) FILTER (late) AS n_late,
+       avg(price) FILTER (NOT late) AS live_avg_price,
+       CASE WHEN count(*) FILTER (NOT late) > 0 THEN coalesce(stddev_samp(price) FILTER (NOT late), 0.0) END AS live_std_price,
+       avg(price) AS avg_price, coalesce(stddev_samp(price), 0.0) AS std_price
+FROM marked GROUP BY symbol, label, end_us HAVING count(*) FILTER (late) > 0
+"""
+
+STORE_PRICE_CANDLES = f"""
+WITH {DECODED_TICKS},
+ticks AS (SELECT symbol, epoch_us(ts) AS us, arg_min(price, (logged_at, partition, "offset")) AS price FROM valid GROUP BY ALL),
+specs AS (SELECT label, len * 1000000 AS len FROM (VALUES {_specs_values(DEFAULT_SPECS)}) AS t(label, len, slide))
+SELECT make_timestamp((us // len + 1) * len) AS "timestamp", symbol, label AS "window", arg_min(price, us) AS open_price,
+       max(price) AS high_price, min(price) AS low_price, arg_max(price, us) AS close_price, count(*) AS n_ticks
+FROM ticks CROSS JOIN specs GROUP BY us // len, len, symbol, label
+"""
+
+TRACE_SCORES = f"""
+WITH {DECODED_TICKS}, {STATS_ENTRIES}, {ZSCORE_ENTRIES},
+ticks AS (SELECT symbol, ts, min(logged_at) AS tick_at FROM valid GROUP BY ALL),
+held AS (
+  SELECT ts, symbol, "window", logged_at AS stats_at, NULL AS zscore_at, 0 AS n FROM entries
+  UNION ALL SELECT ts, symbol, "window", NULL, logged_at, 0 FROM z_entries
+  UNION ALL SELECT "timestamp", symbol, "window", NULL, NULL, 1 FROM zscore_documents
+)
+SELECT h.ts AS "timestamp", h.symbol, h."window", any_value(t.tick_at) AS tick_at, min(stats_at) AS stats_at,
+       min(zscore_at) AS zscore_at, CAST(sum(n) AS BIGINT) AS n_documents
+FROM held h LEFT JOIN ticks t ON t.symbol = h.symbol AND t.ts = h.ts
+WHERE h.ts IS NOT NULL AND h.symbol IS NOT NULL AND h."window" IS NOT NULL
+GROUP BY h.ts, h.symbol, h."window"
+"""
+
+ZSCORE_SIGNAL_BACKTEST = f"""
+WITH {DECODED_TICKS},
+prices AS (
+  SELECT * FROM (SELECT symbol, epoch_us(ts) AS us, arg_min(price, (logged_at, partition, "offset")) AS price FROM valid GROUP BY ALL)
+  WHERE price > 0
+),
+scores AS (
+  SELECT d.*, epoch_us(d.ts) AS us, s.length_seconds * 1000000 AS len
+  FROM (SELECT "window", "timestamp" AS ts, symbol, arg_max_null(zscore_price, doc_id) AS z FROM zscore_documents
+        WHERE "timestamp" IS NOT NULL AND symbol IS NOT NULL GROUP BY ALL) d
+  JOIN window_specs s ON s.label = d."window" WHERE z IS NOT NULL AND isfinite(z)
+),
+started AS (
+  SELECT s.*, s.us + s.len AS until, p.price AS start_price FROM scores s ASOF JOIN prices p ON p.symbol = s.symbol AND s.us >= p.us
+  WHERE p.us > s.us - s.len
+),
+moved AS (
+  SELECT s."window", s.z, p.price / s.start_price - 1 AS change FROM started s ASOF JOIN prices p ON p.symbol = s.symbol AND s.until >= p.us
+  WHERE p.us > s.us
+)
+SELECT "window", count(*) AS n_scores, avg(change) FILTER (z > 0) AS mean_change_high, avg(change) FILTER (z < 0) AS mean_change_low,
+       CASE WHEN count(DISTINCT z) > 1 AND count(DISTINCT change) > 1 THEN corr(z, change) END AS correlation
+FROM moved GROUP BY "window"
+"""
+
+ZSCORE_ALERTS = f"""
+WITH {ZSCORE_ENTRIES},
+extreme AS (
+  SELECT symbol, "window", ts, any_value(s.length_seconds) AS len, arg_max(zscore_price, (abs(zscore_price), zscore_price)) AS z
+  FROM z_entries JOIN window_specs s ON s.label = "window"
+  WHERE ts IS NOT NULL AND symbol IS NOT NULL AND isfinite(zscore_price) AND abs(zscore_price) >= 3 GROUP BY symbol, "window", ts
+),
+apart AS (SELECT *, coalesce(epoch_us(ts) - lag(epoch_us(ts)) OVER w >= len * 1000000, true) AS first FROM extreme WINDOW w AS (PARTITION BY symbol, "window" ORDER BY ts)),
+numbered AS (SELECT *, count(*) FILTER (first) OVER (PARTITION BY symbol, "window" ORDER BY ts) AS episode FROM apart)
+SELECT symbol, "window", min(ts) AS started_at, max(ts) AS ended_at, count(*) AS n_instants, arg_max(z, (abs(z), z)) AS peak_zscore
+FROM numbered GROUP BY symbol, "window", episode
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "decode_ticks": DECODE_TICKS,
@@ -375,6 +461,11 @@ BY_QUERY = {
     "stale_stats_entries": STALE_STATS_ENTRIES,
     "quotes_to_stored_zscores": QUOTES_TO_STORED_ZSCORES,
     "upsert_zscore_documents": UPSERT_ZSCORE_DOCUMENTS,
+    "restate_late_windows": RESTATE_LATE_WINDOWS,
+    "store_price_candles": STORE_PRICE_CANDLES,
+    "trace_scores": TRACE_SCORES,
+    "zscore_signal_backtest": ZSCORE_SIGNAL_BACKTEST,
+    "stream_zscore_alerts": ZSCORE_ALERTS,
     # Streams replayed as one micro-batch return the rows of their batch queries.
     "stream_decode_ticks": DECODE_TICKS,
     "stream_provisional_stats": MOVING_STATS_ALL,

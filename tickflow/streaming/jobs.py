@@ -23,7 +23,7 @@ from __future__ import annotations
 import logging
 import threading
 import uuid
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -45,6 +45,7 @@ from tickflow.operators.routing import route
 from tickflow.operators.scoring import encode_zscores
 from tickflow.operators.stats import encode_stats, guarded_zscore
 from tickflow.operators.ticks import decode_tick_messages, encode_ticks, is_valid_tick
+from tickflow.sources.keyed_tables import stats_table
 
 log = logging.getLogger(__name__)
 
@@ -53,35 +54,41 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+# Micro-batches of one query that the progress log keeps; older ones only count in its sums.
+KEPT_BATCHES = 100_000
+
+
 class ProgressLog(StreamingQueryListener):
-    """Every micro-batch of the session's queries; a query itself remembers the last hundred only."""
+    """Every micro-batch of the application's queries; a query itself remembers the last hundred only.
 
-    _by_session: dict[int, "ProgressLog"] = {}
+    Listeners hear the queries of one session, so each session gets its own; all write to the same log."""
 
-    def __init__(self):
-        self.batches: dict[str, list[dict]] = defaultdict(list)
-        self.ended: dict[str, threading.Event] = defaultdict(threading.Event)
+    batches: dict[str, deque] = defaultdict(lambda: deque(maxlen=KEPT_BATCHES))
+    late_rows: dict[str, int] = defaultdict(int)
+    ended: dict[str, threading.Event] = defaultdict(threading.Event)
+    _sessions: set[str] = set()
 
     @classmethod
-    def of(cls, spark: SparkSession) -> "ProgressLog":
-        """The session's log, which listens from the first call on."""
-        key = id(spark.sparkContext)
-        if key not in cls._by_session:
-            cls._by_session[key] = cls()
-            spark.streams.addListener(cls._by_session[key])
-        return cls._by_session[key]
+    def listen(cls, spark: SparkSession) -> None:
+        """Log the session's queries from now on."""
+        session = spark._jsparkSession.sessionUUID()
+        if session not in cls._sessions:
+            cls._sessions.add(session)
+            spark.streams.addListener(cls())
 
     def onQueryStarted(self, event) -> None:
         pass
 
     def onQueryProgress(self, event) -> None:
         p = event.progress
+        late = sum(int(op.numRowsDroppedByWatermark or 0) for op in p.stateOperators)
+        self.late_rows[str(p.runId)] += late
         self.batches[str(p.runId)].append(
             {
                 "query": p.name or str(p.id),
                 "batch_id": int(p.batchId),
                 "input_rows": int(p.numInputRows),
-                "late_rows_dropped": sum(int(op.numRowsDroppedByWatermark or 0) for op in p.stateOperators),
+                "late_rows_dropped": late,
                 "watermark": (p.eventTime or {}).get("watermark"),
             }
         )
@@ -92,18 +99,20 @@ class ProgressLog(StreamingQueryListener):
     def onQueryTerminated(self, event) -> None:
         self.ended[str(event.runId)].set()
 
-    def of_query(self, query: StreamingQuery) -> list[dict]:
-        """Batches of one query so far; those of an ended query are complete."""
-        if not query.isActive and not self.ended[str(query.runId)].wait(60):
+    @classmethod
+    def await_report(cls, query: StreamingQuery) -> str:
+        """The query's run id, once the log is complete if the query has ended."""
+        run = str(query.runId)
+        if not query.isActive and not cls.ended[run].wait(60):
             raise TimeoutError("the progress of an ended query has not arrived")
-        return list(self.batches[str(query.runId)])
+        return run
 
 
 def _start(writer, checkpoint: str, trigger: dict | None, name: str | None = None) -> StreamingQuery:
     """Start a query whose state lies in RocksDB, on the executors' disks rather than in
     their heaps, unless the session names another state store."""
     spark = SparkSession.getActiveSession()
-    ProgressLog.of(spark)
+    ProgressLog.listen(spark)
     writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW))
     if name:
         writer = writer.queryName(name)
@@ -146,40 +155,43 @@ def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.text(path)
 
 
+def query_of_batch(batch: DataFrame) -> str:
+    """Id of the streaming query whose micro-batch is being handled; it lasts as long as the query's checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch into its own ``batch_id`` partition, once.
+    """Write one micro-batch of a query into its own ``query`` and ``batch_id`` partition, once.
 
     The files appear in one step, by renaming their folder, and a replayed batch that
-    is already there is left alone: a stream that reads ``path`` sees each row once."""
+    is already there is left alone: a stream that reads ``path`` sees each row once. A query
+    that starts anew, with another checkpoint, adds its batches to those of earlier ones."""
     jvm = df.sparkSession._jvm
-    target = jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id={int(batch_id)}")
+    target = jvm.org.apache.hadoop.fs.Path(f"{path}/query={query_of_batch(df)}/batch_id={int(batch_id)}")
     files = target.getFileSystem(df.sparkSession._jsc.hadoopConfiguration())
     if files.exists(target):
         return
     staged = f"{path}/_staged/{uuid.uuid4().hex}"
     df.write.format(fmt).save(staged)
+    files.mkdirs(target.getParent())
     if not files.rename(jvm.org.apache.hadoop.fs.Path(staged), target):
         raise OSError(f"cannot publish micro-batch {batch_id} under {path}")
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Everything written by ``write_batch`` under ``path``, without the batch id."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema + ", batch_id BIGINT")
-    return reader.parquet(path).drop("batch_id")
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Everything written by ``write_batch`` under ``path``, without the query and batch ids."""
+    return spark.read.parquet(path).drop("query", "batch_id")
 
 
 def batch_progress(*queries: StreamingQuery) -> list[dict]:
     """Per micro-batch: query name, batch id, input rows, rows dropped as late and
     the event-time watermark the batch ran with (ISO-8601 UTC text, or None)."""
-    log_of = ProgressLog.of(SparkSession.getActiveSession())
-    return [batch for q in queries for batch in log_of.of_query(q)]
+    return [batch for q in queries for batch in list(ProgressLog.batches[ProgressLog.await_report(q)])]
 
 
 def late_rows_dropped(*queries: StreamingQuery) -> int:
     """Rows the queries' stateful operators dropped behind the watermark."""
-    return sum(batch["late_rows_dropped"] for batch in batch_progress(*queries))
+    return sum(ProgressLog.late_rows[ProgressLog.await_report(q)] for q in queries)
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -333,27 +345,21 @@ def moving_stats_job(ticks: DataFrame, out_dir: str, checkpoint: str, specs=DEFA
 def provisional_stats_job(ticks: DataFrame, out_dir: str, checkpoint: str, specs=DEFAULT_SPECS,
                           delay: str = WATERMARK_DELAY, trigger: dict | None = None) -> StreamingQuery:
     """Early results: every micro-batch emits the windows it changed (update mode),
-    still open or not, as upserts keyed by (timestamp, symbol, window) into
-    ``out_dir/updates``. ``current_provisional_stats`` applies them."""
+    still open or not, and puts them in place of their earlier values in the keyed table
+    ``out_dir/current``. ``current_provisional_stats`` reads it."""
     valid = ticks.where(is_valid_tick()).withWatermark("timestamp", delay)
     flat = _window_stats_union(valid, specs).select(_end_of(), "symbol", "window", "avg_price", "std_price")
-    updates = f"{out_dir}/updates"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, updates, batch_id)
+        if not batch.isEmpty():
+            stats_table(batch.sparkSession, f"{out_dir}/current").merge(batch)
 
     return _start(flat.writeStream.foreachBatch(upsert).outputMode("update"), checkpoint, trigger, None)
 
 
 def current_provisional_stats(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The upserted table: per key, the row of the latest micro-batch that emitted it."""
-    updates = spark.read.parquet(f"{out_dir}/updates")
-    latest = F.max_by(F.struct("avg_price", "std_price"), F.col("batch_id"))
-    return (
-        updates.groupBy("timestamp", "symbol", "window")
-        .agg(latest.alias("v"))
-        .select("timestamp", "symbol", "window", "v.avg_price", "v.std_price")
-    )
+    """The current value of every window that was emitted so far."""
+    return stats_table(spark, f"{out_dir}/current").read()
 
 
 # Z-scores -----------------------------------------------------------------
@@ -437,7 +443,7 @@ def load_job(zscore_records: DataFrame, window_specs: DataFrame, out_dir: str, c
     kept in ``out_dir/batch_log`` for non-empty batches); an empty batch writes
     nothing; otherwise the
     entries are flattened, routed to their label's collection and written into the
-    ``(window, batch_id)`` partitions of ``out_dir/store``, which a replay of the
+    ``(window, query, batch_id)`` partitions of ``out_dir/store``, which a replay of the
     same batch id overwrites instead of duplicating. The rows also go to ``send``, such
     as ``sinks.mongodb_collections``, when given."""
     envelopes = decode_zscore_messages(zscore_records).select("timestamp", "symbol", "zscores")
@@ -453,11 +459,11 @@ def load_job(zscore_records: DataFrame, window_specs: DataFrame, out_dir: str, c
                 return
             write_batch(spark.createDataFrame([(n,)], "records BIGINT"), batch_log, batch_id)
             flat = flatten_zscores(batch).select("timestamp", "symbol", "window", "zscore_price")
-            rows = route(flat, window_specs).withColumn("batch_id", F.lit(int(batch_id)))
+            rows = route(flat, window_specs).withColumn("query", F.lit(query_of_batch(batch))).withColumn("batch_id", F.lit(int(batch_id)))
             (
                 rows.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("window", "batch_id")
+                .partitionBy("window", "query", "batch_id")
                 .parquet(store)
             )
             if send:
@@ -470,7 +476,7 @@ def load_job(zscore_records: DataFrame, window_specs: DataFrame, out_dir: str, c
 
 def stored_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows written by ``load_job``: timestamp, symbol, window, zscore_price, collection."""
-    schema = "timestamp TIMESTAMP, symbol STRING, zscore_price DOUBLE, collection STRING, window STRING, batch_id BIGINT"
+    schema = "timestamp TIMESTAMP, symbol STRING, zscore_price DOUBLE, collection STRING, window STRING, query STRING, batch_id BIGINT"
     return (
         spark.read.schema(schema)
         .option("basePath", f"{out_dir}/store")
@@ -582,5 +588,5 @@ def current_documents(spark: SparkSession, documents: DataFrame, window_specs: D
     timestamp, symbol): window, timestamp, symbol, zscore_price, collection."""
     from tickflow.operators.documents import upsert_documents
 
-    updates = spark.read.parquet(f"{out_dir}/updates").drop("batch_id")
+    updates = read_batches(spark, f"{out_dir}/updates")
     return upsert_documents(documents, updates, window_specs)

@@ -14,6 +14,7 @@ from tickflow.operators.ticks import decode_tick_messages
 from tickflow.sources.tables import read_table, work_dir
 from tickflow.sources.topics import read_topic_stream, stage_replay
 from tickflow.streaming import jobs
+from tickflow.streaming.alerts import current_episodes, zscore_alerts_job
 
 # Records per micro-batch when replaying the tick topic like the live job.
 LIVE_RECORDS_PER_BATCH = 100
@@ -80,6 +81,15 @@ def stream_upsert_zscore_documents(spark: SparkSession, data_dir: str) -> DataFr
     return jobs.current_documents(spark, read_table(spark, data_dir, "zscore_documents"), window_specs, out)
 
 
+def stream_zscore_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes of extreme scores after the z-score topic is read as a stream."""
+    out = work_dir(spark, "stream_zscore_alerts")
+    q = zscore_alerts_job(read_topic_stream(spark, _table_path(data_dir, "zscore_messages")),
+                          read_table(spark, data_dir, "window_specs"), out, f"{out}/checkpoint")
+    jobs.await_all(q)
+    return current_episodes(spark, out)
+
+
 def _replay(spark, data_dir, name, batch):
     out = work_dir(spark, name)
     stage_replay(read_table(spark, data_dir, "tick_messages"), f"{out}/replay", batch)
@@ -126,4 +136,5 @@ def rate_limited_stats_replay(spark: SparkSession, data_dir: str,
 __all__ = [
     "stream_decode_ticks", "stream_provisional_stats", "stream_load_zscores", "records_per_batch",
     "stream_late_ticks", "rate_limited_stats_replay", "stream_upsert_zscore_documents",
+    "stream_zscore_alerts",
 ]
