@@ -37,6 +37,19 @@ def test_exact_groups(spark):
     assert sorted(r.doc_id for r in drop_exact_copies(docs).collect()) == [2, 3, 5, 6, 7]
 
 
+def test_exact_copies_do_not_depend_on_how_rows_are_cut(spark, scratch_dir):
+    rows = [(n, f"text {n % 70}", n) for n in range(400)]
+    spark.createDataFrame(rows, "doc_id BIGINT, text STRING, row INT").repartition(8).write.parquet(f"{scratch_dir}/docs")
+    docs, setting = spark.read.parquet(f"{scratch_dir}/docs"), "spark.sql.files.maxPartitionBytes"
+    size = spark.conf.get(setting)
+    try:
+        kept = drop_exact_copies(docs)
+        spark.conf.set(setting, "1000")  # the rest of the work cuts the files otherwise
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(330, 400)) and kept.columns == docs.columns
+    finally:
+        spark.conf.set(setting, size)
+
+
 def test_near_copies_equal_brute_force(spark):
     rng = random.Random(4)
     words = [f"w{n}" for n in range(3000)]

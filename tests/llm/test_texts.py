@@ -5,6 +5,7 @@ import gzip
 import json
 import math
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -15,8 +16,9 @@ from tokenizers import Tokenizer
 
 from tickflow.llm.byte_bpe import PATTERN, decode_ids, encode_texts, read_ranks
 from tickflow.llm.class_model import score_documents
-from tickflow.llm.language_id import identify_languages, learn_languages
-from tickflow.llm.main_text import main_text
+from tickflow.llm.language_id import SuffixAutomaton, identify_languages, learn_languages
+from tickflow.llm.html_blocks import text_blocks
+from tickflow.llm.main_text import content_blocks, evidence, main_text
 from tickflow.llm.packing import pack, pack_histogram
 from tickflow.llm.token_counts import count_tokens
 from tickflow.llm.warc import build_derivatives, derive, digest, read_headers, write_record
@@ -118,6 +120,38 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text("") == main_text("<") .replace("<", "") == ""
 
 
+LONG = "This is a sentence of the article, and it goes on for quite a while so that it is clearly one of its paragraphs."
+
+
+@pytest.mark.parametrize("name", ["layout with-sidebar", "post no-comments", "nav-fixed", "widget", "form"])
+def test_names_of_page_wrappers_do_not_hide_the_article(name):
+    opened, closed = ("<form>", "</form>") if name == "form" else (f'<div class="{name}">', "</div>")
+    page = f'{opened}<div class="sidebar">Older posts</div><h1>Head</h1><p>{LONG}</p><p>{LONG}</p><div class="comments"><p>Nice!</p></div>{closed}'
+    assert main_text(page) == f"Head\n\n{LONG}\n\n{LONG}"
+
+
+def test_a_short_line_is_kept_by_its_neighbours():
+    blocks = text_blocks(f"<div><p>{LONG}</p><p>Yes.</p><p>{LONG}</p></div><section><p>Yes.</p></section>")
+    assert evidence(blocks[1]) < 0  # by itself it would go, as the last one does
+    assert content_blocks(blocks) == blocks[:3]
+
+
+def test_phrases_equal_a_search_for_the_longest_matches():
+    rng = random.Random(3)
+    for _ in range(300):
+        sample, text = ("".join(rng.choices(letters, k=rng.randint(0, 12))) for letters in ("ab ", "abx "))
+        number, at = 0, 0
+        while at < len(text):
+            at += max((n for n in range(1, len(text) - at + 1) if text[at : at + n] in sample), default=1)
+            number += 1
+        assert SuffixAutomaton(sample).phrases(text) == number
+
+
+def test_numbers_that_are_no_letters_have_no_language(spark):
+    docs = spark.createDataFrame([(n, text) for n, text in enumerate(["\u00bd \u00b2 \u2460", "a"])], "doc_id BIGINT, text STRING")
+    assert [r.lang_pred for r in identify_languages(docs, {"en": " a "}, ["doc_id"]).orderBy("doc_id").collect()] == ["und", "en"]
+
+
 def test_warc_derivatives_refer_to_their_source(spark):
     body = b"<title>T</title><p>One <a href='/x'>two</a></p>"
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + body

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from tickflow.llm.texts import Memo, Words, map_texts
+from tickflow.llm.texts import Memo, Words, held, map_texts, slices
 
 #: How the rank files split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -58,16 +57,13 @@ def _letters(piece: bytes) -> str:
 
 
 class ByteBpe:
-    """Encoder and decoder for one vocabulary; ids are its ranks."""
+    """Encoder for one vocabulary; ids are its ranks."""
 
     def __init__(self, ranks: dict[bytes, int]):
         if sorted(ranks.values()) != list(range(len(ranks))):
             raise ValueError("ranks must run from 0 without gaps")
         self.ranks, self.processor = ranks, SentencePieceProcessor(model_proto=build_model(ranks))
         self.pattern = regex.compile(PATTERN)
-        letters = {letter: byte for byte, letter in LETTERS.items()}
-        pieces = self.processor.id_to_piece(list(range(1, len(ranks) + 1)))
-        self.bytes_of = [bytes(map(letters.__getitem__, piece)) for piece in pieces]
         self.packed = [max(0, i - 1).to_bytes(4, "little") for i in range(len(ranks) + 1)]
         self.words = Memo(self._encode_words)
 
@@ -93,21 +89,11 @@ class ByteBpe:
             ids[at] = self._encode_words(["\0" + texts[at].as_py()])[0]
         return ids
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that `ids` stand for."""
-        return b"".join(map(self.bytes_of.__getitem__, memoryview(ids).cast("I")))
 
-
-@lru_cache(maxsize=2)
 def _codec(ranks: tuple) -> ByteBpe:
     return ByteBpe(dict(ranks))
 
 
-def _encoder(table: tuple):
-    codec = _codec(table)
-    return lambda texts: {"ids": codec.encode(texts)}
-
-
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str], text: str = "text") -> DataFrame:
     """`keep` and `ids`, the token ids of each text as little-endian unsigned 32-bit integers.
 
@@ -116,21 +102,30 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str], text
     others; columns outside `keep` are dropped.
     """
     table = tuple(ranks.items())
-    return map_texts(docs, keep, text, lambda: _encoder(table), "ids binary")
+
+    def prepare():
+        codec = held(_codec, table)
+        return lambda texts: {"ids": codec.encode(texts)}
+
+    return map_texts(docs, keep, text, prepare, "ids binary")
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], keep: list[str], ids: str = "ids") -> DataFrame:
     """`keep` and `decoded`, the bytes that each row's `ids` stand for; null ids count as none."""
-    table = tuple(ranks.items())
+    pieces = pa.array(sorted(ranks, key=ranks.get), pa.binary())
     picked = encoded.select(*keep, F.coalesce(F.col(ids), F.lit(b"")).alias("decoded"))
     schema = StructType(picked.schema.fields[:-1]).add("decoded", BinaryType())
 
     def run(batches):
-        codec = _codec(table)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                decoded = pa.array(map(codec.decode, part.column(len(keep)).to_pylist()), pa.binary())
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], decoded], names=part.schema.names)
+            packed = batch.column(len(keep)).cast(pa.binary())
+            for start, end in slices(packed):
+                part = packed.slice(start, end - start)
+                ends = np.frombuffer(part.buffers()[1], np.int32, len(part) + 1, 4 * part.offset)
+                numbers = np.frombuffer(part.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]].view(np.uint32)
+                whole = pieces.take(pa.array(numbers))
+                bounds = np.frombuffer(whole.buffers()[1], np.int32, len(whole) + 1, 4 * whole.offset)[(ends - ends[0]) // 4] if len(whole) else ends * 0
+                decoded = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(bounds.astype(np.int32)), whole.buffers()[2]])
+                yield pa.RecordBatch.from_arrays([*batch.slice(start, end - start).columns[:-1], decoded], names=batch.schema.names)
 
     return picked.mapInArrow(run, schema)

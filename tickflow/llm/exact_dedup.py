@@ -5,17 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.llm.storage import cut
+from tickflow.llm.storage import cut, store
 
 #: A chunk has 1,024 characters at least and ends after the next sentence or line end, at 8,192 at most.
 CHUNK = r"(?s).{1024,8192}?(?<=[.!?\n]\s)|.{1,8192}"
 
 
-def _row() -> Column:
-    return F.monotonically_increasing_id()
-
-
-def exact_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def exact_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", row: Column | None = None) -> DataFrame:
     """One row per row of `docs`: the group of equal texts that it belongs to and whether it stays.
 
     Texts are cut where their content says so, and each distinct chunk gets one
@@ -26,12 +22,14 @@ def exact_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     row with the largest `key` stays (a null key is the smallest; of rows that
     repeat a key exactly one stays). Other columns of `docs` are ignored.
 
-    Returns doc_id, keep_id, group_size, kept, text_sha256 and row_number, which
-    numbers the rows of `docs` in their stored order.
+    Returns doc_id, keep_id, group_size, kept, text_sha256 and row_number, which is
+    `row`, a different number in each row of `docs`, or made here. An empty table
+    gives no rows.
     """
+    row = F.monotonically_increasing_id() if row is None else row
     whole = F.coalesce(F.col(text), F.lit(""))
     chunks = F.transform(F.regexp_extract_all(whole, F.lit(CHUNK), F.lit(0)), lambda c: F.unhex(F.sha2(c, 256)))
-    rows = cut(docs.select(_row().alias("row_number"), F.col(key).alias("doc_id"), F.sha2(whole, 256).alias("text_sha256"), chunks.alias("chunks")))
+    rows = cut(docs.select(row.alias("row_number"), F.col(key).alias("doc_id"), F.sha2(whole, 256).alias("text_sha256"), chunks.alias("chunks")))
 
     placed = rows.select("row_number", F.posexplode("chunks").alias("place", "digest"))
     short = F.xxhash64("digest")
@@ -62,8 +60,11 @@ def exact_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 def drop_exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`docs` with one row of each group of equal texts, chosen as in `exact_groups`.
 
-    All columns are kept as they are. `docs` must give its rows in the same order
-    each time, as stored files do.
+    All columns are kept as they are, whatever their names. Rows are numbered once and stored
+    with their numbers, so the result does not depend on how Spark cuts `docs` into tasks. An empty
+    table stays empty.
     """
-    dropped = exact_groups(docs, key, text).where(~F.col("kept")).select(F.col("row_number").alias("_row_number"))
-    return docs.withColumn("_row_number", _row()).join(dropped, "_row_number", "left_anti").drop("_row_number")
+    numbered = store(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+    texts = numbered.select("row", F.col("doc").getField(key).alias("doc_id"), F.col("doc").getField(text).alias("text"))
+    dropped = exact_groups(texts, row=F.col("row")).where(~F.col("kept")).select(F.col("row_number").alias("row"))
+    return numbered.join(dropped, "row", "left_anti").select("doc.*")

@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
-from functools import lru_cache
 
 import numpy as np
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.llm.texts import Memo, Words, map_texts
+from tickflow.llm.texts import Memo, Words, held, map_texts
 
 #: Labelled documents taken for each language, and letters of their words kept.
 SAMPLE_DOCS, SAMPLE_LETTERS = 120, 60_000
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 
 
 class SuffixAutomaton:
@@ -55,11 +54,14 @@ class SuffixAutomaton:
         """How many longest matches, one after another, spell `text`; an unseen letter is one by itself."""
         moves, root, state, number = self.next, self.next[0], 0, 0
         for letter in text:
-            state = moves[state].get(letter)
-            if state is None:
-                number += 1
-                state = root.get(letter, 0)
-        return number + 1
+            after = moves[state].get(letter)
+            if after is None:
+                number += state > 0
+                after = root.get(letter)
+                if after is None:
+                    number, after = number + 1, 0
+            state = after
+        return number + (state > 0)
 
 
 def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> dict[str, str]:
@@ -116,7 +118,6 @@ class LanguageModel:
         return {"lang_pred": [self.languages[b] if n else UNKNOWN for b, n in zip(best, letters)], "score": score}
 
 
-@lru_cache(maxsize=2)
 def _model(samples: tuple) -> LanguageModel:
     return LanguageModel(dict(samples))
 
@@ -133,4 +134,4 @@ def identify_languages(docs: DataFrame, samples: dict[str, str], keep: list[str]
     text where no language was learned.
     """
     table = tuple(sorted(samples.items()))
-    return map_texts(docs, keep, text, lambda: _model(table).predict, "lang_pred string, score double")
+    return map_texts(docs, keep, text, lambda: held(_model, table).predict, "lang_pred string, score double")

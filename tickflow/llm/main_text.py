@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tickflow.llm.texts import map_texts
 
 #: What speaks for content by an enclosing element's name, innermost first; negative values speak against it.
 ELEMENTS = {
-    "article": 6.0, "main": 5.0, "nav": -12.0, "menu": -12.0, "footer": -12.0, "header": -3.0, "aside": -12.0,
+    "article": 6.0, "main": 5.0, "h1": 1.0, "nav": -12.0, "menu": -12.0, "footer": -12.0, "header": -3.0, "aside": -12.0,
     "form": -12.0, "button": -12.0, "dialog": -12.0, "head": -30.0, "title": -30.0, "figure": 0.5, "blockquote": 1.0,
 }
 #: Words in a class, id or role that mark boilerplate, and such that mark content.
@@ -25,27 +26,40 @@ CONTENT = re.compile(r"(?:^|[\s_\"'=-])(?:article|body|content|entry|main|post|s
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 
 
-def evidence(block: Block) -> float:
+def page_wrappers(blocks: list[Block]) -> set[int]:
+    """Numbers of the elements that wrap the page's main part: they hold more than half of its text and its heading,
+    article or main element. Their names, such as "with-sidebar", say nothing about what is in them."""
+    sizes, main = Counter(), set()
+    for block in blocks:
+        sizes.update({number: len(block.text) for _, _, number in block.path})
+        inner = [depth for depth, (name, _, _) in enumerate(block.path) if name in ("h1", "article", "main")]
+        main.update(number for _, _, number in block.path[: max(inner, default=0)])
+    whole = sum(len(block.text) for block in blocks)
+    return {number for number in main if 2 * sizes[number] > whole}
+
+
+def evidence(block: Block, wrappers: set[int] = frozenset()) -> float:
     """How much speaks for `block` being content, by its place, its words and its links."""
     found = 0.4 if len(block.text) > 80 else -0.2
     found += 0.8 * min(len(block.text), 400) / 400 - 4.0 * block.linked / len(block.text)
-    for depth, (name, attributes, _) in enumerate(block.path):
-        found += ELEMENTS.get(name, 0.0)
+    for depth, (name, attributes, number) in enumerate(block.path):
+        names = " ".join(NAMED.findall(attributes)) if attributes and name not in ("html", "body") else ""
+        against = -12.0 if names and BOILERPLATE.search(names) else 0.0
         if name == "header" and any(outer in ("article", "main") for outer, _, _ in block.path[:depth]):
             found += 3.0  # an article's own heading
-        if attributes and name not in ("html", "body"):
-            names = " ".join(NAMED.findall(attributes))
-            if names and BOILERPLATE.search(names):
-                found -= 12.0
-            elif names and CONTENT.search(names):
-                found += 3.0
+        for weight in (ELEMENTS.get(name, 0.0), against):
+            found += weight if weight > 0 or number not in wrappers else 0.0
+        if names and not against and CONTENT.search(names):
+            found += 3.0
     return found
 
 
 def closeness(one: Block, two: Block) -> float:
-    """Cost of labelling two neighbouring blocks differently: the more of their elements they share, the more."""
+    """Cost of labelling two neighbouring blocks differently: the more of their elements they share, the more, and
+    less if they part into elements of different kinds."""
     shared = sum(a[2] == b[2] for a, b in zip(one.path, two.path))
-    return 1.5 * shared / max(len(one.path), len(two.path), 1)
+    alike = all(a[:2] == b[:2] for a, b in zip(one.path[shared : shared + 1], two.path[shared : shared + 1]))
+    return (1.5 if alike else 0.4) * shared / max(len(one.path), len(two.path), 1)
 
 
 class Flow:
@@ -107,9 +121,9 @@ def content_blocks(blocks: list[Block]) -> list[Block]:
     its capacity to the sink; neighbours are tied by their closeness, and so are the
     nearest blocks with the same parent.
     """
-    flow, last = Flow(len(blocks)), {}
+    flow, last, wrappers = Flow(len(blocks)), {}, page_wrappers(blocks)
     for at, block in enumerate(blocks):
-        weight = evidence(block)
+        weight = evidence(block, wrappers)
         flow.connect(*((0, at + 2) if weight > 0 else (at + 2, 1)), abs(weight))
         parent = block.path[-2][2] if len(block.path) > 1 else 0
         for other in {at - 1, last.get(parent, at - 1)} - {-1}:

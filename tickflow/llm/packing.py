@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.llm.storage import cut
-from tickflow.llm.texts import map_texts
-from tickflow.llm.word_bpe import word_bpe
+from tickflow.llm.texts import held, map_texts
+from tickflow.llm.word_bpe import WordBpe
 
 #: Pieces ranked in one task when their places are given out.
 RANKED = 500_000
@@ -77,7 +77,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end: int, size: int, key: str
     close = end.to_bytes(4, "little")
 
     def prepare():
-        encoder = word_bpe(tokenizer)
+        encoder = held(WordBpe, tokenizer)
 
         def function(texts):
             ids = [found + close for found in encoder.encode(texts)]

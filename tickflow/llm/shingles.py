@@ -272,5 +272,5 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, key: s
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`docs` with one document of each group of `similar_documents`, that with the smallest key; all columns are kept."""
-    groups = similar_documents(docs, width, percent, key, text).where("doc_id != component_id")
-    return docs.join(groups.select(F.col("doc_id").alias("_copy")), F.col(key) == F.col("_copy"), "left_anti")
+    copies = similar_documents(docs, width, percent, key, text).where("doc_id != component_id").select(F.col("doc_id").alias("copy"))
+    return docs.join(copies, docs[key] == copies["copy"], "left_anti")

@@ -15,14 +15,27 @@ from pyspark.sql.types import StructType
 
 #: Bytes of text handled at once; a longer text forms a slice of its own.
 SLICE = 10_000_000
+_HELD: dict[tuple, object] = {}
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Ranges of `texts` that hold about `SLICE` bytes each."""
+def held(make: Callable, *args):
+    """`make(*args)`, kept for later tasks of the same Python process.
+
+    A process keeps one such model only: workers outlive their stage, and the next
+    stage's model takes the place of the last one's.
+    """
+    if (make, args) not in _HELD:
+        _HELD.clear()
+        _HELD[make, args] = make(*args)
+    return _HELD[make, args]
+
+
+def slices(texts: pa.Array, size: int = SLICE) -> Iterator[tuple[int, int]]:
+    """Ranges of `texts` that hold about `size` bytes each."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = done = 0
     while start < len(texts):
-        end = max(start + 1, int(np.searchsorted(ends, done + SLICE, "right")))
+        end = max(start + 1, int(np.searchsorted(ends, done + size, "right")))
         yield start, end
         start, done = end, int(ends[end - 1])
 
@@ -43,12 +56,14 @@ def map_texts(
         function, arrow = prepare(), to_arrow_schema(out)
         for batch in batches:
             texts = batch.column(batch.num_columns - 1).cast(pa.string())
-            for start, end in slices(texts):
+            for start, end in slices(texts, SLICE // 2):
                 made = function(texts.slice(start, end - start))
                 kept = [batch.column(k).slice(start, end - start) for k in range(len(keep))]
                 columns = [*kept, *(made[f.name] for f in added.fields)]
                 arrays = [x.cast(f.type) if isinstance(x, pa.Array) else pa.array(x, f.type) for x, f in zip(columns, arrow)]
                 yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
+                del made, columns, arrays
+                pa.default_memory_pool().release_unused()
 
     return picked.mapInArrow(run, out)
 
@@ -96,7 +111,7 @@ class Words:
 class Memo(dict):
     """Results by word, made in bulk by `make(list of words)` and forgotten when there are too many."""
 
-    def __init__(self, make: Callable[[list], list], limit: int = 700_000):
+    def __init__(self, make: Callable[[list], list], limit: int = 200_000):
         self.make, self.limit = make, limit
 
     def of(self, words: list) -> list:

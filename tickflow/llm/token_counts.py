@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -12,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
 
-from tickflow.llm.texts import Memo, Words, map_texts
+from tickflow.llm.texts import Memo, Words, map_texts, held
 
 SPACE = "▁"
 #: How much worse than the worst piece a character outside the vocabulary scores.
@@ -86,7 +85,6 @@ class PieceCounter:
         return totals[:, 0], totals[:, 1].astype(np.int64)
 
 
-@lru_cache(maxsize=2)
 def _counter(pieces: tuple) -> PieceCounter:
     return PieceCounter(dict(pieces))
 
@@ -100,7 +98,7 @@ def count_tokens(docs: DataFrame, pieces: dict[str, float], keep: list[str], tex
     table = tuple(pieces.items())
 
     def prepare():
-        counter = _counter(table)
+        counter = held(_counter, table)
         return lambda texts: dict(zip(("best_score", "n_tokens"), counter.count(texts)))
 
     return map_texts(docs, keep, text, prepare, "n_tokens bigint, best_score double")

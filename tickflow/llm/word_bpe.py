@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -71,9 +70,3 @@ class WordBpe:
         for at in np.flatnonzero(pc.match_substring_regex(texts, SEPARATORS)):
             ids[at] = self._exact(texts[at].as_py())
         return ids
-
-
-@lru_cache(maxsize=2)
-def word_bpe(definition: str) -> WordBpe:
-    """The tokenizer for the text of a tokenizer file, built once in each Python process."""
-    return WordBpe(definition)
