@@ -6,6 +6,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickflow.llm.exact_dedup import drop_exact_copies
 from tickflow.llm.language_id import UNKNOWN, identify_languages, learn_languages
@@ -16,8 +17,9 @@ from tickflow.llm.storage import shared_folder
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which a language was found, that is, which hold letters at all."""
-    found = identify_languages(docs, learn_languages(docs), docs.columns)
-    return found.where(f"lang_pred != '{UNKNOWN}'").select(docs.columns)
+    whole = docs.select(F.struct("*").alias("doc"), "text")
+    found = identify_languages(whole, learn_languages(docs), ["doc"])
+    return found.where(F.col("lang_pred") != UNKNOWN).select("doc.*")
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
