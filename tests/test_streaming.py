@@ -69,13 +69,9 @@ def test_early_results_replace_those_of_open_windows(spark, scratch_dir):
 
 def test_progress_is_reported_in_a_second_session(spark, scratch_dir):
     write_batches(f"{scratch_dir}/in", [[("S", 0, 10)]])
-    other = spark.newSession()
-    try:
-        q = jobs.provisional_stats_job(tick_stream(other, f"{scratch_dir}/in"), scratch_dir, f"{scratch_dir}/ck", SPEC_30S)
-        jobs.await_all(q)
-        assert [batch["input_rows"] for batch in jobs.batch_progress(q)][:1] == [1] and jobs.late_rows_dropped(q) == 0
-    finally:
-        spark._jvm.org.apache.spark.sql.classic.SparkSession.setActiveSession(spark._jsparkSession)
+    q = jobs.provisional_stats_job(tick_stream(spark.newSession(), f"{scratch_dir}/in"), scratch_dir, f"{scratch_dir}/ck", SPEC_30S)
+    jobs.await_all(q)
+    assert [batch["input_rows"] for batch in jobs.batch_progress(q)][:1] == [1] and jobs.late_rows_dropped(q) == 0
 
 
 def test_a_new_checkpoint_adds_to_an_old_output_folder(spark, scratch_dir):

@@ -111,7 +111,7 @@ class ProgressLog(StreamingQueryListener):
 def _start(writer, checkpoint: str, trigger: dict | None, name: str | None = None) -> StreamingQuery:
     """Start a query whose state lies in RocksDB, on the executors' disks rather than in
     their heaps, unless the session names another state store."""
-    spark = SparkSession.getActiveSession()
+    spark = writer._spark  # the stream's own session, which need not be the active one
     ProgressLog.listen(spark)
     writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW))
     if name:
