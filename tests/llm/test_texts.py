@@ -112,6 +112,20 @@ def test_class_model_beats_word_counts_on_held_out_texts(spark):
     assert score_documents(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_class_scores_do_not_depend_on_how_rows_are_cut(spark, tmp_path):
+    rows = [(n, " ".join(f"w{n * k % 97}" for k in range(1, 40))) for n in range(300)]
+    spark.createDataFrame(rows, "doc_id BIGINT, text STRING").repartition(8).write.parquet(f"{tmp_path}/docs")
+    docs, setting = spark.read.parquet(f"{tmp_path}/docs"), "spark.sql.files.maxPartitionBytes"
+    size, training = spark.conf.get(setting), F.col("doc_id") % 3 > 0
+    expected = {r.doc_id: r.score for r in score_documents(docs, training).collect()}
+    found = score_documents(docs, training)
+    try:
+        spark.conf.set(setting, "2000")  # the texts are cut otherwise than when their words were counted
+        assert {r.doc_id: r.score for r in found.collect()} == pytest.approx(expected) and len(expected) == 300
+    finally:
+        spark.conf.set(setting, size)
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     page = """<html><head><title>T</title><script>var a = "<p>no</p>"</script></head><body><header><a href=/>Home</a></header>
     <div class="cookie-notice">We use cookies</div><div id="content"><h1>Head &amp; line</h1><p>First

@@ -115,14 +115,14 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     Returns doc_id, training, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (the same text under word counts plus one) and score. A null text is
     empty and has its end alone; a null `training` counts as false; repeated rows are
-    learned from and scored like others. Rows must come in the same order and
-    partitions each time, as those of stored files do.
+    learned from and scored like others, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     size = spark.conf.get("spark.sql.files.maxPartitionBytes")
     parts = max(1, round(spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size) / PART))
     part = F.spark_partition_id() * parts + F.pmod(F.xxhash64(F.col(key)), F.lit(parts)).cast("int")
-    whole = docs.select(part.alias("part"), F.col(key).alias("doc_id"), F.coalesce(training, F.lit(False)).alias("training"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    # Stored, since word counts and texts must meet in the same part however Spark cuts the table later.
+    whole = store(docs.select(part.alias("part"), F.col(key).alias("doc_id"), F.coalesce(training, F.lit(False)).alias("training"), F.coalesce(F.col(text), F.lit("")).alias("text")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {}
