@@ -7,11 +7,11 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tickflow.model import DEFAULT_SPECS, TOPIC_SCHEMA, WindowSpec
+from tickflow.model import DEFAULT_SPECS, DOCUMENT_SCHEMA, TOPIC_SCHEMA, WindowSpec
 from tickflow.operators.asof import latest_at
 from tickflow.operators.candles import price_candles
 from tickflow.operators.follow_up import trace_scores
-from tickflow.plans.jobs import candles_job, restate_late_windows_job, upsert_stats_job
+from tickflow.plans.jobs import candles_job, lead_lag_job, repair_job, repaired_documents, restate_late_windows_job, upsert_stats_job
 from tickflow.sources.keyed_tables import KeyedTable, stats_table
 from tickflow.streaming.alerts import current_episodes, zscore_alerts_job
 from tickflow.streaming.jobs import await_all
@@ -181,3 +181,39 @@ def test_alerts_are_the_same_in_any_order_and_over_restarts(spark, scratch_dir,
     now = current_episodes(spark, f"{scratch_dir}/out").select(
         "symbol", "window", *[F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'") for c in ("started_at", "ended_at")], F.col("n_instants").cast("string"))
     assert {tuple(r) for r in now.collect()} <= latest
+
+
+def test_a_symbol_that_copies_the_lead_two_minutes_later_is_found(spark, scratch_dir):
+    rng = random.Random(10)
+    prices = [rng.randint(50, 99) for _ in range(40)]
+    lead = [("L", 60 * m + s, p) for m, p in enumerate(prices) for s in (1, 30)]
+    late = [("F", 60 * (m + 2) + 5, 2 * p) for m, p in enumerate(prices)]
+    flat = [("C", 60 * m, 7) for m in range(20)] + [("Z", 60 * m, 0) for m in range(20)]
+    topic = topic_df(spark, [tick_json(*row) for row in lead + late + flat])
+    found = {(r.symbol, r.lag_minutes): r for r in lead_lag_job(topic, f"{scratch_dir}/a").collect()}
+    assert {r.lead_symbol for r in found.values()} == {"L"} and {s for s, _ in found} == {"F", "C"}
+    assert found["F", 2].correlation == pytest.approx(1) and found["F", 2].beta == pytest.approx(1) and found["F", 2].n_pairs == 39
+    assert all(abs(r.correlation) < 0.9 for (s, lag), r in found.items() if s == "F" and lag != 2)
+    assert found["C", 0].correlation is None and found["C", 0].beta == 0 and found["C", 0].n_pairs == 19
+    assert lead_lag_job(topic.limit(0), f"{scratch_dir}/b").count() == 0
+
+
+def test_a_repair_adds_and_corrects_scores_and_repeating_it_changes_nothing(spark, scratch_dir):
+    topic = topic_df(spark, [tick_json("A", t, p) for t, p in ((100, 1), (110, 3), (130, 5), (160, 9))])
+    documents = spark.createDataFrame([
+        ("1", "price-zscore-30s", "30s", at(130), "A", 8.0), ("2", "price-zscore-30s", "30s", at(130), "A", 7.0),  # stale, and twice
+        ("3", "price-zscore-1m", "1m", at(130), "A", 6.0),  # began before the first tick that is left
+        ("4", "price-zscore-1m", "1m", at(10), "B", 5.0), ("5", "price-zscore-1m", "1m", None, "B", 4.0), ("6", "price-zscore-1m", "1m", None, "B", 4.0),
+    ], DOCUMENT_SCHEMA)
+    scores = lambda df: {(r.window, seconds(r.timestamp), r.symbol): r for r in df.collect()}
+    first = scores(repair_job(documents, topic, f"{scratch_dir}/store", f"{scratch_dir}/1"))
+    assert (first["30s", 130, "A"].zscore_price, first["30s", 130, "A"].stored_zscore_price, first["30s", 130, "A"].n_documents) == (pytest.approx(3 / 2**0.5), 7.0, 2)
+    assert first["1m", 130, "A"].zscore_price == 6.0 and first["1m", 10, "B"].zscore_price == 5.0
+    assert first["1m", 160, "A"].n_documents == 0 and first["1m", 160, "A"].zscore_price == pytest.approx(3.0)
+    labels = {label for label, _, _ in first}
+    stored = lambda: [tuple(r) for label in sorted(labels) for r in repaired_documents(spark, f"{scratch_dir}/store", label).orderBy("doc_id").collect()]
+    before = stored()
+    assert len(before) == len(first) + 2 and all(row[0] and row[1] for row in before)
+    held = spark.createDataFrame(before, DOCUMENT_SCHEMA)
+    again = scores(repair_job(held, topic, f"{scratch_dir}/store", f"{scratch_dir}/2"))
+    assert {k: r.zscore_price for k, r in again.items()} == {k: r.zscore_price for k, r in first.items()} and stored() == before

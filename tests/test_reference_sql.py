@@ -33,6 +33,7 @@ KEYS = {
     "stream_load_zscores": ["timestamp", "symbol", "window", "zscore_price", "collection"],
     "stream_upsert_zscore_documents": ["window", "timestamp", "symbol"],
     "zscore_signal_backtest": ["window"],
+    "lead_lag_correlations": ["symbol", "lag_minutes"],
     "stream_zscore_alerts": ["symbol", "window", "started_at"],
 }
 DEFAULT_KEY = ["timestamp", "symbol", "window"]

@@ -19,3 +19,11 @@ def finite_decimal(text: Column) -> Column:
     number (NaN, Infinity, thousands separators and other words are all null)."""
     value = F.when(text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("double"))
     return F.when(is_finite(value), value)
+
+
+def correlation(one: str, two: str) -> Column:
+    """Pearson's correlation over a group, null if either column has fewer than two distinct values.
+
+    Spark's own ``corr`` fails on such a group in ANSI mode."""
+    varied = (F.min(one) < F.max(one)) & (F.min(two) < F.max(two))
+    return F.when(varied, F.try_divide(F.covar_pop(one, two), F.stddev_pop(one) * F.stddev_pop(two)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tickflow.functions import is_finite
+from tickflow.functions import correlation, is_finite
 from tickflow.operators.asof import latest_at
 from tickflow.operators.documents import latest_per_key
 from tickflow.operators.ticks import is_valid_tick
@@ -62,8 +62,7 @@ def signal_backtest(documents: DataFrame, prices: DataFrame, window_specs: DataF
         F.max(F.when(~F.col("ends"), price)).alias("start"), F.max(F.when(F.col("ends"), price)).alias("end")
     )
     change, score = F.col("change"), F.col("zscore_price")
-    varied = (F.min(change) < F.max(change)) & (F.min(score) < F.max(score))
     return pairs.where("start is not null and end is not null").withColumn("change", F.col("end") / F.col("start") - 1).groupBy("window").agg(
         F.count("*").alias("n_scores"), F.avg(F.when(score > 0, change)).alias("mean_change_high"),
-        F.avg(F.when(score < 0, change)).alias("mean_change_low"), F.when(varied, F.corr(score, change)).alias("correlation"),
+        F.avg(F.when(score < 0, change)).alias("mean_change_low"), correlation("zscore_price", "change").alias("correlation"),
     )

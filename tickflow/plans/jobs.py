@@ -29,11 +29,13 @@ from tickflow.operators.envelopes import (
     usable_stats_entries,
 )
 from tickflow.operators.follow_up import signal_backtest
+from tickflow.operators.lead_lag import busiest_symbol, lead_lag_correlations
 from tickflow.operators.quotes import classify_quotes, quotes_to_ticks
+from tickflow.operators.repair import as_documents, repaired_scores
 from tickflow.operators.restate import late_windows, with_log_maximum
 from tickflow.operators.routing import check_routed, route
 from tickflow.operators.scoring import collapse_scores, encode_zscores, nest_zscores, pair_ticks_with_stats
-from tickflow.operators.stats import encode_stats, stats_envelopes
+from tickflow.operators.stats import encode_stats, stats_envelopes, window_zscores
 from tickflow.operators.ticks import clean_ticks, decode_tick_messages, decode_tick_text, dedup_ticks, encode_ticks, valid_ticks
 from tickflow.sources.keyed_tables import KeyedTable, stats_table
 from tickflow.sources.sinks import read_window_store, write_by_window, write_message_folder
@@ -206,3 +208,35 @@ def backtest_job(documents: DataFrame, tick_messages: DataFrame, window_specs: D
     """``signal_backtest`` over the topic's first logged prices above 0, which are stored once under ``work``."""
     prices = dedup_ticks(tick_messages).where("price > 0").select("symbol", "timestamp", "price")
     return signal_backtest(documents, materialize(prices, f"{work}/prices"), window_specs)
+
+
+def repair_job(documents: DataFrame, tick_messages: DataFrame, store: str, work: str, specs=DEFAULT_SPECS) -> DataFrame:
+    """Recompute all scores from the tick topic, and merge them with the stored ``documents`` into one keyed table for each
+    label, ``store/<label>``: missing scores are added, stale ones corrected, copies of a key made one.
+
+    Repairing what ``repaired_documents`` reads from the store changes nothing. ``work`` is a new folder for what the job
+    stores on its way. Returns the scores as ``repaired_scores`` gives them."""
+    ticks = materialize(valid_ticks(decode_tick_messages(tick_messages)).select("symbol", "timestamp", "price"), f"{work}/ticks")
+    earliest = ticks.agg(F.unix_micros(F.min("timestamp"))).first()[0]
+    repaired = materialize(repaired_scores(window_zscores(ticks, specs), documents, earliest, specs), f"{work}/repaired")
+    rows = as_documents(repaired, documents, specs)
+    for (label,) in rows.select("window").distinct().collect():  # as many as there are destinations
+        _document_table(documents.sparkSession, store, label).merge(rows.where(F.col("window").eqNullSafe(label)))
+    return repaired
+
+
+def _document_table(spark, store: str, label: str | None) -> KeyedTable:
+    return KeyedTable(spark, f"{store}/{label}", ["timestamp", "symbol", "loose_id"], "coalesce(unix_micros(timestamp) div 86400000000, -1)")
+
+
+def repaired_documents(spark, store: str, label: str) -> DataFrame:
+    """The documents of one label after ``repair_job``."""
+    return _document_table(spark, store, label).read().drop("loose_id")
+
+
+def lead_lag_job(tick_messages: DataFrame, work: str, lead_symbol: str | None = None, max_lag: int = 5) -> DataFrame:
+    """``lead_lag_correlations`` over the topic's one-minute candles, which are stored once under ``work``.
+
+    Without ``lead_symbol``, the symbol with the most ticks leads."""
+    candles = materialize(price_candles(dedup_ticks(tick_messages), {"1m": 60}), f"{work}/candles")
+    return lead_lag_correlations(candles, lead_symbol or busiest_symbol(candles), max_lag)

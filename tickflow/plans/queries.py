@@ -303,6 +303,18 @@ def zscore_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
                              read_table(spark, data_dir, "window_specs"), work_dir(spark, "zscore_signal_backtest"))
 
 
+def lead_lag_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How one-minute price changes of each symbol go with those of the busiest one, up to five minutes apart."""
+    return jobs.lead_lag_job(read_table(spark, data_dir, "tick_messages"), work_dir(spark, "lead_lag_correlations"))
+
+
+def repair_zscore_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored scores after a repair from the tick topic, beside those stored before."""
+    out = work_dir(spark, "repair_zscore_documents")
+    repaired = jobs.repair_job(_docs(spark, data_dir), read_table(spark, data_dir, "tick_messages"), f"{out}/store", f"{out}/work")
+    return repaired.drop("doc_id", "collection")
+
+
 # Quotes ---------------------------------------------------------------
 
 
@@ -343,5 +355,5 @@ __all__ = [
     "compact_zscore_documents", "stored_zscore_summary", "latest_zscores_per_symbol",
     "nest_zscores", "upsert_zscore_documents", "normalize_quotes", "rejected_quotes",
     "ingest_ticks", "quotes_to_stored_zscores", "restate_late_windows", "store_price_candles", "trace_scores",
-    "zscore_signal_backtest",
+    "zscore_signal_backtest", "lead_lag_correlations", "repair_zscore_documents",
 ]

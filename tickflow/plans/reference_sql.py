@@ -420,6 +420,36 @@ SELECT "window", count(*) AS n_scores, avg(change) FILTER (z > 0) AS mean_change
 FROM moved GROUP BY "window"
 """
 
+LEAD_LAG_CORRELATIONS = f"""
+WITH {DECODED_TICKS},
+ticks AS (SELECT symbol, epoch_us(ts) AS us, arg_min(price, (logged_at, partition, "offset")) AS price FROM valid GROUP BY ALL),
+lead AS (SELECT symbol FROM ticks GROUP BY symbol ORDER BY count(*) DESC, encode(symbol) LIMIT 1),
+closes AS (SELECT symbol, us // 60000000 AS minute, arg_max(price, us) AS price FROM ticks GROUP BY ALL),
+changes AS (
+  SELECT now.symbol, now.minute, now.price / before.price - 1 AS change
+  FROM closes now JOIN closes before ON before.symbol = now.symbol AND before.minute = now.minute - 1 WHERE now.price > 0 AND before.price > 0
+)
+SELECT l.symbol AS lead_symbol, c.symbol, CAST(c.minute - l.minute AS INTEGER) AS lag_minutes, count(*) AS n_pairs,
+       CASE WHEN count(DISTINCT l.change) > 1 AND count(DISTINCT c.change) > 1 THEN corr(c.change, l.change) END AS correlation,
+       CASE WHEN count(DISTINCT l.change) > 1 THEN regr_slope(c.change, l.change) END AS beta
+FROM changes l JOIN lead USING (symbol) JOIN changes c ON c.symbol <> l.symbol AND c.minute BETWEEN l.minute - 5 AND l.minute + 5
+GROUP BY ALL
+"""
+
+REPAIR_ZSCORE_DOCUMENTS = f"""
+WITH right_scores AS ({ZSCORES_FROM_TICKS}), {DECODED_TICKS},
+lengths AS (SELECT * FROM (VALUES {_specs_values(DEFAULT_SPECS)}) AS t("window", len, slide)),
+stored AS (
+  SELECT "window", "timestamp", symbol, arg_max_null(zscore_price, doc_id) AS z, count(*) AS n
+  FROM zscore_documents WHERE "timestamp" IS NOT NULL AND symbol IS NOT NULL GROUP BY ALL
+)
+SELECT "window", "timestamp", symbol,
+       CASE WHEN r.symbol IS NULL OR (s.z IS NOT NULL AND epoch_us("timestamp") - len * 1000000 < (SELECT min(epoch_us(ts)) FROM valid))
+            THEN s.z ELSE r.zscore_price END AS zscore_price,
+       s.z AS stored_zscore_price, coalesce(s.n, 0) AS n_documents
+FROM right_scores r FULL JOIN stored s USING ("window", "timestamp", symbol) LEFT JOIN lengths USING ("window")
+"""
+
 ZSCORE_ALERTS = f"""
 WITH {ZSCORE_ENTRIES},
 extreme AS (
@@ -465,6 +495,8 @@ BY_QUERY = {
     "store_price_candles": STORE_PRICE_CANDLES,
     "trace_scores": TRACE_SCORES,
     "zscore_signal_backtest": ZSCORE_SIGNAL_BACKTEST,
+    "lead_lag_correlations": LEAD_LAG_CORRELATIONS,
+    "repair_zscore_documents": REPAIR_ZSCORE_DOCUMENTS,
     "stream_zscore_alerts": ZSCORE_ALERTS,
     # Streams replayed as one micro-batch return the rows of their batch queries.
     "stream_decode_ticks": DECODE_TICKS,
