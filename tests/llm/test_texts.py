@@ -9,17 +9,20 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickflow.llm.byte_bpe import PATTERN, decode_ids, encode_texts, read_ranks
-from tickflow.llm.class_model import score_documents
+from tickflow.llm.class_model import CLASSES, PRIOR, best_classes, learn_classes, score_documents, score_parts, split_words
 from tickflow.llm.language_id import SuffixAutomaton, identify_languages, learn_languages
 from tickflow.llm.html_blocks import text_blocks
 from tickflow.llm.main_text import content_blocks, evidence, main_text
 from tickflow.llm.packing import pack, pack_histogram
+from tickflow.llm.storage import store
 from tickflow.llm.token_counts import count_tokens
 from tickflow.llm.warc import build_derivatives, derive, digest, read_headers, write_record
 
@@ -112,6 +115,53 @@ def test_class_model_beats_word_counts_on_held_out_texts(spark):
     assert score_documents(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_words_move_to_the_class_that_makes_the_corpus_likeliest():
+    random_numbers = np.random.default_rng(3)
+    pairs, label = random_numbers.poisson(0.4, (40, 40)), random_numbers.integers(1, 6, 40)
+    label[0] = 0
+
+    def log_likelihood(label):
+        table = np.zeros((CLASSES, CLASSES))
+        np.add.at(table, (label[:, None], label[None, :]), pairs)
+        return sum((values * np.log(np.maximum(values, 1))).sum() * sign for values, sign in ((table, 1), (table.sum(axis=0), -1), (table.sum(axis=1), -1)))
+
+    member = np.eye(CLASSES)[label]
+    counts = np.c_[pairs @ member, pairs.T @ member, np.diag(pairs)][1:]
+    found = best_classes(member.T @ pairs @ member, counts, label[1:])
+    for word, chosen in enumerate(found, 1):
+        moved = [log_likelihood(np.where(np.arange(40) == word, other, label)) for other in range(1, CLASSES)]
+        assert moved[chosen - 1] == pytest.approx(max(moved), abs=1e-6)
+    assert (found != label[1:]).any()
+
+
+def test_class_scores_equal_a_walk_through_each_text(spark):
+    rng = random.Random(11)
+    rows = [(n, rng.choice([None, "", "  "]) if n % 9 == 0 else " ".join(rng.choice("abcdefgh") * rng.randint(1, 4) for _ in range(n))) for n in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING").select("doc_id", (F.col("doc_id") % 4 > 0).alias("training"), F.coalesce("text", F.lit("")).alias("text"))
+    parts = store(split_words(docs.repartition(3)))
+    model = learn_classes(parts, least=5)
+    hashes = {word: xxhash.xxh3_64_intdigest(word) for _, text in rows for word in (text or "").split()}
+    known = {r.word % 2**64: (r.n, r["class"]) for r in model.words.collect()}
+    counts = Counter(w for n, text in rows if n % 4 for w in (text or "").split())
+    assert {hashes[w]: n for w, n in counts.items()} == {word: n for word, (n, _) in known.items()}
+
+    def classed(word):
+        ending = xxhash.xxh3_64_intdigest(word[-3:]) % len(model.ending_classes)
+        return known[hashes[word]][1] if hashes[word] in known else int(model.ending_classes[ending])
+
+    learned = [[0, *map(classed, (text or "").split()), 0] for n, text in rows if n % 4]
+    moves, into = Counter(pair for chain in learned for pair in zip(chain, chain[1:])), Counter(c for chain in learned for c in chain[1:])
+    left, size = Counter(c for chain in learned for c in chain[:-1]), Counter([0, *(c for _, c in known.values())])
+    total = sum(into.values())
+    for row in score_parts(parts, model).collect():
+        expected, last = 0.0, 0
+        for word in [*(rows[row.doc_id][1] or "").split(), None]:
+            now, n = (0, len(learned)) if word is None else (classed(word), counts[word])
+            step = (moves[last, now] + PRIOR * (into[now] + 1) / (total + CLASSES)) / (left[last] + PRIOR)
+            expected, last = expected + math.log10(step * (n + 1) / (into[now] + size[now] + 1)), now
+        assert row.score == pytest.approx(expected)
+
+
 def test_class_scores_do_not_depend_on_how_rows_are_cut(spark, tmp_path):
     rows = [(n, " ".join(f"w{n * k % 97}" for k in range(1, 40))) for n in range(300)]
     spark.createDataFrame(rows, "doc_id BIGINT, text STRING").repartition(8).write.parquet(f"{tmp_path}/docs")

@@ -8,54 +8,109 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm.storage import store
 from tickflow.llm.texts import Words, slices
 
-#: A word that makes up this share of all tokens is clustered by itself, so there are at most as many as its inverse.
-OWN_SHARE = 1 / 1000
-#: Groups of rarer words, made by their endings.
+#: Words that occur this often choose their class by themselves; rarer ones share that of their ending.
+LEAST = 20
+#: Groups of words by their endings.
 ENDINGS = 256
-#: Classes, and rounds of exchanges between them.
-CLASSES, ROUNDS = 48, 12
+#: A word that makes up this share of all tokens helps to found the classes, so there are at most as many as its inverse.
+FOUNDING_SHARE = 1 / 1000
+#: Classes, rounds of exchanges that found them, and rounds in which all words of `LEAST` occurrences move.
+CLASSES, ROUNDS, MOVES = 48, 12, 1
 #: Weight of the class shares in the smoothed transitions.
 PRIOR = 5.0
-#: Text bytes scored together, about.
-PART = 32 << 20
 
 
-def hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Lower-cased words of `texts`, with the hash and the ending group of each distinct one."""
-    words = Words.lower_ascii(texts)
-    hashes = np.array([xxhash.xxh3_64_intdigest(word) for word in words.distinct], np.uint64).view(np.int64)
-    endings = [xxhash.xxh3_64_intdigest(word.rstrip(".,;:!?|\"')")[-3:]) % ENDINGS for word in words.distinct]
-    return words, hashes, np.array(endings, np.int64)
+def split_words(docs: DataFrame) -> DataFrame:
+    """The texts of `docs` (doc_id, training, text) as numbers, one row for about ten megabytes of text.
+
+    `places` holds, text after text, each token's place in `word`, the sorted hashes of
+    the distinct words; `ending` is their ending group and `n` how often training texts have them.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            texts = batch.column(2).cast(pa.string())
+            for start, end in slices(texts):
+                found = Words.lower_ascii(texts.slice(start, end - start))
+                hashes = np.array([xxhash.xxh3_64_intdigest(word) for word in found.distinct], np.uint64).view(np.int64)
+                endings = np.array([xxhash.xxh3_64_intdigest(word.rstrip(".,;:!?|\"')")[-3:]) % ENDINGS for word in found.distinct], np.int32)
+                hashes, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+                places, sizes = place[found.places].astype(np.int32), np.diff(found.starts).astype(np.int32)
+                training = batch.column(1).slice(start, end - start)
+                learned = np.repeat(training.to_numpy(zero_copy_only=False), sizes)
+                counts = np.bincount(places[learned], minlength=len(hashes))
+                lists = [batch.column(0).slice(start, end - start), training, *map(pa.array, (sizes, hashes, endings[first], counts))]
+                columns = [pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for values in lists]
+                yield pa.RecordBatch.from_arrays([pa.array([part]), *columns, pa.array([places.tobytes()])], names=["part", "doc_id", "training", "size", "word", "ending", "n", "places"])
+                part += 1
+
+    key = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "training", "text").mapInArrow(
+        run, f"part bigint, doc_id array<{key}>, training array<boolean>, size array<int>, word array<bigint>, ending array<int>, n array<bigint>, places binary"
+    )
 
 
 @dataclass
-class Types:
-    """Word types: 0 ends a text, then come the ending groups, then the words of their own."""
+class Part:
+    """Tokens of some texts: places of their words, and the number of tokens in each text."""
+
+    places: np.ndarray
+    sizes: np.ndarray
+
+    @staticmethod
+    def of(row: dict, training_only: bool) -> Part:
+        places, sizes = np.frombuffer(row["places"].as_py(), np.int32), row["size"].values.to_numpy()
+        if training_only:
+            learned = row["training"].values.to_numpy(zero_copy_only=False)
+            places, sizes = places[np.repeat(learned, sizes)], sizes[learned]
+        return Part(places, sizes)
+
+    @property
+    def ends(self) -> np.ndarray:
+        """Where the ends are in `chain`, but for the first."""
+        return np.cumsum(self.sizes) + np.arange(1, len(self.sizes) + 1)
 
-    own: np.ndarray  # sorted hashes
+    def chain(self, values: np.ndarray, end) -> np.ndarray:
+        """The value of each token's word, with `end` before the first and after each text."""
+        inner = np.ones(len(self.places) + len(self.sizes) + 1, bool)
+        inner[self.ends] = inner[0] = False
+        chain = np.full(len(inner), end, np.result_type(values, type(end)))
+        chain[inner] = values[self.places]
+        return chain
 
-    def __len__(self) -> int:
-        return 1 + ENDINGS + len(self.own)
 
-    def of(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.own, hashes), max(0, len(self.own) - 1))
-        own = self.own[at] == hashes if len(self.own) else np.zeros(len(hashes), bool)
-        return np.where(own, 1 + ENDINGS + at, 1 + endings)
+def _rows(table: pa.Table | pa.RecordBatch) -> Iterator[dict]:
+    for at in range(table.num_rows):
+        yield {name: table.column(name)[at] for name in table.schema.names}
 
-    def chain(self, words: Words, types: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Types of all tokens of all texts with an end before the first and after each text, and where the ends are."""
-        ends = words.starts[1:] + np.arange(1, len(words.starts))
-        chain = np.zeros(len(words.places) + len(ends) + 1, np.int64)
-        inner = np.ones(len(chain), bool)
-        inner[ends] = inner[0] = False
-        chain[inner] = types[words.places]
-        return chain, ends
+
+def _gain(values: np.ndarray) -> np.ndarray:
+    return values * np.log(np.maximum(values, 1))
+
+
+def class_gains(table: np.ndarray, out: np.ndarray, into: np.ndarray, itself: np.ndarray) -> np.ndarray:
+    """How much the log likelihood of all class bigrams grows with a word's joining each class, but for a constant.
+
+    `table` counts the class bigrams without the word, `out` and `into` the classes after
+    and before it, `itself` its pairs with itself. All may have leading dimensions, one for each word.
+    """
+    base, itself = _gain(table), np.asarray(itself)[..., None]
+    rows = (_gain(table + out[..., None, :]) - base).sum(axis=-1)
+    columns = (_gain(table + into[..., :, None]) - base).sum(axis=-2)
+    both = np.diagonal(table, axis1=-2, axis2=-1)
+    corner = _gain(both + out + into + itself) - _gain(both + out) - _gain(both + into) + _gain(both)
+    left, right = table.sum(axis=-1), table.sum(axis=-2)
+    total = _gain(left + out.sum(axis=-1, keepdims=True) + into + itself) - _gain(left + into)
+    total += _gain(right + into.sum(axis=-1, keepdims=True) + out + itself) - _gain(right + out)
+    return rows + columns + corner - total
 
 
 def exchange_clusters(pairs: np.ndarray, classes: int = CLASSES, rounds: int = ROUNDS) -> np.ndarray:
@@ -69,10 +124,6 @@ def exchange_clusters(pairs: np.ndarray, classes: int = CLASSES, rounds: int = R
     label = np.zeros(len(pairs), np.int64)
     order = [t for t in np.argsort(-counts, kind="stable") if t]
     label[order] = 1 + np.arange(len(order)) % (classes - 1)
-
-    def gain(values: np.ndarray) -> np.ndarray:
-        return values * np.log(np.maximum(values, 1))
-
     member = np.eye(classes)[label]
     table = member.T @ pairs @ member
     for _ in range(rounds):
@@ -85,11 +136,7 @@ def exchange_clusters(pairs: np.ndarray, classes: int = CLASSES, rounds: int = R
             table[old] -= out
             table[:, old] -= into
             table[old, old] -= itself
-            rows, columns = gain(table + out).sum(axis=1) - gain(table).sum(axis=1), gain(table + into[:, None]).sum(axis=0) - gain(table).sum(axis=0)
-            corner = np.diag(gain(table + np.diag(out + into + itself))) - np.diag(gain(table + np.diag(out))) - np.diag(gain(table + np.diag(into))) + np.diag(gain(table))
-            left, right = table.sum(axis=1), table.sum(axis=0)
-            total = gain(left + out.sum() + into + itself) - gain(left + into) + gain(right + into.sum() + out + itself) - gain(right + out)
-            score = rows + columns + corner - total
+            score = class_gains(table, out, into, itself)
             score[0] = -np.inf
             new = int(np.argmax(score))
             new = old if score[old] >= score[new] - 1e-9 else new
@@ -103,106 +150,197 @@ def exchange_clusters(pairs: np.ndarray, classes: int = CLASSES, rounds: int = R
     return label
 
 
-def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Log10 probability of each whole text under a class bigram model learned where `training` holds.
-
-    Tokens are runs of anything but ASCII white space, A-Z in lower case, then one end
-    for each text. Words are counted exactly, over all training texts. Frequent words
-    and the ending groups of all others are put into classes by exchange clustering;
-    a token's probability is that of its class after the last class times that of the
-    word in its class, one unseen word in each class being allowed for.
+@dataclass
+class ClassModel:
+    """`words` has word, ending, n and class of every training word; `ending_classes` serve all others.
 
-    Returns doc_id, training, n_tokens, n_known (tokens seen in training), train_tokens,
-    base_score (the same text under word counts plus one) and score. A null text is
-    empty and has its end alone; a null `training` counts as false; repeated rows are
-    learned from and scored like others, and an empty table gives no rows.
+    `table` counts class bigrams, class 0 being the end of a text, and `texts` the training texts.
     """
-    spark = docs.sparkSession
-    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    parts = max(1, round(spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size) / PART))
-    part = F.spark_partition_id() * parts + F.pmod(F.xxhash64(F.col(key)), F.lit(parts)).cast("int")
-    # Stored, since word counts and texts must meet in the same part however Spark cuts the table later.
-    whole = store(docs.select(part.alias("part"), F.col(key).alias("doc_id"), F.coalesce(training, F.lit(False)).alias("training"), F.coalesce(F.col(text), F.lit("")).alias("text")))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list] = {}
+    words: DataFrame
+    ending_classes: np.ndarray
+    table: np.ndarray
+    texts: int
 
-        def merged(found: list) -> list:
-            hashes, endings, counts = map(np.concatenate, zip(*found))
-            hashes, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-            return [(hashes, endings[first], np.bincount(place, counts, len(hashes)).astype(np.int64))]
 
+def _found_classes(parts: DataFrame, words: DataFrame, tokens: int) -> tuple[DataFrame, np.ndarray]:
+    """`words` with a first class, and the classes of endings, from the bigrams of the most frequent words and all endings."""
+    own = np.array(sorted(r[0] for r in words.where(F.col("n") >= tokens * FOUNDING_SHARE).select("word").collect()), np.int64)
+    types = 1 + ENDINGS + len(own)
+
+    def type_of(hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(own, hashes), max(0, len(own) - 1))
+        return np.where(own[at] == hashes, 1 + ENDINGS + at, 1 + endings) if len(own) else 1 + endings
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(types**2, np.int64)
         for batch in batches:
-            groups, learned, texts = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False), batch.column(2).cast(pa.string())
-            for group in np.unique(groups):
-                mine = np.flatnonzero(groups == group)
-                chosen, use = texts.take(pa.array(mine)), learned[mine]
-                for start, end in slices(chosen):
-                    words, hashes, endings = hashed_words(chosen.slice(start, end - start))
-                    weights = np.repeat(use[start:end], np.diff(words.starts))
-                    counts = np.bincount(words.places, weights, len(hashes)).astype(np.int64)
-                    held[group] = merged([*held.get(group, []), (hashes, endings, counts)])
-        for group, found in held.items():
-            hashes, endings, counts = found[0]
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), group, np.int32)), *map(pa.array, (hashes, endings, counts))], names=["part", "word", "ending", "n"])
-
-    seen = store(whole.select("part", "training", "text").mapInArrow(count, "part int, word bigint, ending bigint, n bigint"))
-    words = store(seen.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")).where("n > 0"))
-    texts = whole.where("training").count()
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    total, distinct = total + texts, distinct + (texts > 0)
-    types = Types(np.array(sorted(r[0] for r in words.where(F.col("n") >= total * OWN_SHARE).select("word").collect()), np.int64))
-
-    def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(len(types) ** 2, np.int64)
-        for batch in batches:
-            found = batch.column(0).cast(pa.string())
-            for start, end in slices(found):
-                words, hashes, endings = hashed_words(found.slice(start, end - start))
-                chain, _ = types.chain(words, types.of(hashes, endings))
-                table += np.bincount(chain[:-1] * len(types) + chain[1:], minlength=len(table))
+            for row in _rows(batch):
+                chain = Part.of(row, training_only=True).chain(type_of(row["word"].values.to_numpy(), row["ending"].values.to_numpy()).astype(np.int64), 0)
+                table += np.bincount(chain[:-1] * types + chain[1:], minlength=len(table))
         filled = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(table[filled])], names=["pair", "n"])
 
-    pairs = np.zeros(len(types) ** 2)
-    summed = whole.where("training").select("text").mapInArrow(pair_counts, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    summed = parts.select("training", "size", "word", "ending", "places").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(types**2)
     pairs[summed["pair"].to_numpy()] = summed["n"].to_numpy()
-    pairs = pairs.reshape(len(types), len(types))
-    label = exchange_clusters(pairs)
-    member = np.eye(CLASSES)[label]
-    transitions, tokens = member.T @ pairs @ member, member.T @ pairs.sum(axis=0)
-    shares = (tokens + 1) / (tokens.sum() + CLASSES)
-    moves = np.log10((transitions + PRIOR * shares) / (transitions.sum(axis=1, keepdims=True) + PRIOR))
-    rare = dict(words.where(~F.col("word").isin(types.own.tolist())).groupBy("ending").count().collect())
-    vocabulary = member.T @ np.array([1, *(rare.get(e, 0) for e in range(ENDINGS)), *[1] * len(types.own)], float)
-    emitted = np.log10(tokens + vocabulary + 1)
-
-    def score(texts_of: pa.Table, counts_of: pa.Table) -> pa.Table:
-        found, order = texts_of.combine_chunks(), np.argsort(counts_of["word"].to_numpy())
-        known, known_n = counts_of["word"].to_numpy()[order], counts_of["n"].to_numpy()[order]
-        made = []
-        whole_texts = found["text"].combine_chunks().cast(pa.string())
-        for start, end in slices(whole_texts):
-            words, hashes, endings = hashed_words(whole_texts.slice(start, end - start))
-            n = known_n[np.searchsorted(known, hashes)] if len(hashes) else np.zeros(0, np.int64)
-            classes = types.of(hashes, endings)
-            chain, ends = types.chain(words, classes)
-            steps = np.concatenate([[0.0], np.cumsum(moves[label[chain[:-1]], label[chain[1:]]])])
-            moved = np.diff(np.concatenate([[0], ends])) 
-            made.append(np.c_[
-                moved, words.sums((n > 0).astype(np.int64)) + (texts > 0),
-                words.sums(np.log10((n + 1) / (total + distinct + 1))) + np.log10((texts + 1) / (total + distinct + 1)),
-                np.diff(steps[np.concatenate([[0], ends])]) + words.sums(np.log10(n + 1) - emitted[label[classes]]) + np.log10(texts + 1) - emitted[0],
+    label = exchange_clusters(pairs.reshape(types, types)).astype(np.int32)
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = label[type_of(batch.column(0).to_numpy(), batch.column(1).to_numpy())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], names=[*batch.schema.names, "class"])
+
+    return words.select("word", "ending", "n").mapInArrow(classify, "word bigint, ending int, n bigint, class int"), label[1 : 1 + ENDINGS]
+
+
+def _with_words(parts: DataFrame, words: DataFrame, ending_classes: np.ndarray, function, schema: str) -> DataFrame:
+    """`function(row, hashes, n, classes)` of each row of `parts`, with the whole corpus's count and class of each of its words."""
+    seen = parts.select(F.col("part").alias("part"), F.inline(F.arrays_zip("word", "ending")))
+    known = seen.join(words.select("word", "n", "class"), "word", "left").select("part", "word", "ending", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("class", F.lit(-1)).alias("class"))
+
+    def run(held: pa.Table, found: pa.Table) -> pa.Table:
+        order = np.argsort(found["word"].to_numpy())
+        hashes, n, classes, endings = (found[name].to_numpy()[order] for name in ("word", "n", "class", "ending"))
+        classes = np.where(classes < 0, ending_classes[endings], classes).astype(np.int64)
+        return pa.concat_tables([function(row, hashes, n, classes) for row in _rows(held.combine_chunks())])
+
+    texts = parts.select("part", "doc_id", "training", "size", "places")
+    return texts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(run, schema)
+
+
+def _neighbours(parts: DataFrame, words: DataFrame, ending_classes: np.ndarray, least: int | None) -> tuple[np.ndarray, DataFrame]:
+    """Counts of class bigrams, and for each word of `least` occurrences or more those of the classes beside it.
+
+    The latter are (word, class, slot, n): slot c counts class c after the word, `CLASSES` + c before it, and the last one
+    the word after itself.
+    """
+    width = 2 * CLASSES + 1
+
+    def count(row: dict, hashes: np.ndarray, n: np.ndarray, classes: np.ndarray) -> pa.Table:
+        part = Part.of(row, training_only=True)
+        chain = part.chain(classes, 0)
+        table = np.bincount(chain[:-1] * CLASSES + chain[1:], minlength=CLASSES**2)
+        filled = np.flatnonzero(table)
+        found = [(np.zeros(len(filled), np.int64), np.full(len(filled), -1), filled, table[filled])]
+        if least is not None:
+            often = np.flatnonzero(n >= least)
+            number = np.full(len(n), -1)
+            number[often] = np.arange(len(often))
+            own = part.chain(number, -1)
+            before, after = own[:-1], own[1:]
+            slots = np.concatenate([
+                (before * width + chain[1:])[before >= 0], (after * width + CLASSES + chain[:-1])[after >= 0],
+                (before * width + width - 1)[(before >= 0) & (before == after)],
             ])
-        columns = np.concatenate(made).T
-        result = [found["doc_id"], found["training"], *(pa.array(c.astype(np.int64)) for c in columns[:2]), pa.array(np.full(len(found), total)), *map(pa.array, columns[2:])]
-        return pa.table(result, names=["doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+            slots, times = np.unique(slots, return_counts=True)
+            at = often[slots // width]
+            found.append((hashes[at], classes[at], slots % width, times))
+        return pa.table([pa.array(np.concatenate(column), kind) for column, kind in zip(zip(*found), (pa.int64(), pa.int32(), pa.int32(), pa.int64()))], names=["word", "class", "slot", "n"])
+
+    counted = _with_words(parts, words, ending_classes, count, "word bigint, class int, slot int, n bigint")
+    counted = store(counted.groupBy("word", "class", "slot").agg(F.sum("n").alias("n")))
+    summed, table = counted.where("class < 0").toArrow(), np.zeros(CLASSES**2)
+    table[summed["slot"].to_numpy()] = summed["n"].to_numpy()
+    return table.reshape(CLASSES, CLASSES), counted.where("class >= 0")
+
+
+def best_classes(table: np.ndarray, counts: np.ndarray, old: np.ndarray) -> np.ndarray:
+    """The class that each word would move to from `old`, all others staying; `counts` has a row of slots for each word."""
+    every, itself = np.arange(len(old)), counts[:, -1]
+    out, into = counts[:, :CLASSES].copy(), counts[:, CLASSES:-1].copy()
+    out[every, old] -= itself
+    into[every, old] -= itself
+    without = np.repeat(table[None], len(old), axis=0)
+    without[every, old] -= out
+    without[every, :, old] -= into
+    without[every, old, old] -= itself
+    gains = class_gains(without, out, into, itself)
+    gains[:, 0] = -np.inf
+    new = gains.argmax(axis=1)
+    return np.where(gains[every, old] >= gains[every, new] - 1e-9, old, new)
+
+
+def _move(words: DataFrame, neighbours: DataFrame, table: np.ndarray) -> DataFrame:
+    """`words` after every word with `neighbours` has moved to its best class."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 128):
+                some = batch.slice(start, 128)
+                slots, times = some.column(2), some.column(3)
+                counts = np.zeros((len(some), 2 * CLASSES + 1))
+                row = np.repeat(np.arange(len(some)), np.diff(slots.offsets.to_numpy()))
+                counts[row, slots.flatten().to_numpy()] = times.flatten().to_numpy()
+                found = best_classes(table, counts, some.column(1).to_numpy())
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(found.astype(np.int32))], names=["word", "chosen"])
+
+    entries = neighbours.groupBy("word", "class").agg(F.collect_list(F.struct("slot", "n")).alias("found"))  # at most one for each slot
+    chosen = entries.select("word", "class", "found.slot", "found.n").mapInArrow(choose, "word bigint, chosen int")
+    return words.join(chosen, "word", "left").select("word", "ending", "n", F.coalesce("chosen", "class").alias("class"))
+
+
+def learn_classes(parts: DataFrame, least: int = LEAST, moves: int = MOVES) -> ClassModel:
+    """A class model of the training texts in `parts`, as `split_words` gives them.
+
+    The most frequent words and the ending groups of all others found the classes by
+    exchange clustering. Then every word with `least` occurrences moves to the class that suits its
+    neighbours best, all words at once, `moves` times over.
+    """
+    words = parts.select(F.inline(F.arrays_zip("word", "ending", "n"))).groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
+    words = store(words.where("n > 0"))
+    texts = parts.agg(F.coalesce(F.sum(F.size(F.filter("training", lambda x: x))), F.lit(0))).first()[0]
+    tokens = texts + words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    first, ending_classes = _found_classes(parts, words, tokens)
+    words = store(first)
+    for left in range(moves, -1, -1):
+        table, neighbours = _neighbours(parts, words, ending_classes, least if left else None)
+        if left:
+            words = store(_move(words, neighbours, table))
+    return ClassModel(words, ending_classes, table, texts)
+
+
+def score_parts(parts: DataFrame, model: ClassModel) -> DataFrame:
+    """Scores of all texts in `parts`; see `score_documents`."""
+    texts, table, vocabulary = model.texts, model.table, np.zeros(CLASSES)
+    vocabulary[0], total, distinct = 1, texts, int(texts > 0)
+    for row in model.words.groupBy("class").agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect():
+        vocabulary[row["class"]], total, distinct = row["words"], total + row["n"], distinct + row["words"]
+    shares = (table.sum(axis=0) + 1) / (table.sum() + CLASSES)
+    steps = np.log10((table + PRIOR * shares) / (table.sum(axis=1, keepdims=True) + PRIOR))
+    emitted = np.log10(table.sum(axis=0) + vocabulary + 1)
+    key = parts.schema["doc_id"].dataType.elementType.simpleString()
+
+    def score(row: dict, hashes: np.ndarray, n: np.ndarray, classes: np.ndarray) -> pa.Table:
+        part = Part.of(row, training_only=False)
+        chain, counts, ends = part.chain(classes, 0), part.chain(n, texts)[1:], np.concatenate([[0], part.ends])
+
+        def sums(values: np.ndarray) -> np.ndarray:
+            return np.diff(np.concatenate([[0], np.cumsum(values)])[ends])
+
+        scores = sums(steps[chain[:-1], chain[1:]] + np.log10(counts + 1) - emitted[chain[1:]])
+        columns = [np.diff(ends), sums(counts > 0), np.full(len(part.sizes), total), sums(np.log10((counts + 1) / (total + distinct + 1))), scores]
+        return pa.table([row["doc_id"].values, row["training"].values, *map(pa.array, columns)], names=["doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    schema = f"doc_id {key}, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    return _with_words(parts, model.words, model.ending_classes, score, schema)
 
-    looked_up = seen.select("part", "word").join(words.select("word", "n"), "word", "left").select("part", "word", F.coalesce("n", F.lit(0)).alias("n"))
-    key_type = whole.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {key_type}, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
 
-    def scored(texts_of: pa.Table, counts_of: pa.Table) -> pa.Table:
-        return score(texts_of, counts_of) if len(texts_of) else pa.schema([]).empty_table()
+def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Log10 probability of each whole text under a class bigram model learned where `training` holds.
 
-    return whole.groupBy("part").cogroup(looked_up.groupBy("part")).applyInArrow(scored, schema)
+    Tokens are runs of anything but ASCII white space, A-Z in lower case, then one end
+    for each text. Words are counted exactly, over all training texts, and put into
+    classes by exchange clustering; those seen less than `LEAST` times go by their endings.
+    A token's probability is that of its class after the last class times that of the
+    word in its class, one unseen word in each class being allowed for.
+
+    Returns doc_id, training, n_tokens, n_known (tokens seen in training), train_tokens,
+    base_score (the same text under word counts plus one) and score. A null text is
+    empty and has its end alone; a null `training` counts as false; repeated rows are
+    learned from and scored like others, and an empty table gives no rows.
+    """
+    whole = docs.select(F.col(key).alias("doc_id"), F.coalesce(training, F.lit(False)).alias("training"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    # Stored, since word numbers must mean the same however Spark cuts the table later.
+    parts = store(split_words(whole))
+    return score_parts(parts, learn_classes(parts))
