@@ -139,7 +139,7 @@ def test_class_scores_equal_a_walk_through_each_text(spark):
     rows = [(n, rng.choice([None, "", "  "]) if n % 9 == 0 else " ".join(rng.choice("abcdefgh") * rng.randint(1, 4) for _ in range(n))) for n in range(60)]
     docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING").select("doc_id", (F.col("doc_id") % 4 > 0).alias("training"), F.coalesce("text", F.lit("")).alias("text"))
     parts = store(split_words(docs.repartition(3)))
-    model = learn_classes(parts, least=5)
+    model, classed_parts = learn_classes(parts, least=5)
     hashes = {word: xxhash.xxh3_64_intdigest(word) for _, text in rows for word in (text or "").split()}
     known = {r.word % 2**64: (r.n, r["class"]) for r in model.words.collect()}
     counts = Counter(w for n, text in rows if n % 4 for w in (text or "").split())
@@ -153,7 +153,7 @@ def test_class_scores_equal_a_walk_through_each_text(spark):
     moves, into = Counter(pair for chain in learned for pair in zip(chain, chain[1:])), Counter(c for chain in learned for c in chain[1:])
     left, size = Counter(c for chain in learned for c in chain[:-1]), Counter([0, *(c for _, c in known.values())])
     total = sum(into.values())
-    for row in score_parts(parts, model).collect():
+    for row in score_parts(classed_parts, model).collect():
         expected, last = 0.0, 0
         for word in [*(rows[row.doc_id][1] or "").split(), None]:
             now, n = (0, len(learned)) if word is None else (classed(word), counts[word])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +21,10 @@ LEAST = 20
 ENDINGS = 256
 #: A word that makes up this share of all tokens helps to found the classes, so there are at most as many as its inverse.
 FOUNDING_SHARE = 1 / 1000
-#: Classes, rounds of exchanges that found them, and rounds in which all words of `LEAST` occurrences move.
-CLASSES, ROUNDS, MOVES = 48, 12, 1
+#: Classes, and rounds of exchanges that found them.
+CLASSES, ROUNDS = 48, 12
+#: Bits that tell tasks which words choose their class, two megabytes in all.
+BITMAP = 1 << 24
 #: Weight of the class shares in the smoothed transitions.
 PRIOR = 5.0
 
@@ -163,86 +165,72 @@ class ClassModel:
     texts: int
 
 
-def _found_classes(parts: DataFrame, words: DataFrame, tokens: int) -> tuple[DataFrame, np.ndarray]:
-    """`words` with a first class, and the classes of endings, from the bigrams of the most frequent words and all endings."""
-    own = np.array(sorted(r[0] for r in words.where(F.col("n") >= tokens * FOUNDING_SHARE).select("word").collect()), np.int64)
-    types = 1 + ENDINGS + len(own)
-
-    def type_of(hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(own, hashes), max(0, len(own) - 1))
-        return np.where(own[at] == hashes, 1 + ENDINGS + at, 1 + endings) if len(own) else 1 + endings
+def _bigrams(parts: DataFrame, types: int, type_of: Callable[[dict], np.ndarray]) -> np.ndarray:
+    """How often each type follows each other one in training texts; `type_of` gives those of a row's words, and 0 is a text's end."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(types**2, np.int64)
         for batch in batches:
             for row in _rows(batch):
-                chain = Part.of(row, training_only=True).chain(type_of(row["word"].values.to_numpy(), row["ending"].values.to_numpy()).astype(np.int64), 0)
+                chain = Part.of(row, training_only=True).chain(type_of(row).astype(np.int64), 0)
                 table += np.bincount(chain[:-1] * types + chain[1:], minlength=len(table))
         filled = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(table[filled])], names=["pair", "n"])
 
-    summed = parts.select("training", "size", "word", "ending", "places").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros(types**2)
+    summed, pairs = parts.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow(), np.zeros(types**2)
     pairs[summed["pair"].to_numpy()] = summed["n"].to_numpy()
-    label = exchange_clusters(pairs.reshape(types, types)).astype(np.int32)
+    return pairs.reshape(types, types)
 
-    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = label[type_of(batch.column(0).to_numpy(), batch.column(1).to_numpy())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], names=[*batch.schema.names, "class"])
-
-    return words.select("word", "ending", "n").mapInArrow(classify, "word bigint, ending int, n bigint, class int"), label[1 : 1 + ENDINGS]
 
+def _found_classes(parts: DataFrame, words: DataFrame, tokens: int) -> tuple[Callable[[np.ndarray, np.ndarray], np.ndarray], np.ndarray]:
+    """A function from hashes and endings of words to their first classes, and the classes of all endings.
 
-def _with_words(parts: DataFrame, words: DataFrame, ending_classes: np.ndarray, function, schema: str) -> DataFrame:
-    """`function(row, hashes, n, classes)` of each row of `parts`, with the whole corpus's count and class of each of its words."""
-    seen = parts.select(F.col("part").alias("part"), F.inline(F.arrays_zip("word", "ending")))
-    known = seen.join(words.select("word", "n", "class"), "word", "left").select("part", "word", "ending", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("class", F.lit(-1)).alias("class"))
+    They are made from the bigrams of the most frequent words and of the endings of all others."""
+    own = np.array(sorted(r[0] for r in words.where(F.col("n") >= tokens * FOUNDING_SHARE).select("word").collect()), np.int64)
 
-    def run(held: pa.Table, found: pa.Table) -> pa.Table:
-        order = np.argsort(found["word"].to_numpy())
-        hashes, n, classes, endings = (found[name].to_numpy()[order] for name in ("word", "n", "class", "ending"))
-        classes = np.where(classes < 0, ending_classes[endings], classes).astype(np.int64)
-        return pa.concat_tables([function(row, hashes, n, classes) for row in _rows(held.combine_chunks())])
+    def type_of(hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(own, hashes), max(0, len(own) - 1))
+        return np.where(own[at] == hashes, 1 + ENDINGS + at, 1 + endings) if len(own) else 1 + endings
 
-    texts = parts.select("part", "doc_id", "training", "size", "places")
-    return texts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(run, schema)
+    pairs = _bigrams(parts.select("training", "size", "word", "ending", "places"), 1 + ENDINGS + len(own), lambda row: type_of(row["word"].values.to_numpy(), row["ending"].values.to_numpy()))
+    label = exchange_clusters(pairs)
+    return lambda hashes, endings: label[type_of(hashes, endings)], label[1 : 1 + ENDINGS]
 
 
-def _neighbours(parts: DataFrame, words: DataFrame, ending_classes: np.ndarray, least: int | None) -> tuple[np.ndarray, DataFrame]:
-    """Counts of class bigrams, and for each word of `least` occurrences or more those of the classes beside it.
+def _neighbours(parts: DataFrame, words: DataFrame, classify: Callable) -> tuple[np.ndarray, DataFrame]:
+    """Counts of class bigrams, and for each of `words` those of the classes beside it, as (word, slot, n).
 
-    The latter are (word, class, slot, n): slot c counts class c after the word, `CLASSES` + c before it, and the last one
-    the word after itself.
+    Slot c counts class c after the word, `CLASSES` + c before it, and the last one the word
+    after itself. Tasks know `words` by a bitmap of fixed size, so a few others may be among them.
     """
-    width = 2 * CLASSES + 1
+    width, places = 2 * CLASSES + 1, F.col("word").bitwiseAND(BITMAP - 1)
+    marked = words.groupBy(F.shiftright(places, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(word & 63 as int))")).alias("bits")).toArrow()
+    bitmap = np.zeros(BITMAP // 64, np.int64)
+    bitmap[marked["at"].to_numpy()] = marked["bits"].to_numpy()
 
-    def count(row: dict, hashes: np.ndarray, n: np.ndarray, classes: np.ndarray) -> pa.Table:
-        part = Part.of(row, training_only=True)
-        chain = part.chain(classes, 0)
-        table = np.bincount(chain[:-1] * CLASSES + chain[1:], minlength=CLASSES**2)
-        filled = np.flatnonzero(table)
-        found = [(np.zeros(len(filled), np.int64), np.full(len(filled), -1), filled, table[filled])]
-        if least is not None:
-            often = np.flatnonzero(n >= least)
-            number = np.full(len(n), -1)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in _rows(batch)):
+            part, hashes = Part.of(row, training_only=True), row["word"].values.to_numpy()
+            chain = part.chain(classify(hashes, row["ending"].values.to_numpy()), 0)
+            table = np.bincount(chain[:-1] * CLASSES + chain[1:], minlength=CLASSES**2)
+            filled = np.flatnonzero(table)
+            often = np.flatnonzero(bitmap[(hashes & (BITMAP - 1)) >> 6] >> (hashes & 63) & 1)
+            number = np.full(len(hashes), -1)
             number[often] = np.arange(len(often))
             own = part.chain(number, -1)
             before, after = own[:-1], own[1:]
-            slots = np.concatenate([
+            slots, times = np.unique(np.concatenate([
                 (before * width + chain[1:])[before >= 0], (after * width + CLASSES + chain[:-1])[after >= 0],
                 (before * width + width - 1)[(before >= 0) & (before == after)],
-            ])
-            slots, times = np.unique(slots, return_counts=True)
-            at = often[slots // width]
-            found.append((hashes[at], classes[at], slots % width, times))
-        return pa.table([pa.array(np.concatenate(column), kind) for column, kind in zip(zip(*found), (pa.int64(), pa.int32(), pa.int32(), pa.int64()))], names=["word", "class", "slot", "n"])
+            ]), return_counts=True)
+            columns = [np.r_[np.zeros(len(filled), np.int64), hashes[often[slots // width]]], np.r_[-1 - filled, slots % width].astype(np.int32), np.r_[table[filled], times]]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["word", "slot", "n"])
 
-    counted = _with_words(parts, words, ending_classes, count, "word bigint, class int, slot int, n bigint")
-    counted = store(counted.groupBy("word", "class", "slot").agg(F.sum("n").alias("n")))
-    summed, table = counted.where("class < 0").toArrow(), np.zeros(CLASSES**2)
-    table[summed["slot"].to_numpy()] = summed["n"].to_numpy()
-    return table.reshape(CLASSES, CLASSES), counted.where("class >= 0")
+    counted = parts.select("training", "size", "word", "ending", "places").mapInArrow(count, "word bigint, slot int, n bigint")
+    counted = store(counted.groupBy("word", "slot").agg(F.sum("n").alias("n")))
+    summed, table = counted.where("slot < 0").toArrow(), np.zeros(CLASSES**2)  # class bigrams have slots below 0
+    table[-1 - summed["slot"].to_numpy()] = summed["n"].to_numpy()
+    return table.reshape(CLASSES, CLASSES), counted.where("slot >= 0")
 
 
 def best_classes(table: np.ndarray, counts: np.ndarray, old: np.ndarray) -> np.ndarray:
@@ -261,47 +249,71 @@ def best_classes(table: np.ndarray, counts: np.ndarray, old: np.ndarray) -> np.n
     return np.where(gains[every, old] >= gains[every, new] - 1e-9, old, new)
 
 
-def _move(words: DataFrame, neighbours: DataFrame, table: np.ndarray) -> DataFrame:
-    """`words` after every word with `neighbours` has moved to its best class."""
+def _moved(words: DataFrame, neighbours: DataFrame, table: np.ndarray, classify: Callable, least: int) -> DataFrame:
+    """`words` with their classes, after each one of `least` occurrences has moved to its best class."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 128):
                 some = batch.slice(start, 128)
-                slots, times = some.column(2), some.column(3)
+                classes, often = classify(some.column(0).to_numpy(), some.column(1).to_numpy()), some.column(2).to_numpy() >= least
+                slots, times = some.column(3), some.column(4)
                 counts = np.zeros((len(some), 2 * CLASSES + 1))
-                row = np.repeat(np.arange(len(some)), np.diff(slots.offsets.to_numpy()))
+                row = np.repeat(np.arange(len(some)), slots.value_lengths().fill_null(0).to_numpy())
                 counts[row, slots.flatten().to_numpy()] = times.flatten().to_numpy()
-                found = best_classes(table, counts, some.column(1).to_numpy())
-                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(found.astype(np.int32))], names=["word", "chosen"])
+                if often.any():
+                    classes[often] = best_classes(table, counts[often], classes[often])
+                yield pa.RecordBatch.from_arrays([*some.columns[:3], pa.array(classes.astype(np.int32))], names=["word", "ending", "n", "class"])
+
+    beside = neighbours.groupBy("word").agg(F.collect_list(F.struct("slot", "n")).alias("found"))  # at most one for each slot
+    return words.join(beside, "word", "left").select("word", "ending", "n", F.col("found.slot").alias("slots"), F.col("found.n").alias("times")).mapInArrow(
+        choose, "word bigint, ending int, n bigint, class int"
+    )
+
+
+def _with_classes(parts: DataFrame, words: DataFrame, ending_classes: np.ndarray) -> DataFrame:
+    """`parts` with the whole corpus's count, `n`, and the class of each word.
+
+    Most words of a text occur in one part only and go by their ending, so only others are sent back to the parts."""
+    usual = F.get(F.lit(ending_classes.tolist()), F.col("ending"))
+    known = words.select("word", F.col("n").alias("total"), "class", (F.col("class") != usual).alias("own"))
+    seen = parts.select(F.col("part").alias("part"), F.posexplode(F.arrays_zip("word", "n")).alias("at", "found")).select("part", "at", "found.word", "found.n")
+    changed = seen.join(known, "word").where("own or total != n").select("part", "at", "total", "class")
+
+    def run(held: pa.Table, changed: pa.Table) -> pa.Table:
+        (row,) = _rows(held.combine_chunks())
+        n, classes = row["n"].values.to_numpy().copy(), ending_classes[row["ending"].values.to_numpy()].astype(np.int32)
+        at = changed["at"].to_numpy()
+        n[at], classes[at] = changed["total"].to_numpy(), changed["class"].to_numpy()
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(n)], pa.int32()), pa.array(values)) for values in (n, classes)]
+        return pa.table([*(held[name] for name in ("doc_id", "training", "size", "places")), *lists], names=["doc_id", "training", "size", "places", "n", "class"])
 
-    entries = neighbours.groupBy("word", "class").agg(F.collect_list(F.struct("slot", "n")).alias("found"))  # at most one for each slot
-    chosen = entries.select("word", "class", "found.slot", "found.n").mapInArrow(choose, "word bigint, chosen int")
-    return words.join(chosen, "word", "left").select("word", "ending", "n", F.coalesce("chosen", "class").alias("class"))
+    texts = parts.select("part", "doc_id", "training", "size", "ending", "n", "places")
+    key = parts.schema["doc_id"].dataType.simpleString()
+    return texts.groupBy("part").cogroup(changed.groupBy("part")).applyInArrow(run, f"doc_id {key}, training array<boolean>, size array<int>, places binary, n array<bigint>, class array<int>")
 
 
-def learn_classes(parts: DataFrame, least: int = LEAST, moves: int = MOVES) -> ClassModel:
-    """A class model of the training texts in `parts`, as `split_words` gives them.
+def learn_classes(parts: DataFrame, least: int = LEAST) -> tuple[ClassModel, DataFrame]:
+    """A class model of the training texts in `parts`, as `split_words` gives them, and all parts with the classes of their words.
 
     The most frequent words and the ending groups of all others found the classes by
     exchange clustering. Then every word with `least` occurrences moves to the class that suits its
-    neighbours best, all words at once, `moves` times over.
+    neighbours best, all words at once.
     """
-    words = parts.select(F.inline(F.arrays_zip("word", "ending", "n"))).groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
-    words = store(words.where("n > 0"))
+    words = parts.select(F.inline(F.arrays_zip("word", "ending", "n"))).where("n > 0").groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
+    words = store(words)
     texts = parts.agg(F.coalesce(F.sum(F.size(F.filter("training", lambda x: x))), F.lit(0))).first()[0]
     tokens = texts + words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    first, ending_classes = _found_classes(parts, words, tokens)
-    words = store(first)
-    for left in range(moves, -1, -1):
-        table, neighbours = _neighbours(parts, words, ending_classes, least if left else None)
-        if left:
-            words = store(_move(words, neighbours, table))
-    return ClassModel(words, ending_classes, table, texts)
+    classify, ending_classes = _found_classes(parts, words, tokens)
+    table, neighbours = _neighbours(parts, words.where(F.col("n") >= least), classify)
+    words = store(_moved(words, neighbours, table, classify, least))
+    classed = store(_with_classes(parts, words, ending_classes))
+    table = _bigrams(classed.select("training", "size", "places", "class"), CLASSES, lambda row: row["class"].values.to_numpy())
+    return ClassModel(words, ending_classes, table, texts), classed
 
 
 def score_parts(parts: DataFrame, model: ClassModel) -> DataFrame:
-    """Scores of all texts in `parts`; see `score_documents`."""
+    """Scores of all texts in `parts`, as `learn_classes` returns them; see `score_documents`."""
     texts, table, vocabulary = model.texts, model.table, np.zeros(CLASSES)
     vocabulary[0], total, distinct = 1, texts, int(texts > 0)
     for row in model.words.groupBy("class").agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect():
@@ -311,8 +323,8 @@ def score_parts(parts: DataFrame, model: ClassModel) -> DataFrame:
     emitted = np.log10(table.sum(axis=0) + vocabulary + 1)
     key = parts.schema["doc_id"].dataType.elementType.simpleString()
 
-    def score(row: dict, hashes: np.ndarray, n: np.ndarray, classes: np.ndarray) -> pa.Table:
-        part = Part.of(row, training_only=False)
+    def score(row: dict) -> pa.RecordBatch:
+        part, n, classes = Part.of(row, training_only=False), row["n"].values.to_numpy(), row["class"].values.to_numpy()
         chain, counts, ends = part.chain(classes, 0), part.chain(n, texts)[1:], np.concatenate([[0], part.ends])
 
         def sums(values: np.ndarray) -> np.ndarray:
@@ -320,10 +332,10 @@ def score_parts(parts: DataFrame, model: ClassModel) -> DataFrame:
 
         scores = sums(steps[chain[:-1], chain[1:]] + np.log10(counts + 1) - emitted[chain[1:]])
         columns = [np.diff(ends), sums(counts > 0), np.full(len(part.sizes), total), sums(np.log10((counts + 1) / (total + distinct + 1))), scores]
-        return pa.table([row["doc_id"].values, row["training"].values, *map(pa.array, columns)], names=["doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        return pa.RecordBatch.from_arrays([row["doc_id"].values, row["training"].values, *map(pa.array, columns)], names=["doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     schema = f"doc_id {key}, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return _with_words(parts, model.words, model.ending_classes, score, schema)
+    return parts.mapInArrow(lambda batches: (score(row) for batch in batches for row in _rows(batch)), schema)
 
 
 def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -343,4 +355,5 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     whole = docs.select(F.col(key).alias("doc_id"), F.coalesce(training, F.lit(False)).alias("training"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     # Stored, since word numbers must mean the same however Spark cuts the table later.
     parts = store(split_words(whole))
-    return score_parts(parts, learn_classes(parts))
+    model, classed = learn_classes(parts)
+    return score_parts(classed, model)
