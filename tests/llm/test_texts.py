@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
 import xxhash
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickflow.llm.byte_bpe import PATTERN, decode_ids, encode_texts, read_ranks
-from tickflow.llm.class_model import CLASSES, PRIOR, best_classes, learn_classes, score_documents, score_parts, split_words
+from tickflow.llm.class_model import BESIDE, CLASSES, PRIOR, _neighbours, best_classes, learn_classes, score_documents, score_parts, split_words
 from tickflow.llm.language_id import SuffixAutomaton, identify_languages, learn_languages
 from tickflow.llm.html_blocks import text_blocks
 from tickflow.llm.main_text import content_blocks, evidence, main_text
@@ -176,6 +177,24 @@ def test_class_scores_do_not_depend_on_how_rows_are_cut(spark, tmp_path):
         spark.conf.set(setting, size)
 
 
+def test_large_rows_are_stored_in_small_groups(spark):
+    rows = spark.range(0, 60, 1, 1).select(F.expr("transform(sequence(1, 200000), x -> xxhash64(id, x))").alias("numbers"))
+    stored = store(rows, large_rows=True)
+    groups = [file.metadata.row_group(k) for file in (pq.ParquetFile(f.removeprefix("file:")) for f in stored.inputFiles()) for k in range(file.num_row_groups)]
+    assert sum(group.num_rows for group in groups) == stored.count() == 60
+    assert max(group.total_byte_size for group in groups) < 24 << 20
+
+
+def test_counts_beside_frequent_words_are_whole(spark):
+    text = " ".join(["often", "so"] * 700)
+    docs = spark.createDataFrame([(1, True, text), (2, True, text)], "doc_id BIGINT, training BOOLEAN, text STRING").coalesce(1)
+    parts = store(split_words(docs), large_rows=True)
+    words = parts.select(F.explode("word").alias("word"))
+    found = _neighbours(parts, words, lambda hashes, endings: np.full(len(hashes), 3)).collect()
+    totals = sorted(np.frombuffer(b"".join(bytes(r.beside) for r in found if r.word == word), BESIDE)["n"].sum() for word in {r.word for r in found})
+    assert totals == [2800, 2800]  # each of 1400 occurrences has a class on both sides
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     page = """<html><head><title>T</title><script>var a = "<p>no</p>"</script></head><body><header><a href=/>Home</a></header>
     <div class="cookie-notice">We use cookies</div><div id="content"><h1>Head &amp; line</h1><p>First

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -27,13 +28,29 @@ CLASSES, ROUNDS = 48, 12
 BITMAP = 1 << 24
 #: Weight of the class shares in the smoothed transitions.
 PRIOR = 5.0
+#: How often a class stands beside a word, as `_neighbours` packs it; larger counts take several items.
+BESIDE = np.dtype([("slot", "u1"), ("n", "u1")])
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Small numbers in little room: all first bytes, then all second ones and so on, compressed."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: pa.Scalar, length: int, kind: type) -> np.ndarray:
+    """The `length` numbers of type `kind` that `packed` made `data` of."""
+    size = np.dtype(kind).itemsize
+    if not length:
+        return np.zeros(0, kind)
+    planes = np.frombuffer(pa.decompress(data.as_buffer(), length * size, "zstd"), np.uint8).reshape(size, length)
+    return np.ascontiguousarray(planes.T).view(kind)[:, 0]
 
 
 def split_words(docs: DataFrame) -> DataFrame:
     """The texts of `docs` (doc_id, training, text) as numbers, one row for about ten megabytes of text.
 
-    `places` holds, text after text, each token's place in `word`, the sorted hashes of
-    the distinct words; `ending` is their ending group and `n` how often training texts have them.
+    `places` holds, text after text, each token's place in `word`, the hashes of the distinct
+    words, frequent ones first; `ending` is their ending group and `n` how often training texts have them.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,13 +62,17 @@ def split_words(docs: DataFrame) -> DataFrame:
                 hashes = np.array([xxhash.xxh3_64_intdigest(word) for word in found.distinct], np.uint64).view(np.int64)
                 endings = np.array([xxhash.xxh3_64_intdigest(word.rstrip(".,;:!?|\"')")[-3:]) % ENDINGS for word in found.distinct], np.int32)
                 hashes, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-                places, sizes = place[found.places].astype(np.int32), np.diff(found.starts).astype(np.int32)
+                places, sizes = place[found.places], np.diff(found.starts).astype(np.int32)
+                order = np.argsort(-np.bincount(places, minlength=len(hashes)), kind="stable")
+                rank = np.empty(len(order), np.int32)
+                rank[order] = np.arange(len(order))
+                places, hashes, first = rank[places], hashes[order], first[order]
                 training = batch.column(1).slice(start, end - start)
                 learned = np.repeat(training.to_numpy(zero_copy_only=False), sizes)
                 counts = np.bincount(places[learned], minlength=len(hashes))
                 lists = [batch.column(0).slice(start, end - start), training, *map(pa.array, (sizes, hashes, endings[first], counts))]
                 columns = [pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for values in lists]
-                yield pa.RecordBatch.from_arrays([pa.array([part]), *columns, pa.array([places.tobytes()])], names=["part", "doc_id", "training", "size", "word", "ending", "n", "places"])
+                yield pa.RecordBatch.from_arrays([pa.array([part]), *columns, pa.array([packed(places)])], names=["part", "doc_id", "training", "size", "word", "ending", "n", "places"])
                 part += 1
 
     key = docs.schema["doc_id"].dataType.simpleString()
@@ -62,14 +83,16 @@ def split_words(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Part:
-    """Tokens of some texts: places of their words, and the number of tokens in each text."""
+    """Tokens of some texts: places of their words, or their classes, and the number of tokens in each text."""
 
     places: np.ndarray
     sizes: np.ndarray
 
     @staticmethod
     def of(row: dict, training_only: bool) -> Part:
-        places, sizes = np.frombuffer(row["places"].as_py(), np.int32), row["size"].values.to_numpy()
+        sizes = row["size"].values.to_numpy()
+        name, kind = ("classes", np.uint8) if "classes" in row else ("places", np.int32)
+        places = unpacked(row[name], int(sizes.sum()), kind)
         if training_only:
             learned = row["training"].values.to_numpy(zero_copy_only=False)
             places, sizes = places[np.repeat(learned, sizes)], sizes[learned]
@@ -182,8 +205,8 @@ def _bigrams(parts: DataFrame, types: int, type_of: Callable[[dict], np.ndarray]
     return pairs.reshape(types, types)
 
 
-def _found_classes(parts: DataFrame, words: DataFrame, tokens: int) -> tuple[Callable[[np.ndarray, np.ndarray], np.ndarray], np.ndarray]:
-    """A function from hashes and endings of words to their first classes, and the classes of all endings.
+def _found_classes(parts: DataFrame, words: DataFrame, tokens: int) -> tuple[Callable[[np.ndarray, np.ndarray], np.ndarray], np.ndarray, np.ndarray]:
+    """A function from hashes and endings of words to their first classes, the classes of all endings, and the counts of class bigrams.
 
     They are made from the bigrams of the most frequent words and of the endings of all others."""
     own = np.array(sorted(r[0] for r in words.where(F.col("n") >= tokens * FOUNDING_SHARE).select("word").collect()), np.int64)
@@ -194,14 +217,15 @@ def _found_classes(parts: DataFrame, words: DataFrame, tokens: int) -> tuple[Cal
 
     pairs = _bigrams(parts.select("training", "size", "word", "ending", "places"), 1 + ENDINGS + len(own), lambda row: type_of(row["word"].values.to_numpy(), row["ending"].values.to_numpy()))
     label = exchange_clusters(pairs)
-    return lambda hashes, endings: label[type_of(hashes, endings)], label[1 : 1 + ENDINGS]
+    member = np.eye(CLASSES)[label]
+    return lambda hashes, endings: label[type_of(hashes, endings)], label[1 : 1 + ENDINGS], member.T @ pairs @ member
 
 
-def _neighbours(parts: DataFrame, words: DataFrame, classify: Callable) -> tuple[np.ndarray, DataFrame]:
-    """Counts of class bigrams, and for each of `words` those of the classes beside it, as (word, slot, n).
+def _neighbours(parts: DataFrame, words: DataFrame, classify: Callable) -> DataFrame:
+    """For each of `words` the classes beside it, as (word, beside) with one row for each part that has the word.
 
-    Slot c counts class c after the word, `CLASSES` + c before it, and the last one the word
-    after itself. Tasks know `words` by a bitmap of fixed size, so a few others may be among them.
+    `beside` holds `BESIDE` items: slot c counts class c after the word, `CLASSES` + c before it, and the last one
+    the word after itself. Tasks know `words` by a bitmap of fixed size, so a few others may be among them.
     """
     width, places = 2 * CLASSES + 1, F.col("word").bitwiseAND(BITMAP - 1)
     marked = words.groupBy(F.shiftright(places, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(word & 63 as int))")).alias("bits")).toArrow()
@@ -212,8 +236,6 @@ def _neighbours(parts: DataFrame, words: DataFrame, classify: Callable) -> tuple
         for row in (row for batch in batches for row in _rows(batch)):
             part, hashes = Part.of(row, training_only=True), row["word"].values.to_numpy()
             chain = part.chain(classify(hashes, row["ending"].values.to_numpy()), 0)
-            table = np.bincount(chain[:-1] * CLASSES + chain[1:], minlength=CLASSES**2)
-            filled = np.flatnonzero(table)
             often = np.flatnonzero(bitmap[(hashes & (BITMAP - 1)) >> 6] >> (hashes & 63) & 1)
             number = np.full(len(hashes), -1)
             number[often] = np.arange(len(often))
@@ -223,14 +245,16 @@ def _neighbours(parts: DataFrame, words: DataFrame, classify: Callable) -> tuple
                 (before * width + chain[1:])[before >= 0], (after * width + CLASSES + chain[:-1])[after >= 0],
                 (before * width + width - 1)[(before >= 0) & (before == after)],
             ]), return_counts=True)
-            columns = [np.r_[np.zeros(len(filled), np.int64), hashes[often[slots // width]]], np.r_[-1 - filled, slots % width].astype(np.int32), np.r_[table[filled], times]]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["word", "slot", "n"])
+            items = (times + 254) // 255
+            last, slots = np.cumsum(items) - 1, np.repeat(slots, items)
+            beside = np.full(len(slots), 255, BESIDE)
+            beside["slot"], beside["n"][last] = slots % width, times - 255 * (items - 1)
+            found, starts = np.unique(slots // width, return_index=True)
+            ends = (np.r_[starts, len(slots)] * BESIDE.itemsize).astype(np.int32)
+            lists = pa.Array.from_buffers(pa.binary(), len(found), [None, pa.py_buffer(ends), pa.py_buffer(beside.tobytes())])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[often[found]]), lists], names=["word", "beside"])
 
-    counted = parts.select("training", "size", "word", "ending", "places").mapInArrow(count, "word bigint, slot int, n bigint")
-    counted = store(counted.groupBy("word", "slot").agg(F.sum("n").alias("n")))
-    summed, table = counted.where("slot < 0").toArrow(), np.zeros(CLASSES**2)  # class bigrams have slots below 0
-    table[-1 - summed["slot"].to_numpy()] = summed["n"].to_numpy()
-    return table.reshape(CLASSES, CLASSES), counted.where("slot >= 0")
+    return parts.select("training", "size", "word", "ending", "places").mapInArrow(count, "word bigint, beside binary")
 
 
 def best_classes(table: np.ndarray, counts: np.ndarray, old: np.ndarray) -> np.ndarray:
@@ -257,22 +281,22 @@ def _moved(words: DataFrame, neighbours: DataFrame, table: np.ndarray, classify:
             for start in range(0, batch.num_rows, 128):
                 some = batch.slice(start, 128)
                 classes, often = classify(some.column(0).to_numpy(), some.column(1).to_numpy()), some.column(2).to_numpy() >= least
-                slots, times = some.column(3), some.column(4)
-                counts = np.zeros((len(some), 2 * CLASSES + 1))
-                row = np.repeat(np.arange(len(some)), slots.value_lengths().fill_null(0).to_numpy())
-                counts[row, slots.flatten().to_numpy()] = times.flatten().to_numpy()
+                lists, width = some.column(3).flatten(), 2 * CLASSES + 1
+                row = np.repeat(np.arange(len(some)), some.column(3).value_lengths().fill_null(0).to_numpy())
+                row = np.repeat(row, pc.binary_length(lists).to_numpy() // BESIDE.itemsize)
+                beside = np.frombuffer(b"".join(lists.to_pylist()), BESIDE)
+                counts = np.bincount(row * width + beside["slot"], beside["n"], len(some) * width).reshape(-1, width)
                 if often.any():
                     classes[often] = best_classes(table, counts[often], classes[often])
                 yield pa.RecordBatch.from_arrays([*some.columns[:3], pa.array(classes.astype(np.int32))], names=["word", "ending", "n", "class"])
 
-    beside = neighbours.groupBy("word").agg(F.collect_list(F.struct("slot", "n")).alias("found"))  # at most one for each slot
-    return words.join(beside, "word", "left").select("word", "ending", "n", F.col("found.slot").alias("slots"), F.col("found.n").alias("times")).mapInArrow(
-        choose, "word bigint, ending int, n bigint, class int"
-    )
+    beside = neighbours.groupBy("word").agg(F.collect_list("beside").alias("beside"))  # one small row for each part
+    return words.join(beside, "word", "left").select("word", "ending", "n", "beside").mapInArrow(choose, "word bigint, ending int, n bigint, class int")
 
 
 def _with_classes(parts: DataFrame, words: DataFrame, ending_classes: np.ndarray) -> DataFrame:
-    """`parts` with the whole corpus's count, `n`, and the class of each word.
+    """The texts of `parts` as the classes of their tokens, with the number of tokens `known` from training texts
+    and `weight`, the sum of log10(n + 1) over the tokens, where n is the count in all training texts.
 
     Most words of a text occur in one part only and go by their ending, so only others are sent back to the parts."""
     usual = F.get(F.lit(ending_classes.tolist()), F.col("ending"))
@@ -282,19 +306,22 @@ def _with_classes(parts: DataFrame, words: DataFrame, ending_classes: np.ndarray
 
     def run(held: pa.Table, changed: pa.Table) -> pa.Table:
         (row,) = _rows(held.combine_chunks())
-        n, classes = row["n"].values.to_numpy().copy(), ending_classes[row["ending"].values.to_numpy()].astype(np.int32)
+        n, classes = row["n"].values.to_numpy().copy(), ending_classes[row["ending"].values.to_numpy()].astype(np.uint8)
         at = changed["at"].to_numpy()
         n[at], classes[at] = changed["total"].to_numpy(), changed["class"].to_numpy()
-        lists = [pa.ListArray.from_arrays(pa.array([0, len(n)], pa.int32()), pa.array(values)) for values in (n, classes)]
-        return pa.table([*(held[name] for name in ("doc_id", "training", "size", "places")), *lists], names=["doc_id", "training", "size", "places", "n", "class"])
+        part = Part.of(row, training_only=False)
+        ends = np.r_[0, np.cumsum(part.sizes)]
+        sums = [np.diff(np.r_[0, np.cumsum(values[part.places])][ends]) for values in ((n > 0).astype(np.int64), np.log10(n + 1))]
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values)) for values in sums]
+        return pa.table([*(held[name] for name in ("doc_id", "training", "size")), pa.array([packed(classes[part.places])]), *lists], names=["doc_id", "training", "size", "classes", "known", "weight"])
 
     texts = parts.select("part", "doc_id", "training", "size", "ending", "n", "places")
     key = parts.schema["doc_id"].dataType.simpleString()
-    return texts.groupBy("part").cogroup(changed.groupBy("part")).applyInArrow(run, f"doc_id {key}, training array<boolean>, size array<int>, places binary, n array<bigint>, class array<int>")
+    return texts.groupBy("part").cogroup(changed.groupBy("part")).applyInArrow(run, f"doc_id {key}, training array<boolean>, size array<int>, classes binary, known array<bigint>, weight array<double>")
 
 
 def learn_classes(parts: DataFrame, least: int = LEAST) -> tuple[ClassModel, DataFrame]:
-    """A class model of the training texts in `parts`, as `split_words` gives them, and all parts with the classes of their words.
+    """A class model of the training texts in `parts`, as `split_words` gives them, and all parts with the classes of their tokens.
 
     The most frequent words and the ending groups of all others found the classes by
     exchange clustering. Then every word with `least` occurrences moves to the class that suits its
@@ -304,11 +331,11 @@ def learn_classes(parts: DataFrame, least: int = LEAST) -> tuple[ClassModel, Dat
     words = store(words)
     texts = parts.agg(F.coalesce(F.sum(F.size(F.filter("training", lambda x: x))), F.lit(0))).first()[0]
     tokens = texts + words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    classify, ending_classes = _found_classes(parts, words, tokens)
-    table, neighbours = _neighbours(parts, words.where(F.col("n") >= least), classify)
+    classify, ending_classes, table = _found_classes(parts, words, tokens)
+    neighbours = _neighbours(parts, words.where(F.col("n") >= least), classify)
     words = store(_moved(words, neighbours, table, classify, least))
-    classed = store(_with_classes(parts, words, ending_classes))
-    table = _bigrams(classed.select("training", "size", "places", "class"), CLASSES, lambda row: row["class"].values.to_numpy())
+    classed = store(_with_classes(parts, words, ending_classes), large_rows=True)
+    table = _bigrams(classed.select("training", "size", "classes"), CLASSES, lambda row: np.arange(CLASSES))
     return ClassModel(words, ending_classes, table, texts), classed
 
 
@@ -324,14 +351,12 @@ def score_parts(parts: DataFrame, model: ClassModel) -> DataFrame:
     key = parts.schema["doc_id"].dataType.elementType.simpleString()
 
     def score(row: dict) -> pa.RecordBatch:
-        part, n, classes = Part.of(row, training_only=False), row["n"].values.to_numpy(), row["class"].values.to_numpy()
-        chain, counts, ends = part.chain(classes, 0), part.chain(n, texts)[1:], np.concatenate([[0], part.ends])
-
-        def sums(values: np.ndarray) -> np.ndarray:
-            return np.diff(np.concatenate([[0], np.cumsum(values)])[ends])
-
-        scores = sums(steps[chain[:-1], chain[1:]] + np.log10(counts + 1) - emitted[chain[1:]])
-        columns = [np.diff(ends), sums(counts > 0), np.full(len(part.sizes), total), sums(np.log10((counts + 1) / (total + distinct + 1))), scores]
+        part = Part.of(row, training_only=False)
+        chain, sizes = part.chain(np.arange(CLASSES), 0), part.sizes + 1
+        gained = np.cumsum(np.r_[0, steps[chain[:-1], chain[1:]] - emitted[chain[1:]]])
+        known, weight = row["known"].values.to_numpy() + (texts > 0), row["weight"].values.to_numpy() + np.log10(texts + 1)
+        scores = np.diff(gained[np.r_[0, part.ends]]) + weight
+        columns = [sizes.astype(np.int64), known, np.full(len(sizes), total), weight - sizes * np.log10(total + distinct + 1), scores]
         return pa.RecordBatch.from_arrays([row["doc_id"].values, row["training"].values, *map(pa.array, columns)], names=["doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     schema = f"doc_id {key}, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
@@ -354,6 +379,6 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     """
     whole = docs.select(F.col(key).alias("doc_id"), F.coalesce(training, F.lit(False)).alias("training"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     # Stored, since word numbers must mean the same however Spark cuts the table later.
-    parts = store(split_words(whole))
+    parts = store(split_words(whole), large_rows=True)
     model, classed = learn_classes(parts)
     return score_parts(classed, model)

@@ -31,8 +31,14 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def store(df: DataFrame) -> DataFrame:
-    """Like `cut`, but as Parquet, which takes less room for large results; the files stay for the folder's owner to clear."""
+#: Parquet looks at the size of what it holds after a hundred rows only, unless told to look after each.
+LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+
+
+def store(df: DataFrame, large_rows: bool = False) -> DataFrame:
+    """Like `cut`, but as Parquet, which takes less room for large results; the files stay for the folder's owner to clear.
+
+    With `large_rows`, for rows of megabytes, tasks write and read few rows at once, however many they have."""
     path = f"{shared_folder(df.sparkSession)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**LARGE_ROWS if large_rows else {}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
