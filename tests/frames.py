@@ -84,3 +84,22 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, key=None, rel
         if not all(_same(x, y, rel, abs_tol) for x, y in zip(a, e)):
             bad.append((a, e))
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
+
+
+def shuffled_rows(df) -> int:
+    """Rows that the exchanges of a query wrote, after running it."""
+    df.collect()
+    nodes, rows = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+            continue
+        if name.endswith("QueryStage"):
+            nodes.append(node.plan())
+            continue
+        if name == "Exchange":
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return rows

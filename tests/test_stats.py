@@ -9,6 +9,7 @@ from tickflow.model import DEFAULT_SPECS, WindowSpec
 from tickflow.operators.scoring import nest_zscores
 from tickflow.operators.stats import moving_stats, nest_stats, window_zscores
 
+from tests.frames import shuffled_rows
 from tests.ticks_fixture import at, ticks_df
 
 
@@ -133,3 +134,23 @@ def test_zscores_equal_join_of_ticks_with_windows(spark):
     j = fused.alias("a").join(joined.alias("b"), ["timestamp", "symbol", "window"])
     assert j.count() == fused.count()
     assert j.where(F.abs(F.col("a.zscore_price") - F.col("b.zscore_price")) > 1e-6).count() == 0
+
+
+@pytest.mark.parametrize("chosen", [True])
+def test_long_windows_with_short_slides_shuffle_panes_and_not_windows(spark, chosen):
+    ticks = spark.createDataFrame([("S", float(t % 7), at(10 * t)) for t in range(300)], "symbol STRING, price DOUBLE, timestamp TIMESTAMP")
+    specs = (WindowSpec("2h", 7200, 10),)
+    only = ticks.select("timestamp", "symbol", F.lit("2h").alias("window")) if chosen else None
+    stats = moving_stats(ticks, specs, only=only)
+    assert stats.count() == (299 if chosen else 1019)
+    assert shuffled_rows(stats) <= 4 * 300
+
+
+def test_windows_over_the_edges_of_stretches_are_whole(spark):
+    ticks = spark.createDataFrame(
+        [(symbol, float(t % 11), at(600 * t - 86400)) for t in range(300) for symbol in "ST"],
+        "symbol STRING, price DOUBLE, timestamp TIMESTAMP")
+    specs = (WindowSpec("5h", 18000, 700), WindowSpec("10m", 600, 600))
+    j = _joined(moving_stats(ticks, specs), brute_force(spark, ticks, specs))
+    assert j.where("a.std_price is null or b.std_price is null or abs(a.std_price - b.std_price) > 1e-9 "
+                   "or abs(a.avg_price - b.avg_price) > 1e-9").count() == 0

@@ -5,6 +5,9 @@ A window spec ``(label, L, S)`` covers ``[e - L, e)`` for every end ``e`` with
 mean and sample standard deviation of its prices (``0.0`` for one tick); empty
 windows give no row.
 
+Statistics alone, which give a row for every window, are made where a stretch of panes lies
+(see ``stretches``): only panes are shuffled. The rest of this text is about scores.
+
 Plan shape (the pane technique of Li et al., "No pane, no gain", SIGMOD Record
 2005). Each spec tiles its windows with panes of width gcd(L, S): 5 s for the
 30 s window, 600 s for the hour. Ticks are reduced per symbol into the panes of
@@ -33,6 +36,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tickflow.functions import encode_json
 from tickflow.model import DEFAULT_SPECS, MIN_STD, WindowSpec
+from tickflow.operators.stretches import common_pane_seconds, window_moments_by_end
 
 MICROS = 1_000_000
 
@@ -235,15 +239,34 @@ def guarded_zscore(price: Column, avg: Column, std: Column, min_std: float = MIN
     return F.when(std > F.lit(min_std), (price - avg) / std).otherwise(F.lit(0.0))
 
 
+def window_statistics(ticks: DataFrame, specs=DEFAULT_SPECS, only: DataFrame | None = None) -> DataFrame:
+    """Per symbol and window end: symbol, end_us and ``windows``, the moments of each window with ticks that ends
+    there, sorted by label. ``only`` (symbol, window, end_us) restricts the result to those windows."""
+    specs = tuple(specs)
+    if not specs:
+        raise ValueError("at least one window spec is required")
+    return window_moments_by_end(ticks_to_panes(ticks, [common_pane_seconds(specs) * MICROS]), specs, only)
+
+
+def _average(w: Column) -> Column:
+    return F.when(w["lo"] == w["hi"], w["lo"]).otherwise(w["mean"]).alias("avg_price")
+
+
+def _deviation(w: Column) -> Column:
+    """The sample standard deviation, exactly 0.0 for a flat window."""
+    spread = F.sqrt(w["n"] * w["var"] / (w["n"] - 1))
+    return F.when((w["lo"] == w["hi"]) | (w["n"] <= 1), F.lit(0.0)).otherwise(spread).alias("std_price")
+
+
 def moving_stats(ticks: DataFrame, specs=DEFAULT_SPECS, only: DataFrame | None = None) -> DataFrame:
     """Flat window statistics: timestamp (window end), symbol, window, avg_price, std_price.
 
     ``only`` (timestamp, symbol, window) limits the result to those windows."""
     if only is not None:
         only = only.select("symbol", "window", F.unix_micros("timestamp").alias("end_us"))
-    m = window_moments(ticks, specs, with_scores=False, only=only)
-    return m.where(F.col("n") > 0).select(
-        F.timestamp_micros("end_us").alias("timestamp"), "symbol", "window", "avg_price", "std_price"
+    w = F.col("w")
+    return window_statistics(ticks, specs, only).select("symbol", "end_us", F.explode("windows").alias("w")).select(
+        F.timestamp_micros("end_us").alias("timestamp"), "symbol", w["window"].alias("window"), _average(w), _deviation(w)
     )
 
 
