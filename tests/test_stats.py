@@ -136,7 +136,7 @@ def test_zscores_equal_join_of_ticks_with_windows(spark):
     assert j.where(F.abs(F.col("a.zscore_price") - F.col("b.zscore_price")) > 1e-6).count() == 0
 
 
-@pytest.mark.parametrize("chosen", [True])
+@pytest.mark.parametrize("chosen", [False, True])
 def test_long_windows_with_short_slides_shuffle_panes_and_not_windows(spark, chosen):
     ticks = spark.createDataFrame([("S", float(t % 7), at(10 * t)) for t in range(300)], "symbol STRING, price DOUBLE, timestamp TIMESTAMP")
     specs = (WindowSpec("2h", 7200, 10),)
