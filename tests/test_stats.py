@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickflow.model import DEFAULT_SPECS, WindowSpec
 from tickflow.operators.scoring import nest_zscores
-from tickflow.operators.stats import moving_stats, nest_stats, window_zscores
+from tickflow.operators.stats import moving_stats, nest_stats, stats_envelopes, window_zscores
 
 from tests.frames import shuffled_rows
 from tests.ticks_fixture import at, ticks_df
@@ -154,3 +154,11 @@ def test_windows_over_the_edges_of_stretches_are_whole(spark):
     j = _joined(moving_stats(ticks, specs), brute_force(spark, ticks, specs))
     assert j.where("a.std_price is null or b.std_price is null or abs(a.std_price - b.std_price) > 1e-9 "
                    "or abs(a.avg_price - b.avg_price) > 1e-9").count() == 0
+
+
+def test_envelopes_shuffle_panes_and_not_windows(spark):
+    ticks = spark.createDataFrame([("S", float(t % 7), at(10 * t)) for t in range(300)], "symbol STRING, price DOUBLE, timestamp TIMESTAMP")
+    specs = (WindowSpec("2h", 7200, 10), WindowSpec("1m", 60, 10))
+    envelopes = stats_envelopes(ticks, specs)
+    assert [len(r.windows) for r in envelopes.orderBy("timestamp").collect()] == [2] * 305 + [1] * 714
+    assert shuffled_rows(envelopes) <= 4 * 300

@@ -289,13 +289,9 @@ def window_zscores(ticks: DataFrame, specs=DEFAULT_SPECS, min_std: float = MIN_S
 
 def stats_envelopes(ticks: DataFrame, specs=DEFAULT_SPECS) -> DataFrame:
     """One envelope per (timestamp, symbol): every window ending there, sorted by
-    label. Nested on ``(symbol, end_us)``, the partitioning the statistics already
-    have, so it adds no shuffle. Output: timestamp, symbol, windows."""
-    m = window_moments(ticks, specs, with_scores=False).where(F.col("n") > 0)
-    entry = F.struct("window", "avg_price", "std_price")
-    return m.groupBy("symbol", "end_us").agg(F.array_sort(F.collect_list(entry)).alias("windows")).select(
-        F.timestamp_micros("end_us").alias("timestamp"), "symbol", "windows"
-    )
+    label, as the task that made them has them together. Output: timestamp, symbol, windows."""
+    entries = F.transform("windows", lambda w: F.struct(w["window"].alias("window"), _average(w), _deviation(w)))
+    return window_statistics(ticks, specs).select(F.timestamp_micros("end_us").alias("timestamp"), "symbol", entries.alias("windows"))
 
 
 def nest_stats(flat: DataFrame) -> DataFrame:
