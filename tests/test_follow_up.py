@@ -11,11 +11,13 @@ from tickflow.model import DEFAULT_SPECS, DOCUMENT_SCHEMA, TOPIC_SCHEMA, WindowS
 from tickflow.operators.asof import latest_at
 from tickflow.operators.candles import price_candles
 from tickflow.operators.follow_up import trace_scores
+from tickflow.operators.restate import late_windows
 from tickflow.plans.jobs import candles_job, lead_lag_job, repair_job, repaired_documents, restate_late_windows_job, upsert_stats_job
 from tickflow.sources.keyed_tables import KeyedTable, stats_table
 from tickflow.streaming.alerts import current_episodes, zscore_alerts_job
 from tickflow.streaming.jobs import await_all
 
+from tests.frames import shuffled_rows
 from tests.ticks_fixture import at, tick_json, ticks_df, topic_df
 
 
@@ -217,3 +219,20 @@ def test_a_repair_adds_and_corrects_scores_and_repeating_it_changes_nothing(spar
     held = spark.createDataFrame(before, DOCUMENT_SCHEMA)
     again = scores(repair_job(held, topic, f"{scratch_dir}/store", f"{scratch_dir}/2"))
     assert {k: r.zscore_price for k, r in again.items()} == {k: r.zscore_price for k, r in first.items()} and stored() == before
+
+
+def test_restating_few_windows_shuffles_ticks_and_not_all_windows(spark):
+    on_time = spark.range(2000).select(F.lit("S").alias("symbol"), F.col("id").cast("double").alias("price"),
+                                       F.timestamp_seconds(F.col("id") * 10).alias("timestamp"), F.lit(None).cast("bigint").alias("earlier_us"))
+    late = spark.sql("select 'S' symbol, 5000D price, timestamp_seconds(10001) timestamp, 10100000000L earlier_us")
+    found = late_windows(on_time.unionByName(late), (WindowSpec("1h", 3600, 10),))
+    # Windows end every 10 s; the watermark is 89 s after the late tick.
+    rows = {int(r.timestamp.timestamp()): r for r in found.collect()}
+    assert sorted(rows) == list(range(10010, 10100, 10))
+    assert rows[10010].n_late == 1 and rows[10010].live_avg_price == pytest.approx(820.5)
+    assert rows[10010].avg_price == pytest.approx((820.5 * 360 + 5000) / 361)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as when the affected windows are many
+    try:
+        assert shuffled_rows(found.select("*")) < 5 * 2000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

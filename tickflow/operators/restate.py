@@ -5,7 +5,7 @@ watermark of a message is the greatest event time logged before it, in the order
 whole topic, less the allowed delay. That running maximum is computed in parallel: the log
 is cut into ranges, each task runs along its own range, and the maxima of earlier ranges,
 one number a range, are added afterwards. Only late ticks are then handled one by one; all others
-enter the affected windows as panes.
+enter an affected window together, as its statistics without them.
 """
 
 from __future__ import annotations
@@ -19,17 +19,16 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tickflow.model import DEFAULT_SPECS, WATERMARK_DELAY_SECONDS
-from tickflow.operators.stats import MICROS, combine_pieces, of_windows, window_pieces
-from tickflow.operators.ticks import is_valid_tick
+from tickflow.operators.stats import MICROS, combine_pieces, of_windows, window_statistics
+from tickflow.operators.ticks import decode_tick_messages, is_valid_tick
 
-LOG_ORDER = ["logged_at", "partition", "offset"]
+LOG_ORDER = ["timestamp", "partition", "offset"]
 NOTHING = np.iinfo(np.int64).min
 
 
-def with_log_maximum(decoded: DataFrame, materialize: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """symbol, price, timestamp and earlier_us, the greatest event time (epoch microseconds) of all messages
-    logged before, null for the first. ``materialize`` stores a table and reads it back."""
-    rows = decoded.select(*LOG_ORDER, "symbol", "price", "timestamp", F.unix_micros("timestamp").alias("t_us"))
+def with_log_maximum(messages: DataFrame, materialize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ticks of a topic: symbol, price, timestamp and earlier_us, the greatest event time (epoch microseconds) of
+    all messages logged before, null for the first. ``materialize`` stores a table and reads it back."""
 
     def run_along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, highest = TaskContext.get().partitionId(), NOTHING
@@ -41,13 +40,15 @@ def with_log_maximum(decoded: DataFrame, materialize: Callable[[DataFrame], Data
             columns = [batch.column(name) for name in ("symbol", "price", "timestamp", "t_us")]
             yield pa.RecordBatch.from_arrays([*columns, *added], names=["symbol", "price", "timestamp", "t_us", "before_us", "part"])
 
-    ordered = rows.repartitionByRange(*LOG_ORDER).sortWithinPartitions(*LOG_ORDER)
-    ran = materialize(ordered.mapInArrow(
+    # Decoding comes after the ranges, which are found by reading the messages once more.
+    ordered = messages.select(*LOG_ORDER, "value").repartitionByRange(*LOG_ORDER).sortWithinPartitions(*LOG_ORDER)
+    ticks = decode_tick_messages(ordered).select("symbol", "price", "timestamp", F.unix_micros("timestamp").alias("t_us"))
+    ran = materialize(ticks.mapInArrow(
         run_along, "symbol STRING, price DOUBLE, timestamp TIMESTAMP, t_us BIGINT, before_us BIGINT, part BIGINT"
     ))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     carried = ran.groupBy("part").agg(F.max("t_us").alias("t_us")).select("part", F.max("t_us").over(earlier).alias("carried_us"))
-    return ran.join(carried, "part").select("symbol", "price", "timestamp", F.greatest("before_us", "carried_us").alias("earlier_us"))
+    return ran.join(F.broadcast(carried), "part").select("symbol", "price", "timestamp", F.greatest("before_us", "carried_us").alias("earlier_us"))
 
 
 def _windows_of_tick(spec) -> Column:
@@ -74,8 +75,14 @@ def late_windows(ticks: DataFrame, specs=DEFAULT_SPECS, delay_seconds: int = WAT
                 F.lit(0.0).alias("var"), F.col("price").alias("lo"), F.col("price").alias("hi"), F.lit(None).cast("double").alias("head"),
                 (F.col("end_us") <= F.col("watermark")).alias("late"))
     )
-    pieces = window_pieces(valid.where(~behind), specs).withColumn("late", F.lit(False)).unionByName(single)
-    pieces = of_windows(pieces.repartition("symbol", "end_us"), single.where("late"))
+    affected = single.where("late").select("symbol", "window", "end_us").distinct()
+    others = (
+        window_statistics(valid.where(~behind), specs, only=affected)
+        .select("symbol", "end_us", F.inline("windows"))
+        .select("symbol", "window", "end_us", F.lit(True).alias("member"), "n", "mean", "var", "lo", "hi",
+                F.lit(None).cast("double").alias("head"), F.lit(False).alias("late"))
+    )
+    pieces = of_windows(single, affected).unionByName(others)
     # Late pieces count for the restated statistics only, all others for the live ones too.
     pieces = pieces.withColumn("live", F.explode(F.when(F.col("late"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
     found = combine_pieces(pieces, ["symbol", "window", "end_us", "live"])

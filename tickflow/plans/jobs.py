@@ -182,7 +182,7 @@ def restate_late_windows_job(tick_messages: DataFrame, table: str, work: str, sp
     those in the keyed table at ``table``, whose other windows stay as they are. ``work`` is a new folder for what
     the job stores on its way. Returns the restated windows, as ``late_windows`` gives them."""
     spark = tick_messages.sparkSession
-    ticks = with_log_maximum(decode_tick_messages(tick_messages), lambda df: materialize(df, f"{work}/ticks"))
+    ticks = with_log_maximum(tick_messages, lambda df: materialize(df, f"{work}/ticks"))
     restated = materialize(late_windows(ticks, specs), f"{work}/restated")
     stats_table(spark, table).merge(restated.select("timestamp", "symbol", "window", "avg_price", "std_price"))
     return restated
