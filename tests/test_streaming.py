@@ -238,3 +238,26 @@ def test_live_flow_stores_scores_until_it_is_stopped(spark, scratch_dir):
     finally:
         flow.stop()
     assert not any(q.isActive for q in flow.queries)
+
+
+def state_rows(query):
+    return max((op.numRowsTotal for p in query.recentProgress for op in p.stateOperators), default=0)
+
+
+@pytest.mark.parametrize("job", [jobs.provisional_stats_job])
+def test_windows_are_made_of_stored_panes(spark, scratch_dir, job):
+    # Made-up ticks of one hour, in two micro-batches that share panes, and one far later.
+    ticks = [("S", 2 * n, n % 7) for n in range(1800)]
+    write_batches(f"{scratch_dir}/in", [ticks[::2] + [("S", 7, 3)], ticks[1::2][-5:], [("~", 7200, 0)]])
+    q = job(tick_stream(spark, f"{scratch_dir}/in"), f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    jobs.await_all(q)
+    # The ticks lie in some 2,000 windows.
+    assert state_rows(q) <= 3
+    if job is jobs.moving_stats_job:
+        got = jobs.read_batches(spark, f"{scratch_dir}/out/stats_table").select("timestamp", "symbol", F.inline("windows"))
+    else:
+        got = jobs.current_provisional_stats(spark, f"{scratch_dir}/out")
+    expected = moving_stats(spark.read.schema(TICK_DDL).parquet(f"{scratch_dir}/in").where("symbol = 'S'"))
+    both = got.where("symbol = 'S'").alias("a").join(expected.alias("b"), ["timestamp", "symbol", "window"])
+    same = both.where("abs(a.avg_price - b.avg_price) < 1e-9 AND abs(a.std_price - b.std_price) < 1e-9")
+    assert same.count() == expected.count() == got.where("symbol = 'S'").count() > 1000

@@ -62,12 +62,12 @@ def block_width_seconds(s: WindowSpec) -> int | None:
     return slide * b
 
 
-def ticks_to_panes(ticks: DataFrame, widths_us) -> DataFrame:
+def ticks_to_panes(ticks: DataFrame, widths_us, *more: Column) -> DataFrame:
     """Per (symbol, width_us, pane_us): n, mean, var (population), lo, hi and head,
-    the highest price of a tick exactly at the pane start, for each pane width."""
+    the highest price of a tick exactly at the pane start, for each pane width, and ``more`` aggregates."""
     us = F.unix_micros("timestamp")
     widths = F.array(*[F.lit(int(w)).cast("bigint") for w in sorted(set(widths_us))])
-    per_width = ticks.select("symbol", "price", us.alias("t_us"), F.explode(widths).alias("width_us"))
+    per_width = ticks.select("symbol", "price", "timestamp", us.alias("t_us"), F.explode(widths).alias("width_us"))
     start = F.col("t_us") - F.pmod(F.col("t_us"), F.col("width_us"))
     return (
         per_width.withColumn("pane_us", start)
@@ -79,6 +79,7 @@ def ticks_to_panes(ticks: DataFrame, widths_us) -> DataFrame:
             F.min("price").alias("lo"),
             F.max("price").alias("hi"),
             F.max(F.when(F.col("t_us") == F.col("pane_us"), F.col("price"))).alias("head"),
+            *more,
         )
     )
 
@@ -264,8 +265,13 @@ def moving_stats(ticks: DataFrame, specs=DEFAULT_SPECS, only: DataFrame | None =
     ``only`` (timestamp, symbol, window) limits the result to those windows."""
     if only is not None:
         only = only.select("symbol", "window", F.unix_micros("timestamp").alias("end_us"))
+    return flat_statistics(window_statistics(ticks, specs, only))
+
+
+def flat_statistics(nested: DataFrame) -> DataFrame:
+    """One row per window of ``window_statistics``: timestamp (window end), symbol, window, avg_price, std_price."""
     w = F.col("w")
-    return window_statistics(ticks, specs, only).select("symbol", "end_us", F.explode("windows").alias("w")).select(
+    return nested.select("symbol", "end_us", F.explode("windows").alias("w")).select(
         F.timestamp_micros("end_us").alias("timestamp"), "symbol", w["window"].alias("window"), _average(w), _deviation(w)
     )
 
@@ -290,8 +296,13 @@ def window_zscores(ticks: DataFrame, specs=DEFAULT_SPECS, min_std: float = MIN_S
 def stats_envelopes(ticks: DataFrame, specs=DEFAULT_SPECS) -> DataFrame:
     """One envelope per (timestamp, symbol): every window ending there, sorted by
     label, as the task that made them has them together. Output: timestamp, symbol, windows."""
+    return nested_envelopes(window_statistics(ticks, specs))
+
+
+def nested_envelopes(nested: DataFrame) -> DataFrame:
+    """The envelopes of ``window_statistics``: timestamp, symbol, windows."""
     entries = F.transform("windows", lambda w: F.struct(w["window"].alias("window"), _average(w), _deviation(w)))
-    return window_statistics(ticks, specs).select(F.timestamp_micros("end_us").alias("timestamp"), "symbol", entries.alias("windows"))
+    return nested.select(F.timestamp_micros("end_us").alias("timestamp"), "symbol", entries.alias("windows"))
 
 
 def nest_stats(flat: DataFrame) -> DataFrame:

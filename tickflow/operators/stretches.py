@@ -46,7 +46,12 @@ def _windows_of_stretch(panes: pa.Table, begin: int, stretch: int, width: int, s
     merged[3], merged[4] = np.inf, -np.inf
     n, mean, var, lo, hi = (panes.column(name).to_numpy() for name in ("n", "mean", "var", "lo", "hi"))
     grid = begin - longest
-    merged[:, (panes.column("pane_us").to_numpy() - grid) // width] = n, mean, n * var, lo, hi
+    cells, moments = (panes.column("pane_us").to_numpy() - grid) // width, np.stack([n, mean, n * var, lo, hi])
+    while len(cells):
+        # A pane may come in parts, one for each time that ticks were added to it.
+        each, first = np.unique(cells, return_index=True)
+        merged[:, each] = _merged(merged[:, each], moments[:, first])
+        cells, moments = np.delete(cells, first), np.delete(moments, first, axis=1)
     starts, at, found = [], [], []
     for s in specs:
         length, slide = int(s.length_seconds) * MICROS, int(s.slide_seconds) * MICROS
@@ -79,7 +84,7 @@ def window_moments_by_end(panes: DataFrame, specs, only: DataFrame | None = None
     """Per symbol and window end with ticks: symbol, end_us and ``windows``, an array of (window, n, mean, var, lo, hi)
     sorted by label.
 
-    ``panes`` (symbol, pane_us, n, mean, var, lo, hi) have the width ``common_pane_seconds(specs)``, one row each.
+    ``panes`` (symbol, pane_us, n, mean, var, lo, hi) have the width ``common_pane_seconds(specs)``; a pane may have several rows, for different ticks.
     ``only`` (symbol, window, end_us) restricts the result to those windows."""
     specs = sorted(specs, key=lambda s: s.label)
     width = common_pane_seconds(specs) * MICROS

@@ -4,12 +4,10 @@ Each job takes a streaming DataFrame (topic records, or JSON lines from a folder
 an output folder and its own checkpoint folder, starts one or more queries and
 returns them. Event-time state is bounded by a watermark (10 s by default):
 
-* statistics use Spark's sliding ``window`` per spec, so a tick's contribution to
-  a window is dropped only when that window's end is not after the watermark of
-  the tick's micro-batch, and a window is emitted once, when final;
-* every window ending at one instant is finalised in the same micro-batch, so
-  envelopes are nested per batch; rows are keyed by ``window_time`` (the end minus
-  1 microsecond) and stamped with the end;
+* statistics are made of panes kept between micro-batches (see ``panes``): a tick's
+  contribution to a window is dropped only when that window's end is not after the
+  watermark, and a window is emitted once, when final, in one envelope with all others
+  that end at that instant;
 * the z-score join is a stream-stream equi-join on symbol and exact event time,
   so join state is evicted as the slower watermark passes.
 
@@ -22,7 +20,6 @@ from __future__ import annotations
 
 import logging
 import threading
-import uuid
 from collections import defaultdict, deque
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -42,10 +39,13 @@ from tickflow.operators.envelopes import (
 )
 from tickflow.operators.quotes import classify_quotes
 from tickflow.operators.routing import route
-from tickflow.operators.scoring import encode_zscores
-from tickflow.operators.stats import encode_stats, guarded_zscore
-from tickflow.operators.ticks import decode_tick_messages, encode_ticks, is_valid_tick
+from tickflow.operators.scoring import collapse_scores, encode_zscores, nest_zscores, pair_ticks_with_stats
+from tickflow.operators.stats import encode_stats, flat_statistics, guarded_zscore, nested_envelopes
+from tickflow.operators.ticks import decode_tick_messages, encode_ticks, first_logged, is_valid_tick
 from tickflow.sources.keyed_tables import stats_table
+from tickflow.streaming.batches import query_of_batch, read_batches, write_batch
+from tickflow.streaming.kept import KeptRows, with_last_batch
+from tickflow.streaming.panes import PaneStore
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +66,7 @@ class ProgressLog(StreamingQueryListener):
     batches: dict[str, deque] = defaultdict(lambda: deque(maxlen=KEPT_BATCHES))
     late_rows: dict[str, int] = defaultdict(int)
     ended: dict[str, threading.Event] = defaultdict(threading.Event)
+    counted: dict[tuple[str, int], int] = {}
     _sessions: set[str] = set()
 
     @classmethod
@@ -81,7 +82,9 @@ class ProgressLog(StreamingQueryListener):
 
     def onQueryProgress(self, event) -> None:
         p = event.progress
-        late = sum(int(op.numRowsDroppedByWatermark or 0) for op in p.stateOperators)
+        late = self.counted.pop((str(p.id), int(p.batchId)), None)
+        if late is None:
+            late = sum(int(op.numRowsDroppedByWatermark or 0) for op in p.stateOperators)
         self.late_rows[str(p.runId)] += late
         self.batches[str(p.runId)].append(
             {
@@ -93,6 +96,11 @@ class ProgressLog(StreamingQueryListener):
             }
         )
 
+    @classmethod
+    def count_late(cls, batch: DataFrame, batch_id: int, rows: int) -> None:
+        """Report so many rows of a micro-batch as late, in place of those that Spark's operators dropped."""
+        cls.counted[query_of_batch(batch), int(batch_id)] = rows
+
     def onQueryIdle(self, event) -> None:
         pass
 
@@ -155,34 +163,6 @@ def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.text(path)
 
 
-def query_of_batch(batch: DataFrame) -> str:
-    """Id of the streaming query whose micro-batch is being handled; it lasts as long as the query's checkpoint."""
-    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
-
-
-def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch of a query into its own ``query`` and ``batch_id`` partition, once.
-
-    The files appear in one step, by renaming their folder, and a replayed batch that
-    is already there is left alone: a stream that reads ``path`` sees each row once. A query
-    that starts anew, with another checkpoint, adds its batches to those of earlier ones."""
-    jvm = df.sparkSession._jvm
-    target = jvm.org.apache.hadoop.fs.Path(f"{path}/query={query_of_batch(df)}/batch_id={int(batch_id)}")
-    files = target.getFileSystem(df.sparkSession._jsc.hadoopConfiguration())
-    if files.exists(target):
-        return
-    staged = f"{path}/_staged/{uuid.uuid4().hex}"
-    df.write.format(fmt).save(staged)
-    files.mkdirs(target.getParent())
-    if not files.rename(jvm.org.apache.hadoop.fs.Path(staged), target):
-        raise OSError(f"cannot publish micro-batch {batch_id} under {path}")
-
-
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Everything written by ``write_batch`` under ``path``, without the query and batch ids."""
-    return spark.read.parquet(path).drop("query", "batch_id")
-
-
 def batch_progress(*queries: StreamingQuery) -> list[dict]:
     """Per micro-batch: query name, batch id, input rows, rows dropped as late and
     the event-time watermark the batch ran with (ISO-8601 UTC text, or None)."""
@@ -344,17 +324,20 @@ def moving_stats_job(ticks: DataFrame, out_dir: str, checkpoint: str, specs=DEFA
 
 def provisional_stats_job(ticks: DataFrame, out_dir: str, checkpoint: str, specs=DEFAULT_SPECS,
                           delay: str = WATERMARK_DELAY, trigger: dict | None = None) -> StreamingQuery:
-    """Early results: every micro-batch emits the windows it changed (update mode),
+    """Early results: every micro-batch emits the windows it changed,
     still open or not, and puts them in place of their earlier values in the keyed table
     ``out_dir/current``. ``current_provisional_stats`` reads it."""
-    valid = ticks.where(is_valid_tick()).withWatermark("timestamp", delay)
-    flat = _window_stats_union(valid, specs).select(_end_of(), "symbol", "window", "avg_price", "std_price")
+    valid = ticks.where(is_valid_tick()).select("symbol", "price", "timestamp").withWatermark("timestamp", delay)
+    store = PaneStore(f"{checkpoint}/windows", specs, delay)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            stats_table(batch.sparkSession, f"{out_dir}/current").merge(batch)
+        panes = store.add(batch, batch_id)
+        ProgressLog.count_late(batch, batch_id, panes.late)
+        changed = store.changed_windows(panes)
+        if changed is not None:
+            stats_table(batch.sparkSession, f"{out_dir}/current").merge(flat_statistics(changed))
 
-    return _start(flat.writeStream.foreachBatch(upsert).outputMode("update"), checkpoint, trigger, None)
+    return _start(valid.writeStream.foreachBatch(upsert).outputMode("update"), checkpoint, trigger, None)
 
 
 def current_provisional_stats(spark: SparkSession, out_dir: str) -> DataFrame:

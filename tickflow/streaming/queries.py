@@ -102,8 +102,8 @@ def stream_late_ticks(spark: SparkSession, data_dir: str, batch_seconds: int = L
     time over all its partitions, ``batch_seconds`` per micro-batch. Ticks are dropped
     behind the watermark of the micro-batches before the last, so those that are late by
     less than two micro-batches may still count: keep them well below the lateness to be
-    reported. The run time grows with the number of micro-batches. Input rows count every
-    window aggregate's read."""
+    reported. The run time grows with the number of micro-batches. Input rows count
+    each of the job's two reads."""
     batch = F.floor(F.unix_micros("timestamp") / (batch_seconds * 1_000_000))
     out, stream = _replay(spark, data_dir, "stream_late_ticks", batch)
     with jobs.state_partitions(spark):
