@@ -244,7 +244,7 @@ def state_rows(query):
     return max((op.numRowsTotal for p in query.recentProgress for op in p.stateOperators), default=0)
 
 
-@pytest.mark.parametrize("job", [jobs.provisional_stats_job])
+@pytest.mark.parametrize("job", [jobs.moving_stats_job, jobs.provisional_stats_job])
 def test_windows_are_made_of_stored_panes(spark, scratch_dir, job):
     # Made-up ticks of one hour, in two micro-batches that share panes, and one far later.
     ticks = [("S", 2 * n, n % 7) for n in range(1800)]

@@ -264,53 +264,24 @@ def ingest_job(responses: DataFrame, out_dir: str, checkpoint_dir: str, delay: s
 # Moving statistics ----------------------------------------------------------
 
 
-def _window_stats_union(ticks: DataFrame, specs) -> DataFrame:
-    """Per spec, Spark's event-time sliding window aggregate; flat rows keyed by
-    ``wt`` (window end minus 1 microsecond, watermark-aware), symbol and label."""
-    parts = []
-    for s in specs:
-        w = F.window("timestamp", f"{int(s.length_seconds)} seconds", f"{int(s.slide_seconds)} seconds")
-        parts.append(
-            ticks.groupBy(w.alias("w"), "symbol")
-            .agg(F.avg("price").alias("avg_price"), F.stddev_samp("price").alias("std_price"))
-            .select(
-                F.window_time("w").alias("wt"),
-                "symbol",
-                F.lit(s.label).alias("window"),
-                "avg_price",
-                F.coalesce(F.col("std_price"), F.lit(0.0)).alias("std_price"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _end_of(wt: str = "wt"):
-    return (F.col(wt) + F.expr("INTERVAL 1 MICROSECOND")).alias("timestamp")
-
-
 def moving_stats_job(ticks: DataFrame, out_dir: str, checkpoint: str, specs=DEFAULT_SPECS,
                      delay: str = WATERMARK_DELAY, trigger: dict | None = None,
                      send: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
     """Final statistics envelopes of a tick stream (symbol, price, timestamp), each
     emitted once after every window ending at it is final; published as a typed
     table (``out_dir/stats_table``) and as JSON messages (``out_dir/stats``), and
-    handed to ``send``, such as ``sinks.kafka_topic``, when given.
-
-    The per-spec window aggregates share one watermark, so every window ending at
-    an instant is finalised in the same micro-batch: envelopes are nested on that
-    batch, without a further stateful operator."""
-    valid = ticks.where(is_valid_tick()).withWatermark("timestamp", delay)
-    flat = _window_stats_union(valid, specs).select(_end_of(), "symbol", "window", "avg_price", "std_price")
+    handed to ``send``, such as ``sinks.kafka_topic``, when given."""
+    valid = ticks.where(is_valid_tick()).select("symbol", "price", "timestamp").withWatermark("timestamp", delay)
+    store = PaneStore(f"{checkpoint}/windows", specs, delay)
     table, messages = f"{out_dir}/stats_table", f"{out_dir}/stats"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        entry = F.struct("window", "avg_price", "std_price")
-        envelopes = encode_stats(
-            batch.groupBy("timestamp", "symbol").agg(F.array_sort(F.collect_list(entry)).alias("windows"))
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        panes = store.add(batch.where(F.col("symbol").isNotNull()), batch_id)
+        ProgressLog.count_late(batch, batch_id, panes.late)
+        final = store.final_windows(panes)
+        if final is None:
+            return
+        envelopes = encode_stats(nested_envelopes(final)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(envelopes, table, batch_id)
             write_batch(envelopes.select("value"), messages, batch_id, fmt="text")
@@ -319,7 +290,7 @@ def moving_stats_job(ticks: DataFrame, out_dir: str, checkpoint: str, specs=DEFA
         finally:
             envelopes.unpersist()
 
-    return _start(flat.writeStream.foreachBatch(publish).outputMode("append"), checkpoint, trigger)
+    return _start(with_last_batch(valid, valid).writeStream.foreachBatch(publish).outputMode("append"), checkpoint, trigger)
 
 
 def provisional_stats_job(ticks: DataFrame, out_dir: str, checkpoint: str, specs=DEFAULT_SPECS,
