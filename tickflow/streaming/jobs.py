@@ -205,12 +205,16 @@ def dedup_ticks_job(messages: DataFrame, out: str, checkpoint: str, delay: str =
     """One valid tick per (symbol, timestamp), the first logged, emitted once when the
     watermark passes its instant. Later copies of an emitted tick are late and dropped."""
     valid = decode_tick_messages(messages).where(is_valid_tick()).withWatermark("timestamp", delay)
-    first = F.min_by(F.struct("price", "partition", "offset"), F.struct("logged_at", "partition", "offset"))
-    deduped = valid.groupBy("symbol", "timestamp").agg(first.alias("f")).select(
-        "symbol", "timestamp", "f.price", "f.partition", "f.offset"
-    )
-    return _start(deduped.writeStream.format("parquet").option("path", out).outputMode("append"),
-                  checkpoint, trigger, None)
+    store, at = KeptRows(f"{checkpoint}/instants", delay), F.unix_micros("timestamp")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        kept = store.add(batch.where(F.col("symbol").isNotNull()), batch_id, [F.max(at)], lambda closed: at > closed,
+                         lambda closed: (at <= closed).cast("int"))
+        ProgressLog.count_late(batch, batch_id, kept.late)
+        if kept.final > kept.closed:
+            write_batch(first_logged(kept.rows.where(at.between(kept.closed + 1, kept.final))), out, batch_id)
+
+    return _start(with_last_batch(valid, valid).writeStream.foreachBatch(publish).outputMode("append"), checkpoint, trigger)
 
 
 @dataclass
