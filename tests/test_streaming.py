@@ -261,3 +261,21 @@ def test_windows_are_made_of_stored_panes(spark, scratch_dir, job):
     both = got.where("symbol = 'S'").alias("a").join(expected.alias("b"), ["timestamp", "symbol", "window"])
     same = both.where("abs(a.avg_price - b.avg_price) < 1e-9 AND abs(a.std_price - b.std_price) < 1e-9")
     assert same.count() == expected.count() == got.where("symbol = 'S'").count() > 1000
+
+
+def test_ticks_and_scores_wait_in_files_for_the_watermark(spark, scratch_dir):
+    from tests.ticks_fixture import tick_json, topic_df
+
+    # Made-up ticks of three minutes and statistics of the same instants.
+    seconds = [*range(180), 7200, 14400]
+    topic_df(spark, [tick_json("S", t, t) for t in seconds]).write.parquet(f"{scratch_dir}/topic")
+    topic = spark.readStream.schema(TOPIC_SCHEMA).parquet(f"{scratch_dir}/topic")
+    dedup = jobs.dedup_ticks_job(topic, f"{scratch_dir}/ticks", f"{scratch_dir}/ck/ticks")
+    write_batches(f"{scratch_dir}/in", [[("S", t, t) for t in seconds]])
+    entries = tick_stream(spark, f"{scratch_dir}/in").selectExpr("timestamp", "symbol", "'30s' AS window", "price - 1 AS avg_price", "2D AS std_price")
+    score = jobs.zscore_job(tick_stream(spark, f"{scratch_dir}/in"), entries, f"{scratch_dir}/out", f"{scratch_dir}/ck/scores", console_rows=0)
+    jobs.await_all(dedup, score)
+    assert state_rows(dedup) <= 3 and state_rows(score) <= 3
+    assert spark.read.parquet(f"{scratch_dir}/ticks").count() == 181
+    scores = jobs.read_batches(spark, f"{scratch_dir}/out/zscore_table").select(F.inline("zscores"))
+    assert [tuple(r) for r in scores.groupBy("window", "zscore_price").count().collect()] == [("30s", 0.5, 181)]

@@ -8,8 +8,8 @@ returns them. Event-time state is bounded by a watermark (10 s by default):
   contribution to a window is dropped only when that window's end is not after the
   watermark, and a window is emitted once, when final, in one envelope with all others
   that end at that instant;
-* the z-score join is a stream-stream equi-join on symbol and exact event time,
-  so join state is evicted as the slower watermark passes.
+* the z-score join keeps ticks and statistics until the slower watermark has passed
+  their instant, and joins them then (see ``kept``).
 
 Micro-batch outputs are written through ``foreachBatch`` once per batch from a
 persisted batch, into ``batch_id`` partitions that appear in one step: a batch
@@ -40,7 +40,7 @@ from tickflow.operators.envelopes import (
 from tickflow.operators.quotes import classify_quotes
 from tickflow.operators.routing import route
 from tickflow.operators.scoring import collapse_scores, encode_zscores, nest_zscores, pair_ticks_with_stats
-from tickflow.operators.stats import encode_stats, flat_statistics, guarded_zscore, nested_envelopes
+from tickflow.operators.stats import encode_stats, flat_statistics, nested_envelopes
 from tickflow.operators.ticks import decode_tick_messages, encode_ticks, first_logged, is_valid_tick
 from tickflow.sources.keyed_tables import stats_table
 from tickflow.streaming.batches import query_of_batch, read_batches, write_batch
@@ -326,50 +326,45 @@ def current_provisional_stats(spark: SparkSession, out_dir: str) -> DataFrame:
 def zscore_job(ticks: DataFrame, stats_entries: DataFrame, out_dir: str, checkpoint: str,
                delay: str = WATERMARK_DELAY, min_std: float = MIN_STD, console_rows: int = 20,
                trigger: dict | None = None, send: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
-    """Stream-stream join of valid ticks (symbol, price, timestamp) with statistics
-    entries (timestamp, symbol, window, avg_price, std_price), both watermarked.
+    """Join of valid ticks (symbol, price, timestamp) with statistics entries
+    (timestamp, symbol, window, avg_price, std_price) by symbol and instant. Both are streams with a watermark.
 
     Scores collapse to the largest signed value per label and nest into one
     envelope per (timestamp, symbol), emitted once when the join watermark passes.
     Each micro-batch is computed once and written to a typed table, to JSON
     messages (``out_dir/zscores``) and to the console, and handed to ``send``, such as
     ``sinks.kafka_topic``, when given."""
+    entry = ["window", "avg_price", "std_price"]
     t = ticks.where(is_valid_tick()).select("symbol", "timestamp", "price").withWatermark("timestamp", delay)
-    s = stats_entries.select(
-        F.col("symbol").alias("s_symbol"), F.col("timestamp").alias("s_timestamp"),
-        "window", "avg_price", "std_price",
-    ).withWatermark("s_timestamp", delay)
-    joined = t.join(s, (t["symbol"] == s["s_symbol"]) & (t["timestamp"] == s["s_timestamp"]), "inner")
-    scored = joined.select(
-        "timestamp", "symbol", "window",
-        guarded_zscore(F.col("price"), F.col("avg_price"), F.col("std_price"), min_std).alias("z"),
-    )
-    grouped = scored.groupBy("timestamp", "symbol").agg(F.collect_list(F.struct("window", "z")).alias("all"))
-    best = F.transform(
-        F.array_sort(F.array_distinct(F.transform("all", lambda e: e["window"]))),
-        lambda label: F.struct(
-            label.alias("window"),
-            F.array_max(F.transform(F.filter("all", lambda e: e["window"] == label), lambda e: e["z"])).alias(
-                "zscore_price"
-            ),
-        ),
-    )
-    envelopes = encode_zscores(grouped.select("timestamp", "symbol", best.alias("zscores")))
+    s = stats_entries.select("symbol", "timestamp", *entry).withWatermark("timestamp", delay)
+    both = t.withColumn("is_tick", F.lit(True)).unionByName(s.withColumn("is_tick", F.lit(False)), allowMissingColumns=True)
+    store, at = KeptRows(f"{checkpoint}/instants", delay), F.unix_micros("timestamp")
+    latest = [F.max(F.when(side, at)) for side in (F.col("is_tick"), ~F.col("is_tick"))]
     table, messages = f"{out_dir}/zscore_table", f"{out_dir}/zscores"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        kept = store.add(batch.where(F.col("is_tick").isNotNull()), batch_id, latest, lambda closed: at > closed,
+                         lambda closed: (at <= closed).cast("int"))
+        ProgressLog.count_late(batch, batch_id, kept.late)
+        if kept.final <= kept.closed:
+            return
+        final = kept.rows.where(at.between(kept.closed + 1, kept.final))
+        pairs = pair_ticks_with_stats(
+            final.where("is_tick").select("symbol", "timestamp", "price"),
+            final.where("NOT is_tick").select("symbol", "timestamp", *entry), min_std,
+        )
+        envelopes = encode_zscores(nest_zscores(collapse_scores(pairs))).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_batch(batch, table, batch_id)
-            write_batch(batch.select("value"), messages, batch_id, fmt="text")
+            write_batch(envelopes, table, batch_id)
+            write_batch(envelopes.select("value"), messages, batch_id, fmt="text")
             if send:
-                send(batch)
+                send(envelopes)
             if console_rows:
-                batch.show(int(console_rows), truncate=False)
+                envelopes.show(int(console_rows), truncate=False)
         finally:
-            batch.unpersist()
+            envelopes.unpersist()
 
-    return _start(envelopes.writeStream.foreachBatch(publish).outputMode("append"), checkpoint, trigger)
+    return _start(with_last_batch(both, s).writeStream.foreachBatch(publish).outputMode("append"), checkpoint, trigger)
 
 
 def stats_entries_stream(stats_text: DataFrame) -> DataFrame:
