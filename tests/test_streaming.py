@@ -279,3 +279,30 @@ def test_ticks_and_scores_wait_in_files_for_the_watermark(spark, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/ticks").count() == 181
     scores = jobs.read_batches(spark, f"{scratch_dir}/out/zscore_table").select(F.inline("zscores"))
     assert [tuple(r) for r in scores.groupBy("window", "zscore_price").count().collect()] == [("30s", 0.5, 181)]
+
+
+@pytest.mark.parametrize("name", ["statistics", "scores"])
+def test_messages_are_decoded_once_and_waiting_rows_are_stored_once(spark, scratch_dir, name):
+    # Made-up ticks; each decoding of a record adds to the count.
+    write_batches(f"{scratch_dir}/in", [[("S", t, t) for t in [*range(180), 7200, 14400]]])
+    decoded = spark.sparkContext.accumulator(0)
+
+    def counted(price):
+        decoded.add(1)
+        return price
+
+    # Spark may repeat what is deterministic in a filter and in its output.
+    decode = F.udf(counted, "double").asNondeterministic()
+    source = tick_stream(spark, f"{scratch_dir}/in")
+    ticks = source.withColumn("price", decode("price"))
+    if name == "statistics":
+        kept = f"{scratch_dir}/ck/windows/rows"
+        q = jobs.moving_stats_job(ticks, f"{scratch_dir}/out", f"{scratch_dir}/ck", SPEC_30S, source=source)
+    else:
+        kept = f"{scratch_dir}/ck/instants/rows"
+        entries = ticks.selectExpr("timestamp", "symbol", "'30s' AS window", "price AS avg_price", "2D AS std_price")
+        q = jobs.zscore_job(source, entries, f"{scratch_dir}/out", f"{scratch_dir}/ck", console_rows=0, source=source)
+    jobs.await_all(q)
+    assert decoded.value == 182
+    stored = spark.read.parquet(kept).groupBy("batch_id").count().collect()
+    assert [r.batch_id for r in stored] == [0] and stored[0]["count"] > 30

@@ -35,6 +35,11 @@ def _closed(text: Column, before: str = "", after: str = "") -> Column:
     return F.concat(F.lit("["), text, F.lit(f",{before}"), F.xxhash64(text).cast("string"), F.lit(f"{after}]"))
 
 
+def _ends_with_first_object(text: Column) -> Column:
+    """Whether nothing can follow the first object in JSON text, since no other brace closes before its end."""
+    return text.startswith("{") & (F.instr(text, "}") == F.length(text))
+
+
 def parse_value(text: Column) -> Column:
     """The variant of JSON text that is one value and nothing else, or null."""
     whole = lambda v: F.try_variant_get(v, "$[1]", "bigint") == F.xxhash64(text)
@@ -43,11 +48,12 @@ def parse_value(text: Column) -> Column:
 
 
 def decode_objects(text: Column, schema: StructType) -> Column:
-    """An array of one struct, parsed from JSON text with a declared schema; the struct is null unless the text is
-    one object. It has one more field, ``_checksum``, which is null."""
-    both = ArrayType(StructType([*schema.fields, StructField("_checksum", LongType())]))
-    parsed = F.array(F.from_json(_closed(text, '{"_checksum":', "}"), both, DECODE_OPTIONS))
-    return F.transform(parsed, lambda a: F.when((F.size(a) == 2) & (F.get(a, F.lit(1))["_checksum"] == F.xxhash64(text)), a[0]))
+    """An array of one struct, parsed from JSON text with a declared schema; the struct or all its fields are null unless
+    the text is one object. It has one more field, ``_checksum``, which is null."""
+    one = StructType([*schema.fields, StructField("_checksum", LongType())])
+    parsed = F.array(F.from_json(_closed(text, '{"_checksum":', "}"), ArrayType(one), DECODE_OPTIONS))
+    whole = F.transform(parsed, lambda a: F.when((F.size(a) == 2) & (F.get(a, F.lit(1))["_checksum"] == F.xxhash64(text)), a[0]))
+    return F.when(_ends_with_first_object(text), F.array(F.from_json(text, one, DECODE_OPTIONS))).otherwise(whole)
 
 
 def _instant(text: Column) -> Column:

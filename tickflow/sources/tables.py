@@ -12,6 +12,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """The table's file as a one-file glob, which a file stream source can list."""
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's intermediate outputs and stream checkpoints.
 

@@ -214,7 +214,7 @@ def dedup_ticks_job(messages: DataFrame, out: str, checkpoint: str, delay: str =
         if kept.final > kept.closed:
             write_batch(first_logged(kept.rows.where(at.between(kept.closed + 1, kept.final))), out, batch_id)
 
-    return _start(with_last_batch(valid, valid).writeStream.foreachBatch(publish).outputMode("append"), checkpoint, trigger)
+    return _start(with_last_batch(valid, messages).writeStream.foreachBatch(publish).outputMode("append"), checkpoint, trigger)
 
 
 @dataclass
@@ -270,11 +270,12 @@ def ingest_job(responses: DataFrame, out_dir: str, checkpoint_dir: str, delay: s
 
 def moving_stats_job(ticks: DataFrame, out_dir: str, checkpoint: str, specs=DEFAULT_SPECS,
                      delay: str = WATERMARK_DELAY, trigger: dict | None = None,
-                     send: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
+                     send: Callable[[DataFrame], None] | None = None, source: DataFrame | None = None) -> StreamingQuery:
     """Final statistics envelopes of a tick stream (symbol, price, timestamp), each
     emitted once after every window ending at it is final; published as a typed
     table (``out_dir/stats_table``) and as JSON messages (``out_dir/stats``), and
-    handed to ``send``, such as ``sinks.kafka_topic``, when given."""
+    handed to ``send``, such as ``sinks.kafka_topic``, when given. ``source`` is the stream that
+    ``ticks`` were decoded from, if any: with it they are decoded once, not twice."""
     valid = ticks.where(is_valid_tick()).select("symbol", "price", "timestamp").withWatermark("timestamp", delay)
     store = PaneStore(f"{checkpoint}/windows", specs, delay)
     table, messages = f"{out_dir}/stats_table", f"{out_dir}/stats"
@@ -294,7 +295,8 @@ def moving_stats_job(ticks: DataFrame, out_dir: str, checkpoint: str, specs=DEFA
         finally:
             envelopes.unpersist()
 
-    return _start(with_last_batch(valid, valid).writeStream.foreachBatch(publish).outputMode("append"), checkpoint, trigger)
+    rows = with_last_batch(valid, ticks if source is None else source)
+    return _start(rows.writeStream.foreachBatch(publish).outputMode("append"), checkpoint, trigger)
 
 
 def provisional_stats_job(ticks: DataFrame, out_dir: str, checkpoint: str, specs=DEFAULT_SPECS,
@@ -325,7 +327,8 @@ def current_provisional_stats(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def zscore_job(ticks: DataFrame, stats_entries: DataFrame, out_dir: str, checkpoint: str,
                delay: str = WATERMARK_DELAY, min_std: float = MIN_STD, console_rows: int = 20,
-               trigger: dict | None = None, send: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
+               trigger: dict | None = None, send: Callable[[DataFrame], None] | None = None,
+               source: DataFrame | None = None) -> StreamingQuery:
     """Join of valid ticks (symbol, price, timestamp) with statistics entries
     (timestamp, symbol, window, avg_price, std_price) by symbol and instant. Both are streams with a watermark.
 
@@ -333,7 +336,8 @@ def zscore_job(ticks: DataFrame, stats_entries: DataFrame, out_dir: str, checkpo
     envelope per (timestamp, symbol), emitted once when the join watermark passes.
     Each micro-batch is computed once and written to a typed table, to JSON
     messages (``out_dir/zscores``) and to the console, and handed to ``send``, such as
-    ``sinks.kafka_topic``, when given."""
+    ``sinks.kafka_topic``, when given. ``source`` is the stream that ``stats_entries`` were decoded from,
+    if any: with it they are decoded once, not twice."""
     entry = ["window", "avg_price", "std_price"]
     t = ticks.where(is_valid_tick()).select("symbol", "timestamp", "price").withWatermark("timestamp", delay)
     s = stats_entries.select("symbol", "timestamp", *entry).withWatermark("timestamp", delay)
@@ -364,7 +368,8 @@ def zscore_job(ticks: DataFrame, stats_entries: DataFrame, out_dir: str, checkpo
         finally:
             envelopes.unpersist()
 
-    return _start(with_last_batch(both, s).writeStream.foreachBatch(publish).outputMode("append"), checkpoint, trigger)
+    rows = with_last_batch(both, stats_entries if source is None else source)
+    return _start(rows.writeStream.foreachBatch(publish).outputMode("append"), checkpoint, trigger)
 
 
 def stats_entries_stream(stats_text: DataFrame) -> DataFrame:
@@ -494,11 +499,12 @@ def whole_flow_job(responses: DataFrame, window_specs: DataFrame, specs, out_dir
 
     try:
         run(*ingest_job(responses, f"{out_dir}/ingest", f"{checkpoint_dir}/ingest", delay, trigger=trigger).queries)
+        messages = read_message_stream(spark, tick_folder)
+        run(moving_stats_job(typed_ticks(messages), f"{out_dir}/moving", f"{checkpoint_dir}/moving", specs, delay, trigger, source=messages))
         ticks = typed_ticks(read_message_stream(spark, tick_folder))
-        run(moving_stats_job(ticks, f"{out_dir}/moving", f"{checkpoint_dir}/moving", specs, delay, trigger))
-        entries = stats_entries_stream(read_message_stream(spark, stats_folder))
-        ticks = typed_ticks(read_message_stream(spark, tick_folder))
-        run(zscore_job(ticks, entries, f"{out_dir}/scoring", f"{checkpoint_dir}/scoring", delay, console_rows=0, trigger=trigger))
+        messages = read_message_stream(spark, stats_folder)
+        run(zscore_job(ticks, stats_entries_stream(messages), f"{out_dir}/scoring", f"{checkpoint_dir}/scoring", delay,
+                       console_rows=0, trigger=trigger, source=messages))
         scores = read_message_stream(spark, score_folder).select(
             F.lit(0).alias("partition"), F.lit(0).cast("bigint").alias("offset"),
             F.lit(None).cast("timestamp").alias("timestamp"), F.col("value"),

@@ -1,7 +1,8 @@
 """Rows that a streaming query keeps between micro-batches, as files beside its checkpoint.
 
-Each micro-batch stores its new rows together with those of earlier ones that are still needed, in one pass
-over its input. That suits state of many small rows, which is written and read in bulk here instead of row by row.
+Each micro-batch stores its new rows in one pass over its input. Every few micro-batches these take in the earlier rows
+that are still needed, so that a query has few files. That suits state of many small rows, which is written and read in
+bulk here instead of row by row.
 
 A micro-batch has the watermark that earlier ones set: the greatest event time less the delay, of the input that
 is behind if there are several. What lies up to it is final, and given once. As in Spark's own operators, rows still count
@@ -21,13 +22,21 @@ from tickflow.streaming.batches import batch_path, query_of_batch, write_batch
 NEVER = -(2**62)
 
 
-def with_last_batch(rows: DataFrame, timed: DataFrame) -> DataFrame:
-    """The streaming ``rows`` and some that are all null, for ``foreachBatch`` to leave out.
+# Micro-batches whose rows lie apart before they are put together.
+MOST_PARTS = 8
+# An instant that no watermark reaches.
+END_OF_TIME = "9999-12-31 23:59:59"
 
-    These come from an aggregate by hour of ``timed``, a stream with a watermark on ``timestamp``. For a query that has one,
-    Spark runs one more micro-batch when the watermark has moved and no input follows, in which the last rows become final."""
-    hours = timed.groupBy(F.window("timestamp", "1 hour")).count()
-    return rows.unionByName(hours.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema]))
+
+def with_last_batch(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """The streaming ``rows``, which have a watermark, and some that are all null, for ``foreachBatch`` to leave out.
+
+    These come from a count by event time. For a query that has one, Spark runs one more micro-batch when the watermark has moved
+    and no input follows, in which the last rows become final. The lowest watermark of a query holds, so it is enough to
+    count the records of ``source``, the stream that ``rows`` are made from, at an instant that is never reached: they are not decoded for it."""
+    timed = source.select(F.lit(END_OF_TIME).cast("timestamp").alias("timestamp")).withWatermark("timestamp", "0 seconds")
+    counts = timed.groupBy(F.window("timestamp", "1 hour")).count()
+    return rows.unionByName(counts.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema]))
 
 
 @dataclass
@@ -47,7 +56,7 @@ class KeptRows:
 
     def __init__(self, path: str, delay: str):
         self.path, self.delay = path, delay
-        self._made: list[str] = []
+        self._made: set[int] = set()
 
     def add(self, new: DataFrame, batch_id: int, latest: list[Column], needed: Callable[[int], Column],
             late: Callable[[int], Column]) -> Kept:
@@ -56,26 +65,32 @@ class KeptRows:
         ``latest`` has an aggregate of the new rows for each input, its greatest event time. Given the time up to which all
         is closed, ``needed`` tells which earlier rows stay and ``late`` how many contributions of a new row are lost."""
         spark, query = new.sparkSession, query_of_batch(new)
-        seen, closed, rows = [None] * len(latest), NEVER, new.withColumn("is_new", F.lit(True))
+        seen, closed, parts, earlier = [None] * len(latest), NEVER, [], None
         if batch_id:
-            seen, closed = spark.read.parquet(batch_path(f"{self.path}/watermarks", query, batch_id - 1)).first()
-            kept = spark.read.parquet(batch_path(f"{self.path}/rows", query, batch_id - 1))
-            rows = kept.where(needed(closed)).withColumn("is_new", F.lit(False)).unionByName(rows)
+            seen, closed, parts = spark.read.parquet(batch_path(f"{self.path}/watermarks", query, batch_id - 1)).first()
+            files = [batch_path(f"{self.path}/rows", query, part) for part in parts]
+            earlier = spark.read.parquet(*files).where(needed(closed)).withColumn("is_new", F.lit(False))
         delay = F.unix_micros(F.timestamp_micros(F.lit(0)) + F.expr(f"INTERVAL {self.delay}"))
         final = NEVER if None in seen else max(closed, min(seen))
+        rows, before = new.withColumn("is_new", F.lit(True)), parts
+        if len(parts) >= MOST_PARTS:
+            rows, earlier, parts = earlier.unionByName(rows), None, []
         write_batch(rows, f"{self.path}/rows", batch_id)
-        at = batch_path(f"{self.path}/rows", query, batch_id)
-        stored = spark.read.parquet(at)
+        stored = spark.read.parquet(batch_path(f"{self.path}/rows", query, batch_id))
         lost, *now = stored.where("is_new").agg(F.sum(late(closed)), *[time - delay for time in latest]).first()
         seen = [max((t for t in times if t is not None), default=None) for times in zip(seen, now)]
-        mark = spark.createDataFrame([(seen, final)], "seen ARRAY<BIGINT>, closed BIGINT").coalesce(1)
-        write_batch(mark, f"{self.path}/watermarks", batch_id)
-        self._forget(new, at)
-        return Kept(stored, closed, final, int(lost or 0), not batch_id, any(t is not None for t in now))
-
-    def _forget(self, df: DataFrame, at: str) -> None:
-        """Delete the rows that this run stored before the last micro-batch; no replay reads them."""
-        self._made.append(at)
-        while len(self._made) > 2:
-            old = df.sparkSession._jvm.org.apache.hadoop.fs.Path(self._made.pop(0))
+        parts = [*parts, batch_id]
+        mark = [F.array(*map(F.lit, seen)).cast("array<bigint>"), F.lit(final).cast("bigint"), F.array(*map(F.lit, parts)).cast("array<bigint>")]
+        write_batch(spark.range(1).coalesce(1).select(*[c.alias(name) for c, name in zip(mark, ("seen", "closed", "parts"))]),
+                    f"{self.path}/watermarks", batch_id)
+        self._forget(new, query, batch_id, {*before, *parts})
+        every = stored if earlier is None else earlier.unionByName(stored)
+        return Kept(every, closed, final, int(lost or 0), not batch_id, any(t is not None for t in now))
+
+    def _forget(self, df: DataFrame, query: str, batch_id: int, needed: set[int]) -> None:
+        """Delete the rows that this run stored and neither the next micro-batch nor a replay of this one reads."""
+        self._made.add(batch_id)
+        for part in self._made - needed:
+            old = df.sparkSession._jvm.org.apache.hadoop.fs.Path(batch_path(f"{self.path}/rows", query, part))
             old.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(old, True)
+        self._made &= needed

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickflow.model import DEFAULT_SPECS
 from tickflow.operators.ticks import decode_tick_messages
-from tickflow.sources.tables import read_table, work_dir
+from tickflow.sources.tables import read_table, table_path, work_dir
 from tickflow.sources.topics import read_topic_stream, stage_replay
 from tickflow.streaming import jobs
 from tickflow.streaming.alerts import current_episodes, zscore_alerts_job
@@ -23,16 +23,11 @@ LIVE_RECORDS_PER_BATCH = 100
 LATE_REPORT_SECONDS = 10
 
 
-def _table_path(data_dir: str, name: str) -> str:
-    """The table's file as a one-file glob, which a file stream source can list."""
-    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
-
-
 def stream_decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tick topic decoded as a stream and written out as typed ticks."""
     out = work_dir(spark, "stream_decode_ticks")
     with jobs.state_partitions(spark):
-        q = jobs.decode_ticks_job(read_topic_stream(spark, _table_path(data_dir, "tick_messages")),
+        q = jobs.decode_ticks_job(read_topic_stream(spark, table_path(data_dir, "tick_messages")),
                                   f"{out}/ticks", f"{out}/checkpoint")
         jobs.await_all(q)
     return spark.read.parquet(f"{out}/ticks").select("partition", "offset", "symbol", "price", "timestamp")
@@ -41,7 +36,7 @@ def stream_decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_provisional_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Early window statistics upserted by key as the stream runs."""
     out = work_dir(spark, "stream_provisional_stats")
-    ticks = decode_tick_messages(read_topic_stream(spark, _table_path(data_dir, "tick_messages")))
+    ticks = decode_tick_messages(read_topic_stream(spark, table_path(data_dir, "tick_messages")))
     with jobs.state_partitions(spark):
         q = jobs.provisional_stats_job(ticks, out, f"{out}/checkpoint", DEFAULT_SPECS)
         jobs.await_all(q)
@@ -51,7 +46,7 @@ def stream_provisional_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load(spark, data_dir, name):
     out = work_dir(spark, name)
     with jobs.state_partitions(spark):
-        q = jobs.load_job(read_topic_stream(spark, _table_path(data_dir, "zscore_messages")),
+        q = jobs.load_job(read_topic_stream(spark, table_path(data_dir, "zscore_messages")),
                           read_table(spark, data_dir, "window_specs"), out, f"{out}/checkpoint")
         jobs.await_all(q)
     return out
@@ -75,7 +70,7 @@ def stream_upsert_zscore_documents(spark: SparkSession, data_dir: str) -> DataFr
     out = work_dir(spark, "stream_upsert_zscore_documents")
     window_specs = read_table(spark, data_dir, "window_specs")
     with jobs.state_partitions(spark):
-        q = jobs.document_updates_job(read_topic_stream(spark, _table_path(data_dir, "zscore_messages")),
+        q = jobs.document_updates_job(read_topic_stream(spark, table_path(data_dir, "zscore_messages")),
                                       window_specs, out, f"{out}/checkpoint")
         jobs.await_all(q)
     return jobs.current_documents(spark, read_table(spark, data_dir, "zscore_documents"), window_specs, out)
@@ -84,7 +79,7 @@ def stream_upsert_zscore_documents(spark: SparkSession, data_dir: str) -> DataFr
 def stream_zscore_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes of extreme scores after the z-score topic is read as a stream."""
     out = work_dir(spark, "stream_zscore_alerts")
-    q = zscore_alerts_job(read_topic_stream(spark, _table_path(data_dir, "zscore_messages")),
+    q = zscore_alerts_job(read_topic_stream(spark, table_path(data_dir, "zscore_messages")),
                           read_table(spark, data_dir, "window_specs"), out, f"{out}/checkpoint")
     jobs.await_all(q)
     return current_episodes(spark, out)
