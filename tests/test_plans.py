@@ -1,5 +1,7 @@
 """Plan shapes: one scan, no Python in the hot path, pushed projections."""
 
+from pyspark.sql import functions as F
+
 from tickflow.plans import queries
 
 
@@ -23,3 +25,12 @@ def test_statistics_shuffle_ticks_once_after_pane_reduction(spark, sf_small):
 def test_join_scoring_keeps_the_join_partitioning(spark, sf_small):
     df = queries.publish_zscores(spark, sf_small)
     assert df.count() > 0
+
+
+def test_decimal_text_is_read_once_for_all_checks(spark):
+    from tickflow.functions import finite_decimal
+
+    texts = ["1.5", " 2 ", "NaN", "1e999", "x", None]
+    numbers = spark.createDataFrame([(t,) for t in texts], "text STRING").select(finite_decimal(F.col("text")).alias("number"))
+    assert [r.number for r in numbers.collect()] == [1.5, 2.0, None, None, None, None]
+    assert numbers._jdf.queryExecution().optimizedPlan().toString().upper().count("RLIKE") == 1

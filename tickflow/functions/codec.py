@@ -44,7 +44,8 @@ def parse_value(text: Column) -> Column:
     """The variant of JSON text that is one value and nothing else, or null."""
     whole = lambda v: F.try_variant_get(v, "$[1]", "bigint") == F.xxhash64(text)
     parsed = F.array(F.try_parse_json(_closed(text)))
-    return F.transform(parsed, lambda v: F.when(whole(v), F.try_variant_get(v, "$[0]", "variant")))[0]
+    other = F.transform(parsed, lambda v: F.when(whole(v), F.try_variant_get(v, "$[0]", "variant")))[0]
+    return F.when(_ends_with_first_object(text), F.try_parse_json(text)).otherwise(other)
 
 
 def decode_objects(text: Column, schema: StructType) -> Column:

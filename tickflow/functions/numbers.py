@@ -18,7 +18,8 @@ def finite_decimal(text: Column) -> Column:
     """The double value of decimal text, or null when the text is not a finite decimal
     number (NaN, Infinity, thousands separators and other words are all null)."""
     value = F.when(text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("double"))
-    return F.when(is_finite(value), value)
+    # As the element of an array the value is made once, not for each of its checks.
+    return F.get(F.filter(F.array(value), is_finite), F.lit(0))
 
 
 def correlation(one: str, two: str) -> Column:
